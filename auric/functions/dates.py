@@ -31,3 +31,12 @@ def parse_timestamp(col: Column | str) -> Column:
     shaped = s.rlike(TIMESTAMP_PATTERN) & (F.substring(s, 1, 4) != F.lit("0000"))
     # try_cast checks the calendar (2023-02-30 -> null) without raising under ANSI mode.
     return F.when(shaped, s.try_cast(T.TimestampNTZType()))
+
+
+def sql_parse_timestamp(expr: str) -> str:
+    """The same rule as a DuckDB SQL expression, for reference queries."""
+    from auric.functions.text import sql_strip
+
+    t = sql_strip(expr)
+    return (f"CASE WHEN regexp_full_match({t}, '{TIMESTAMP_PATTERN}') AND substr({t}, 1, 4) <> '0000' "
+            f"THEN try_cast({t} AS TIMESTAMP) END")

@@ -18,10 +18,12 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from auric.operators.clean import clean_table
+from auric.operators.clean import clean_table, coerce_dates, dedup_rows, trim_text
 from auric.plans.analytics import top_states_by_revenue
-from auric.plans.retail import SOURCE_TABLES, Lake, dim_customers, dim_products, fact_order_items
+from auric.plans.retail import GOLD_LAYER_SQL, SOURCE_SCHEMAS, SOURCE_TABLES, Lake, dim_customers, dim_products, fact_order_items
 from auric.session import work_root
+from auric.functions.dates import sql_parse_timestamp
+from auric.functions.text import sql_strip
 from auric.sources.csv import read_csv
 from auric.sources.tables import list_tables, read_table, table_path, write_table
 
@@ -210,6 +212,21 @@ def dim_products_job(spark: SparkSession, root: str) -> DataFrame:
     return gold_table_job(spark, root, "dim_products")
 
 
+def coerce_dates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Parse the date-named columns of the stored orders table; nothing else changes."""
+    return coerce_dates(read_table(spark, table_path(root, "shop_orders")))
+
+
+def trim_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """Strip outer white space from every text column of the stored customers table."""
+    return trim_text(read_table(spark, table_path(root, "shop_customers")))
+
+
+def dedup_rows_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct row of the stored geolocation table once."""
+    return dedup_rows(read_table(spark, table_path(root, "geolocation")), order_col=None)
+
+
 def bronze_to_silver_job(spark: SparkSession, root: str) -> DataFrame:
     """Clean every stored source table in ``root`` into a silver folder; report counts."""
     return bronze_to_silver(spark, root, work_root(spark, root, "silver"), tables=list(SOURCE_TABLES))
@@ -220,3 +237,27 @@ def silver_to_gold_job(spark: SparkSession, root: str) -> DataFrame:
     silver_dir = work_root(spark, root, "silver")
     bronze_to_silver(spark, root, silver_dir, tables=list(SOURCE_TABLES))
     return silver_to_gold(spark, silver_dir, work_root(spark, root, "gold"))
+
+
+# ---- reference SQL (DuckDB, over the layer CTEs of auric.plans.retail) ---------------------
+
+BRONZE_TO_SILVER_SQL = f"WITH {GOLD_LAYER_SQL}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table, (SELECT count(*) FROM {t}) AS rows_in, (SELECT count(*) FROM silver_{t}) AS rows_out, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM silver_{t}) AS duplicates_removed"
+    for t in SOURCE_TABLES
+)
+
+SILVER_TO_GOLD_SQL = f"WITH {GOLD_LAYER_SQL}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{g}' AS table, (SELECT count(*) FROM {g}) AS rows_written" for g in GOLD_TABLES
+)
+
+COERCE_DATES_SQL = "SELECT " + ", ".join(
+    f"{sql_parse_timestamp(c)} AS {c}" if ("date" in c or "timestamp" in c) else c
+    for c, _ in SOURCE_SCHEMAS["shop_orders"]
+) + " FROM shop_orders"
+
+TRIM_TEXT_SQL = "SELECT " + ", ".join(
+    f"{sql_strip(c)} AS {c}" if t == "string" else c for c, t in SOURCE_SCHEMAS["shop_customers"]
+) + " FROM shop_customers"
+
+DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM geolocation"

@@ -11,11 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auric.functions.dates import parse_timestamp
+from auric.functions.dates import parse_timestamp, sql_parse_timestamp
 from auric.functions.money import exact, round_money
 from auric.operators.clean import data_columns, date_columns, q
 from auric.plans.layers import bronze_to_silver, write_counted
-from auric.plans.retail import SOURCE_TABLES, Lake, drop_seq
+from auric.plans.retail import GOLD_LAYER_SQL, SOURCE_SCHEMAS, SOURCE_TABLES, Lake, drop_seq
 from auric.session import work_root
 from auric.sources.tables import read_table, table_path
 
@@ -234,3 +234,83 @@ def gold_integrity_checks_job(spark: SparkSession, root: str) -> DataFrame:
 
 def layer_row_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return layer_row_audit(spark, root, work_root(spark, root, "audit"))
+
+
+# ---- reference SQL (DuckDB, over the layer CTEs of auric.plans.retail) ---------------------
+
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "
+    f"(count(*) - count({c})) / count(*) AS null_share FROM {t}"
+    for t in SOURCE_TABLES for c, _ in SOURCE_SCHEMAS[t]
+)
+
+KEY_CONFLICTS_SQL = f"WITH {GOLD_LAYER_SQL}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{k}' AS key_column, count(*) AS keys, "
+    f"count(*) FILTER (WHERE n >= 2) AS conflicting_keys FROM "
+    f"(SELECT {k}, count(*) AS n FROM (SELECT DISTINCT * EXCLUDE (rn) FROM silver_{t} WHERE {k} IS NOT NULL) "
+    f"GROUP BY {k})"
+    for t, k in NATURAL_KEYS
+)
+
+INVALID_DATES_QUARANTINE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS raw_value, count(*) AS rows FROM {t} "
+    f"WHERE {c} IS NOT NULL AND ({sql_parse_timestamp(c)}) IS NULL GROUP BY {c}"
+    for t in ("order_items", "shop_orders", "order_reviews")
+    for c, ty in SOURCE_SCHEMAS[t] if ty == "string" and ("date" in c or "timestamp" in c)
+)
+
+CATEGORY_TRANSLATION_GAPS_SQL = f"""WITH {GOLD_LAYER_SQL},
+u AS (SELECT product_category_name, count(DISTINCT product_id) AS products FROM silver_products
+      WHERE product_category_name IS NOT NULL GROUP BY 1),
+t AS (SELECT product_category_name, count(DISTINCT product_category_name_english) AS n FROM silver_category_names GROUP BY 1)
+SELECT u.product_category_name, u.products, coalesce(t.n, 0) AS translations
+FROM u LEFT JOIN t ON u.product_category_name = t.product_category_name
+WHERE coalesce(t.n, 0) = 0 OR t.n >= 2"""
+
+PAYMENT_RECONCILIATION_SQL = f"""WITH {GOLD_LAYER_SQL},
+it AS (SELECT order_id, sum(coalesce(CAST(price AS DECIMAL(28,8)), 0) + coalesce(CAST(freight_value AS DECIMAL(28,8)), 0)) AS it
+       FROM silver_order_items WHERE order_id IS NOT NULL GROUP BY 1),
+x AS (SELECT it.order_id, CAST(round(it.it, 2) AS DOUBLE) AS items_total,
+             CAST(round(CAST(p.total_payment_value AS DECIMAL(28,8)), 2) AS DOUBLE) AS payments_total,
+             CAST(round(CAST(p.total_payment_value AS DECIMAL(28,8)) - it.it, 2) AS DOUBLE) AS difference
+      FROM it JOIN payments_rollup p ON it.order_id = p.order_id)
+SELECT * FROM x WHERE NOT (difference BETWEEN -0.01 AND 0.01)"""
+
+NEAR_DUPLICATE_ROWS_SQL = f"WITH {GOLD_LAYER_SQL}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS silver_rows, "
+    f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (rn) FROM silver_{t})) AS surplus_rows "
+    f"FROM silver_{t}"
+    for t in SOURCE_TABLES
+)
+
+ORPHAN_ITEMS_SQL = f"""WITH {GOLD_LAYER_SQL}
+SELECT * EXCLUDE (rn) FROM silver_order_items i
+WHERE NOT EXISTS (SELECT 1 FROM silver_shop_orders o WHERE o.order_id = i.order_id)"""
+
+ORDERS_WITHOUT_ITEMS_SQL = f"""WITH {GOLD_LAYER_SQL}
+SELECT order_id, customer_id, order_status, order_purchase_timestamp FROM orders_current_state o
+WHERE NOT EXISTS (SELECT 1 FROM silver_order_items i WHERE i.order_id = o.order_id)"""
+
+GOLD_INTEGRITY_CHECKS_SQL = f"""WITH {GOLD_LAYER_SQL},
+c AS (
+  SELECT 'dim_customers_key_unique' AS "check", (SELECT count(*) FROM (SELECT customer_id FROM dim_customers GROUP BY 1 HAVING count(*) > 1)) AS violations
+  UNION ALL SELECT 'dim_products_key_unique', (SELECT count(*) FROM (SELECT product_id FROM dim_products GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'fact_items_without_order', (SELECT count(*) FROM fact_order_items f WHERE customer_id IS NULL AND order_status IS NULL
+      AND NOT EXISTS (SELECT 1 FROM silver_shop_orders o WHERE o.order_id = f.order_id))
+  UNION ALL SELECT 'fact_rows_multiplied', (SELECT count(*) FROM fact_order_items) - (SELECT count(*) FROM silver_order_items)
+  UNION ALL SELECT 'fact_customer_not_in_dim', (SELECT count(*) FROM fact_order_items f WHERE customer_id IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM dim_customers d WHERE d.customer_id = f.customer_id))
+  UNION ALL SELECT 'payment_total_negative', (SELECT count(*) FROM fact_order_items WHERE total_payment_value < 0)
+  UNION ALL SELECT 'fact_null_order_id', (SELECT count(*) FROM fact_order_items WHERE order_id IS NULL))
+SELECT "check", CAST(violations AS BIGINT) AS violations, violations = 0 AS passed FROM c"""
+
+_GOLD_INPUTS = (("fact_order_items", "order_items"), ("dim_customers", "shop_customers"), ("dim_products", "products"))
+
+LAYER_ROW_AUDIT_SQL = f"WITH {GOLD_LAYER_SQL}\n" + "\nUNION ALL\n".join(
+    [f"SELECT 'silver' AS layer, '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_in, "
+     f"(SELECT count(*) FROM silver_{t}) AS rows_out, (SELECT count(*) FROM {t}) - (SELECT count(*) FROM silver_{t}) AS removed"
+     for t in SOURCE_TABLES]
+    + [f"SELECT 'gold', '{g}', (SELECT count(*) FROM silver_{s}), (SELECT count(*) FROM {g}), "
+       f"(SELECT count(*) FROM silver_{s}) - (SELECT count(*) FROM {g})"
+       for g, s in _GOLD_INPUTS]
+)

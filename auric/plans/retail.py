@@ -189,16 +189,14 @@ SOURCE_SCHEMAS = {
 
 
 def _sql_silver_column(name: str, type_name: str) -> str:
-    from auric.functions.dates import TIMESTAMP_PATTERN
+    from auric.functions.dates import sql_parse_timestamp
     from auric.functions.text import sql_strip
 
     if type_name != "string":
         return name
-    t = sql_strip(name)
     if any(k in name.lower() for k in ("date", "timestamp")):
-        return (f"CASE WHEN regexp_full_match({t}, '{TIMESTAMP_PATTERN}') AND substr({t}, 1, 4) <> '0000' "
-                f"THEN try_cast({t} AS TIMESTAMP) END AS {name}")
-    return f"{t} AS {name}"
+        return f"{sql_parse_timestamp(name)} AS {name}"
+    return f"{sql_strip(name)} AS {name}"
 
 
 def _sql_silver(table: str) -> str:
