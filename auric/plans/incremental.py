@@ -27,7 +27,7 @@ from auric.session import checkpoint_root, work_root
 from auric.sources.tables import read_table, table_path, write_table
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -41,7 +41,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys, mode: str = "last") -> DataFrame:
     """Merge ``batch`` (with ``_row_seq``) into the keyed table at ``path``; return the table."""
-    if _exists(spark, path):
+    if path_exists(spark, path):
         stored = read_table(spark, path, file_order=True)
     else:
         stored = spark.createDataFrame([], batch.schema)
@@ -74,7 +74,7 @@ def append_fact_batch(spark: SparkSession, fact_path: str, seen_path: str, batch
     named = normalize_columns(raw_items)
     distinct_batch = drop_seq(dedup_rows(named))
     cols = data_columns(distinct_batch)
-    if _exists(spark, seen_path):
+    if path_exists(spark, seen_path):
         seen = read_table(spark, seen_path).where(F.col("batch") != batch_id).drop("batch")
         cond = None
         for c in cols:
