@@ -75,6 +75,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     degree = links.groupBy("src").agg(F.count(F.when(F.col("edge"), 1)).alias("deg"))
     state = _materialize(degree.select(F.col("src").alias("vertex"), "deg", F.lit(1.0 / n).alias("rank")))
     dangling = state.where(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).collect()[0][0]
+    cached = None
     for i in range(1, max_iterations + 1):
         base = (1 - damping) / n + damping * dangling / n
         msgs = links.join(state, links["src"] == state["vertex"]).select(
@@ -91,7 +92,9 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
             F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
         ).collect()[0]
-        state.unpersist()
+        if cached is not None:
+            cached.unpersist()
+        cached = new_state if i % checkpoint_every else None
         state = new_state.select("vertex", "deg", "rank")
         dangling = stats["dangling"]
         if stats["delta"] is None or stats["delta"] < tol:
