@@ -34,6 +34,18 @@ SOURCE_TABLES = (
     "geolocation",
 )
 
+# Key each silver table is hash-partitioned on while it is deduplicated: the key later joins
+# and aggregates use, so they reuse the partitioning instead of shuffling again.
+CLUSTER_KEYS = {
+    "order_items": "order_id",
+    "shop_orders": "order_id",
+    "order_payments": "order_id",
+    "order_reviews": "order_id",
+    "shop_customers": "customer_id",
+    "products": "product_id",
+    "sellers": "seller_id",
+}
+
 ORDER_COLUMNS_IN_FACT = (
     "customer_id",
     "order_status",
@@ -125,7 +137,7 @@ class Lake:
     def silver(self, name: str) -> DataFrame:
         """The silver form of a source table, with ``_row_seq``."""
         if name not in self._silver:
-            self._silver[name] = clean_table(self.bronze(name))
+            self._silver[name] = clean_table(self.bronze(name), cluster_key=CLUSTER_KEYS.get(name))
         return self._silver[name]
 
     def payments_rollup(self) -> DataFrame:
