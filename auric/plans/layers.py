@@ -14,13 +14,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from auric.operators.clean import clean_table, coerce_dates, dedup_rows, trim_text
 from auric.plans.analytics import top_states_by_revenue
-from auric.plans.retail import GOLD_LAYER_SQL, SOURCE_SCHEMAS, SOURCE_TABLES, Lake, dim_customers, dim_products, fact_order_items
+from auric.plans.retail import CLUSTER_KEYS, GOLD_LAYER_SQL, SOURCE_SCHEMAS, SOURCE_TABLES, Lake, dim_customers, dim_products, fact_order_items
 from auric.session import work_root
 from auric.functions.dates import sql_parse_timestamp
 from auric.functions.text import sql_strip
@@ -29,6 +30,19 @@ from auric.sources.tables import list_tables, read_table, table_path, write_tabl
 
 GOLD_TABLES = ("fact_order_items", "dim_customers", "dim_products")
 
+# Independent tables are written by concurrent Spark jobs; the scheduler interleaves their
+# tasks, so small tables do not wait for large ones and the cluster stays busy.
+MAX_CONCURRENT_TABLES = 4
+
+
+def for_each_table(fn, items) -> list:
+    """Run ``fn`` over ``items`` in concurrent driver threads, keeping input order."""
+    items = list(items)
+    if len(items) <= 1:
+        return [fn(i) for i in items]
+    with ThreadPoolExecutor(max_workers=min(MAX_CONCURRENT_TABLES, len(items))) as pool:
+        return list(pool.map(fn, items))
+
 
 def _stem(path: str, suffix: str) -> str:
     return os.path.basename(path.rstrip("/"))[: -len(suffix)]
@@ -48,14 +62,14 @@ def raw_to_bronze(spark: SparkSession, raw_dir: str, bronze_dir: str,
     Types are inferred per column (see ``auric.sources.csv``).  Returns one row per file:
     table, rows_read, rows_written.  ``tables`` limits the run to those stems.
     """
-    report = []
-    for path in list_tables(spark, raw_dir, ".csv"):
+    paths = [p for p in list_tables(spark, raw_dir, ".csv") if tables is None or _stem(p, ".csv") in tables]
+
+    def ingest(path: str) -> tuple:
         name = _stem(path, ".csv")
-        if tables is not None and name not in tables:
-            continue
         df, rows_read = read_csv(spark, path, multiline=multiline, return_rows_read=True)
-        written = write_counted(df, table_path(bronze_dir, name))
-        report.append((name, rows_read, written))
+        return name, rows_read, write_counted(df, table_path(bronze_dir, name))
+
+    report = for_each_table(ingest, paths)
     return spark.createDataFrame(report, "table string, rows_read bigint, rows_written bigint")
 
 
@@ -66,9 +80,9 @@ def ingest_declared(spark: SparkSession, csv_path: str, schema, bronze_path: str
     return read_table(spark, bronze_path)
 
 
-def clean_counted(df: DataFrame) -> tuple[DataFrame, Observation]:
+def clean_counted(df: DataFrame, cluster_key: str | None = None) -> tuple[DataFrame, Observation]:
     obs = Observation(f"rows_in_{uuid.uuid4().hex}")
-    return clean_table(df.observe(obs, F.count(F.lit(1)).alias("rows"))), obs
+    return clean_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), cluster_key=cluster_key), obs
 
 
 def _observed(obs: Observation) -> int:
@@ -86,15 +100,17 @@ def bronze_to_silver(spark: SparkSession, bronze_dir: str, silver_dir: str,
     Returns table, rows_in, rows_out, duplicates_removed.  An empty bronze folder gives an
     empty report.
     """
-    report = []
-    for path in list_tables(spark, bronze_dir, ".parquet"):
+    paths = [p for p in list_tables(spark, bronze_dir, ".parquet")
+             if tables is None or _stem(p, ".parquet") in tables]
+
+    def clean(path: str) -> tuple:
         name = _stem(path, ".parquet")
-        if tables is not None and name not in tables:
-            continue
-        cleaned, obs_in = clean_counted(read_table(spark, path, file_order=True))
+        cleaned, obs_in = clean_counted(read_table(spark, path, file_order=True), CLUSTER_KEYS.get(name))
         rows_out = write_counted(cleaned, table_path(silver_dir, name))
         rows_in = _observed(obs_in) if rows_out else 0
-        report.append((name, rows_in, rows_out, rows_in - rows_out))
+        return name, rows_in, rows_out, rows_in - rows_out
+
+    report = for_each_table(clean, paths)
     return spark.createDataFrame(
         report, "table string, rows_in bigint, rows_out bigint, duplicates_removed bigint")
 
@@ -111,14 +127,18 @@ def build_gold(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
     }
 
 
-def silver_to_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame:
-    """Build, write and count the gold star schema; one row per gold table."""
-    report = []
-    for name, df in build_gold(spark, silver_dir).items():
-        report.append((name, write_counted(df, table_path(gold_dir, name))))
+def write_gold(spark: SparkSession, gold: dict[str, DataFrame], gold_dir: str) -> DataFrame:
+    """Write gold tables concurrently; one row per table with the rows written."""
+    report = for_each_table(lambda item: (item[0], write_counted(item[1], table_path(gold_dir, item[0]))),
+                            gold.items())
     return spark.createDataFrame(report, "table string, rows_written bigint")
 
 
+def silver_to_gold(spark: SparkSession, silver_dir: str, gold_dir: str) -> DataFrame:
+    """Build, write and count the gold star schema from a written silver layer."""
+    return write_gold(spark, build_gold(spark, silver_dir), gold_dir)
+
+
 def validate_gold(spark: SparkSession, gold_dir: str, k: int = 5) -> DataFrame:
     """The validation query over written gold tables: top states by item revenue."""
     fact = read_table(spark, table_path(gold_dir, "fact_order_items"))
@@ -233,10 +253,11 @@ def bronze_to_silver_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_to_gold_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write silver for ``root``, then build, write and count gold."""
-    silver_dir = work_root(spark, root, "silver")
-    bronze_to_silver(spark, root, silver_dir, tables=list(SOURCE_TABLES))
-    return silver_to_gold(spark, silver_dir, work_root(spark, root, "gold"))
+    """Build gold from the silver form of the stored tables, write and count it."""
+    lake = Lake(spark, root)
+    gold = {"fact_order_items": lake.fact_order_items(), "dim_customers": lake.dim_customers(),
+            "dim_products": lake.dim_products()}
+    return write_gold(spark, gold, work_root(spark, root, "gold"))
 
 
 # ---- reference SQL (DuckDB, over the layer CTEs of auric.plans.retail) ---------------------

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from auric.functions.dates import parse_timestamp, sql_parse_timestamp
 from auric.functions.money import exact, round_money
 from auric.operators.clean import data_columns, date_columns, q
-from auric.plans.layers import bronze_to_silver, write_counted
+from auric.plans.layers import bronze_to_silver, write_counted, write_gold
 from auric.plans.retail import GOLD_LAYER_SQL, SOURCE_SCHEMAS, SOURCE_TABLES, Lake, drop_seq
 from auric.session import work_root
 from auric.sources.tables import read_table, table_path
@@ -139,32 +139,39 @@ def orders_without_items(current_orders: DataFrame, items: DataFrame) -> DataFra
 
 def gold_integrity_checks(items: DataFrame, orders: DataFrame, fact: DataFrame,
                           customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Named checks over gold; every check runs and reports its violations."""
-    dup_c = customers.groupBy("customer_id").count().where(F.col("count") > 1).agg(
-        F.count(F.lit(1)).alias("v"))
-    dup_p = products.groupBy("product_id").count().where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("v"))
-    known_orders = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
-    no_order = (fact.where(F.col("customer_id").isNull() & F.col("order_status").isNull())
-                .join(known_orders, on="order_id", how="left_anti").agg(F.count(F.lit(1)).alias("v")))
+    """Named checks over gold; every check runs and reports its violations.
+
+    The five fact checks come from one aggregate over the fact, left-joined to the known
+    order ids and customer ids (one flag row per key), so the fact is read once.
+    """
+    def dup_keys(df: DataFrame, key: str) -> DataFrame:
+        return df.groupBy(key).count().where(F.col("count") > 1).agg(F.count(F.lit(1)).alias("v"))
+
+    known_orders = orders.select("order_id").where(F.col("order_id").isNotNull()).distinct().withColumn(
+        "__order_known", F.lit(True))
+    known_customers = customers.select("customer_id").distinct().withColumn("__customer_known", F.lit(True))
+    flagged = fact.join(known_orders, "order_id", "left").join(known_customers, "customer_id", "left")
     item_rows = items.agg(F.count(F.lit(1))).scalar()
-    multiplied = fact.agg(F.count(F.lit(1)).alias("f")).select((F.col("f") - item_rows).alias("v"))
-    missing_c = (fact.where(F.col("customer_id").isNotNull())
-                 .join(customers.select("customer_id"), on="customer_id", how="left_anti")
-                 .agg(F.count(F.lit(1)).alias("v")))
-    negative = fact.agg(F.count(F.when(F.col("total_payment_value") < 0, 1)).alias("v"))
-    null_oid = fact.agg(F.count(F.when(F.col("order_id").isNull(), 1)).alias("v"))
-    checks = [
-        ("dim_customers_key_unique", dup_c),
-        ("dim_products_key_unique", dup_p),
-        ("fact_items_without_order", no_order),
-        ("fact_rows_multiplied", multiplied),
-        ("fact_customer_not_in_dim", missing_c),
-        ("payment_total_negative", negative),
-        ("fact_null_order_id", null_oid),
+    stats = flagged.agg(
+        F.count(F.when(F.col("customer_id").isNull() & F.col("order_status").isNull()
+                       & F.col("__order_known").isNull(), 1)).alias("no_order"),
+        (F.count(F.lit(1)) - item_rows).alias("multiplied"),
+        F.count(F.when(F.col("customer_id").isNotNull() & F.col("__customer_known").isNull(), 1)).alias("missing_c"),
+        F.count(F.when(F.col("total_payment_value") < 0, 1)).alias("negative"),
+        F.count(F.when(F.col("order_id").isNull(), 1)).alias("null_oid"),
+    )
+    fact_checks = stats.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("check"), F.col(c).cast("bigint").alias("violations"))
+        for name, c in (("fact_items_without_order", "no_order"), ("fact_rows_multiplied", "multiplied"),
+                        ("fact_customer_not_in_dim", "missing_c"), ("payment_total_negative", "negative"),
+                        ("fact_null_order_id", "null_oid"))])).alias("c")).select("c.*")
+    key_checks = [
+        dup_keys(customers, "customer_id").select(F.lit("dim_customers_key_unique").alias("check"),
+                                                  F.col("v").cast("bigint").alias("violations")),
+        dup_keys(products, "product_id").select(F.lit("dim_products_key_unique").alias("check"),
+                                                F.col("v").cast("bigint").alias("violations")),
     ]
-    frames = [df.select(F.lit(name).alias("check"), F.col("v").cast("bigint").alias("violations"))
-              for name, df in checks]
-    return _union(frames).withColumn("passed", F.col("violations") == 0)
+    return _union(key_checks + [fact_checks]).withColumn("passed", F.col("violations") == 0)
 
 
 def layer_row_audit(spark: SparkSession, root: str, work_dir: str) -> DataFrame:
@@ -177,9 +184,8 @@ def layer_row_audit(spark: SparkSession, root: str, work_dir: str) -> DataFrame:
     rows = [("silver", r["table"], r["rows_in"], r["rows_out"]) for r in silver]
     out_by_table = {r["table"]: r["rows_out"] for r in silver}
     inputs = {"fact_order_items": "order_items", "dim_customers": "shop_customers", "dim_products": "products"}
-    for name, df in build_gold(spark, silver_dir).items():
-        written = write_counted(df, table_path(gold_dir, name))
-        rows.append(("gold", name, out_by_table.get(inputs[name], 0), written))
+    for r in write_gold(spark, build_gold(spark, silver_dir), gold_dir).collect():
+        rows.append(("gold", r["table"], out_by_table.get(inputs[r["table"]], 0), r["rows_written"]))
     return spark.createDataFrame(
         [(layer, t, i, o, i - o) for layer, t, i, o in rows],
         "layer string, table_name string, rows_in bigint, rows_out bigint, removed bigint")
