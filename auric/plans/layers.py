@@ -1,8 +1,9 @@
 """The layer jobs: raw CSV to bronze, bronze to silver, silver to gold, and the full chain.
 
-Each job replaces the tables it writes and reports row counts gathered while writing:
-``DataFrame.observe`` attaches a count to the plan, so the write itself fills the metric and
-no second pass over the data is needed.  Tables without a source are left in place.  Every
+Each job replaces the tables it writes and reports row counts without a second pass over the
+data: a written table's count comes from the row counts in its Parquet footers (a metadata
+read), and a CSV file's records are counted by the type-inference aggregate that reads it
+anyway.  Tables without a source are left in place.  Every
 job can be rerun into the same folders and ends with the same tables, also after a stop part
 way, because each table is replaced whole by Spark's overwrite.
 
@@ -13,11 +14,9 @@ shuffle loses physical order and the gold dimensions pick "first" rows by it.
 from __future__ import annotations
 
 import os
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from auric.operators.clean import clean_table, coerce_dates, dedup_rows, trim_text
 from auric.plans.analytics import top_states_by_revenue
@@ -48,11 +47,15 @@ def _stem(path: str, suffix: str) -> str:
     return os.path.basename(path.rstrip("/"))[: -len(suffix)]
 
 
+def stored_rows(spark: SparkSession, path: str) -> int:
+    """Rows of a Parquet table, from its footers (no column is read)."""
+    return spark.read.parquet(path).count()
+
+
 def write_counted(df: DataFrame, path: str) -> int:
-    """Write ``df`` over ``path`` and return the number of rows written (one pass)."""
-    obs = Observation(f"rows_{uuid.uuid4().hex}")
-    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
-    return int(obs.get.get("rows", 0) or 0)
+    """Write ``df`` over ``path`` and return the number of rows written."""
+    write_table(df, path)
+    return stored_rows(df.sparkSession, path)
 
 
 def raw_to_bronze(spark: SparkSession, raw_dir: str, bronze_dir: str,
@@ -80,19 +83,6 @@ def ingest_declared(spark: SparkSession, csv_path: str, schema, bronze_path: str
     return read_table(spark, bronze_path)
 
 
-def clean_counted(df: DataFrame, cluster_key: str | None = None) -> tuple[DataFrame, Observation]:
-    obs = Observation(f"rows_in_{uuid.uuid4().hex}")
-    return clean_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), cluster_key=cluster_key), obs
-
-
-def _observed(obs: Observation) -> int:
-    try:
-        return int(obs.get.get("rows", 0) or 0)
-    except Exception:
-        # An observation over an empty input may never report; the input had no rows.
-        return 0
-
-
 def bronze_to_silver(spark: SparkSession, bronze_dir: str, silver_dir: str,
                      tables: list[str] | None = None) -> DataFrame:
     """Clean every bronze table into ``silver_dir`` under the same name.
@@ -105,9 +95,9 @@ def bronze_to_silver(spark: SparkSession, bronze_dir: str, silver_dir: str,
 
     def clean(path: str) -> tuple:
         name = _stem(path, ".parquet")
-        cleaned, obs_in = clean_counted(read_table(spark, path, file_order=True), CLUSTER_KEYS.get(name))
+        rows_in = stored_rows(spark, path)
+        cleaned = clean_table(read_table(spark, path, file_order=True), cluster_key=CLUSTER_KEYS.get(name))
         rows_out = write_counted(cleaned, table_path(silver_dir, name))
-        rows_in = _observed(obs_in) if rows_out else 0
         return name, rows_in, rows_out, rows_in - rows_out
 
     report = for_each_table(clean, paths)
