@@ -55,29 +55,38 @@ def connected_components(memberships: DataFrame, group: str = "group", member: s
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iterations: int = 500, checkpoint_every: int = 10) -> DataFrame:
+             max_iterations: int = 1000, check_every: int = 1, checkpoint_every: int = 10) -> DataFrame:
     """(vertex, rank) for an undirected graph; ``edges`` holds each pair once as (a, b).
 
+    The fixed point satisfies ``rank(v) = (1-d)/N + d (sum of rank(u)/deg(u) over neighbours
+    u + D/N)`` with ``D`` the rank of vertices without edges.  Rank never leaves a connected
+    component, so each component's total and ``D`` are known in closed form: every isolated
+    vertex has rank ``c`` and every component holds ``c/(1-d)`` per vertex, where
+    ``c = 1 / (N_linked/(1-d) + N_isolated)``.  Iteration starts from exactly those totals,
+    which removes the slowest mode of plain power iteration (rank moving between components)
+    and makes ``D`` a constant; only the shape inside each component is iterated.
+
     Each iteration is one join and one grouped sum.  The link table holds every edge in both
-    directions plus a self-row per vertex that carries the vertex's degree and old rank, so an
-    iteration reads the previous ranks once and the plan grows by one step only.  New ranks
-    are cached; one aggregate returns the largest relative change and the rank mass of
-    vertices without edges (spread evenly in the next step).  Every ``checkpoint_every``
-    iterations the ranks are checkpointed, which bounds the plan and the recovery work.
+    directions plus a self-row per vertex carrying its degree and old rank, so an iteration
+    reads the previous ranks once.  The largest relative change is checked every
+    ``check_every`` iterations and ranks are checkpointed every ``checkpoint_every``.
     """
     v = vertices.select(F.col("vertex")).where(F.col("vertex").isNotNull()).distinct()
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).distinct()
+        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).where(F.col("src") != F.col("dst")).distinct()
     links = _materialize(
         both.select("src", "dst", F.lit(True).alias("edge")).unionByName(
             v.select(F.col("vertex").alias("src"), F.col("vertex").alias("dst"), F.lit(False).alias("edge"))))
-    n = v.count()
-    degree = links.groupBy("src").agg(F.count(F.when(F.col("edge"), 1)).alias("deg"))
-    state = _materialize(degree.select(F.col("src").alias("vertex"), "deg", F.lit(1.0 / n).alias("rank")))
-    dangling = state.where(F.col("deg") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).collect()[0][0]
-    cached = None
+    degree = _materialize(links.groupBy("src").agg(F.count(F.when(F.col("edge"), 1)).alias("deg")))
+    counts = degree.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("deg") == 0, 1)).alias("iso")).collect()[0]
+    n, isolated = counts["n"], counts["iso"]
+    if n == 0:
+        return degree.select(F.col("src").alias("vertex"), F.lit(0.0).alias("rank"))
+    c = 1.0 / ((n - isolated) / (1 - damping) + isolated)
+    state = degree.select(F.col("src").alias("vertex"), "deg",
+                          F.when(F.col("deg") == 0, F.lit(c)).otherwise(F.lit(c / (1 - damping))).alias("rank"))
+    cached = []
     for i in range(1, max_iterations + 1):
-        base = (1 - damping) / n + damping * dangling / n
         msgs = links.join(state, links["src"] == state["vertex"]).select(
             F.col("dst").alias("vertex"),
             F.when(F.col("edge"), F.col("rank") / F.col("deg")).alias("c"),
@@ -86,17 +95,18 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
         )
         new_state = msgs.groupBy("vertex").agg(
             F.coalesce(F.sum("c"), F.lit(0.0)).alias("c"), F.max("deg").alias("deg"), F.max("old").alias("old"),
-        ).select("vertex", "deg", (F.lit(base) + F.lit(damping) * F.col("c")).alias("rank"), "old")
-        new_state = _materialize(new_state) if i % checkpoint_every == 0 else new_state.persist()
-        stats = new_state.agg(
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")).alias("delta"),
-            F.coalesce(F.sum(F.when(F.col("deg") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling"),
-        ).collect()[0]
-        if cached is not None:
-            cached.unpersist()
-        cached = new_state if i % checkpoint_every else None
+        ).select("vertex", "deg", (F.lit(c) + F.lit(damping) * F.col("c")).alias("rank"), "old")
+        if i % checkpoint_every == 0:
+            new_state = _materialize(new_state)
+            for df in cached:
+                df.unpersist()
+            cached = []
+        else:
+            new_state = new_state.persist()
+            cached.append(new_state)
+        if i % check_every == 0:
+            delta = new_state.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).collect()[0][0]
+            if delta is None or delta < tol:
+                return new_state.select("vertex", "rank")
         state = new_state.select("vertex", "deg", "rank")
-        dangling = stats["dangling"]
-        if stats["delta"] is None or stats["delta"] < tol:
-            break
     return state.select("vertex", "rank")
