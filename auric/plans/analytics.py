@@ -29,12 +29,17 @@ def _fact_with_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def revenue_by_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Item count and exact item revenue (rounded half up) for every customer state."""
+    """Item count and exact item revenue (rounded half up) for every customer state.
+
+    The fact is first reduced to one row per customer_id (partial sums), so the join to the
+    customer dimension shuffles customers rather than items.
+    """
+    per_customer = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), exact_sum("price").alias("rev"))
     return (
-        _fact_with_state(fact, customers)
+        _fact_with_state(per_customer, customers)
         .groupBy("customer_state")
-        .agg(F.count(F.lit(1)).alias("num_order_items"),
-             round_money(exact_sum("price")).alias("total_revenue"))
+        .agg(F.sum("n").alias("num_order_items"), round_money(F.sum("rev")).alias("total_revenue"))
     )
 
 
@@ -61,10 +66,12 @@ def average_order_value_by_state(fact: DataFrame, customers: DataFrame) -> DataF
 
 
 def freight_ratio_by_state(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    per_customer = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        exact_sum("price").alias("p"), exact_sum("freight_value").alias("f"))
     agg = (
-        _fact_with_state(fact, customers)
+        _fact_with_state(per_customer, customers)
         .groupBy("customer_state")
-        .agg(exact_sum("price").alias("p"), exact_sum("freight_value").alias("f"))
+        .agg(F.sum("p").alias("p"), F.sum("f").alias("f"))
     )
     return agg.select(
         "customer_state",
