@@ -396,6 +396,45 @@ def seller_customer_distance(fact: DataFrame, customers: DataFrame, sellers: Dat
                        haversine_km(F.col("clat"), F.col("clng"), F.col("slat"), F.col("slng")).alias("distance_km"))
 
 
+# Distance bands (km) for freight analysis: lower bounds, each band up to the next bound.
+DISTANCE_BANDS = (0, 100, 500, 1000, 2000)
+
+
+def freight_by_distance_band(fact: DataFrame, distances: DataFrame) -> DataFrame:
+    """Items, freight per item and freight per kilometre by seller-to-customer distance band.
+
+    Each fact row with a customer takes the distance of its (order_id, seller_id) pair;
+    pairs without a distance form the band 'unknown'.
+    """
+    rows = fact.where(F.col("customer_id").isNotNull()).join(distances, ["order_id", "seller_id"], "left")
+    d = F.col("distance_km")
+    band = F.lit("unknown")
+    for lo, hi in zip(DISTANCE_BANDS, DISTANCE_BANDS[1:] + (None,)):
+        label = f"{lo}-{hi}" if hi is not None else f"{lo}+"
+        cond = (d >= lo) & (d < hi) if hi is not None else (d >= lo)
+        band = F.when(d.isNotNull() & cond, F.lit(label)).otherwise(band)
+    agg = rows.groupBy(band.alias("distance_band")).agg(
+        F.count(F.lit(1)).alias("items"),
+        exact_sum("freight_value").alias("fr"),
+        F.count(exact("freight_value")).alias("nf"),
+        F.sum(F.when(F.col("freight_value").isNotNull() & ~F.isnan("freight_value"), d)).alias("km"),
+    )
+    return agg.select(
+        "distance_band", "items",
+        round_money("fr").alias("freight"),
+        F.when(F.col("nf") > 0, F.col("fr").cast("double") / F.col("nf")).alias("freight_per_item"),
+        F.when(F.col("km") > 0, F.col("fr").cast("double") / F.col("km")).alias("freight_per_km"),
+    )
+
+
+def review_answer_latency(reviews: DataFrame) -> DataFrame:
+    """Per review score: reviews with both times, mean and maximum hours from creation to answer."""
+    hours = F.timestamp_diff("SECOND", F.col("review_creation_date"), F.col("review_answer_timestamp")) / 3600.0
+    timed = reviews.where(F.col("review_creation_date").isNotNull() & F.col("review_answer_timestamp").isNotNull())
+    return timed.groupBy("review_score").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg(hours).alias("avg_hours"), F.max(hours).alias("max_hours"))
+
+
 # ---- jobs over a folder of source tables -------------------------------------------------
 
 def top_states_by_revenue_job(spark: SparkSession, root: str) -> DataFrame:
@@ -712,3 +751,49 @@ x AS (SELECT pr.order_id, pr.seller_id, radians(a.lat) AS p1, radians(b.lat) AS
 SELECT order_id, seller_id,
        2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(dlat / 2), 2) + cos(p1) * cos(p2) * pow(sin(dlng / 2), 2)))) AS distance_km
 FROM x"""
+
+
+def freight_by_distance_band_job(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    fact = lake.fact_order_items()
+    distances = seller_customer_distance(fact, lake.dim_customers(), lake.seller_states(),
+                                         zip_centroids(lake.silver("geolocation")))
+    return freight_by_distance_band(fact, distances)
+
+
+def review_answer_latency_job(spark: SparkSession, root: str) -> DataFrame:
+    return review_answer_latency(Lake(spark, root).silver("order_reviews"))
+
+
+FREIGHT_BY_DISTANCE_BAND_SQL = f"""WITH {_G},
+zc AS ({_ZIP_CENTROIDS}),
+pr AS (SELECT order_id, seller_id, min(customer_id) AS customer_id FROM fact_order_items
+       WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+x AS (SELECT pr.order_id, pr.seller_id, radians(a.lat) AS p1, radians(b.lat) AS p2,
+             radians(b.lat) - radians(a.lat) AS dlat, radians(b.lng) - radians(a.lng) AS dlng
+      FROM pr LEFT JOIN dim_customers c ON pr.customer_id = c.customer_id
+      LEFT JOIN seller_states s ON pr.seller_id = s.seller_id
+      LEFT JOIN zc a ON c.customer_zip_code_prefix = a.zip_code_prefix
+      LEFT JOIN zc b ON s.seller_zip_code_prefix = b.zip_code_prefix),
+dist AS (SELECT order_id, seller_id,
+       2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(dlat / 2), 2) + cos(p1) * cos(p2) * pow(sin(dlng / 2), 2)))) AS d
+       FROM x),
+r AS (SELECT f.freight_value, dist.d,
+        CASE WHEN dist.d IS NULL THEN 'unknown' WHEN dist.d >= 2000 THEN '2000+' WHEN dist.d >= 1000 THEN '1000-2000'
+             WHEN dist.d >= 500 THEN '500-1000' WHEN dist.d >= 100 THEN '100-500' WHEN dist.d >= 0 THEN '0-100'
+             ELSE 'unknown' END AS distance_band
+      FROM fact_order_items f LEFT JOIN dist ON f.order_id = dist.order_id AND f.seller_id = dist.seller_id
+      WHERE f.customer_id IS NOT NULL)
+SELECT distance_band, count(*) AS items, {_FREIGHT} AS freight,
+       CAST(sum(CAST(freight_value AS DECIMAL(28,8))) AS DOUBLE) / count(freight_value) AS freight_per_item,
+       CASE WHEN sum(d) FILTER (WHERE freight_value IS NOT NULL) > 0 THEN
+         CAST(sum(CAST(freight_value AS DECIMAL(28,8))) AS DOUBLE) / sum(d) FILTER (WHERE freight_value IS NOT NULL) END
+         AS freight_per_km
+FROM r GROUP BY 1"""
+
+REVIEW_ANSWER_LATENCY_SQL = f"""WITH {_G}
+SELECT review_score, count(*) AS reviews,
+       avg(date_diff('second', review_creation_date, review_answer_timestamp) / 3600.0) AS avg_hours,
+       max(date_diff('second', review_creation_date, review_answer_timestamp) / 3600.0) AS max_hours
+FROM silver_order_reviews WHERE review_creation_date IS NOT NULL AND review_answer_timestamp IS NOT NULL
+GROUP BY 1"""
