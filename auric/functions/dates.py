@@ -34,7 +34,7 @@ def parse_timestamp(col: Column | str) -> Column:
 
 
 def sql_parse_timestamp(expr: str) -> str:
-    """The same rule as a DuckDB SQL expression, for reference queries."""
+    """The same rule as a DuckDB SQL expression, for the SQL statements tests compare with."""
     from auric.functions.text import sql_strip
 
     t = sql_strip(expr)

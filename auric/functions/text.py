@@ -28,6 +28,6 @@ def strip_ws(col: Column | str) -> Column:
 
 
 def sql_strip(expr: str) -> str:
-    """The same trim as a SQL fragment, for DuckDB reference queries."""
+    """The same trim as a SQL fragment, for the DuckDB statements tests compare with."""
     chars = "".join(f"chr({c})" if i == 0 else f" || chr({c})" for i, c in enumerate(WHITESPACE_CODE_POINTS))
     return f"trim({expr}, {chars})"

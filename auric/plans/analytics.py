@@ -562,7 +562,7 @@ def seller_customer_distance_job(spark: SparkSession, root: str) -> DataFrame:
                                     zip_centroids(lake.silver("geolocation")))
 
 
-# ---- reference SQL (DuckDB, over the layer CTEs of auric.plans.retail) ---------------------
+# ---- the same results as DuckDB SQL (over the layer CTEs of auric.plans.retail) -----------
 
 _M = "CAST(round(sum(CAST({c} AS DECIMAL(28,8))), 2) AS DOUBLE)"
 _PRICE = _M.format(c="price")

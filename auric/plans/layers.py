@@ -250,7 +250,7 @@ def silver_to_gold_job(spark: SparkSession, root: str) -> DataFrame:
     return write_gold(spark, gold, work_root(spark, root, "gold"))
 
 
-# ---- reference SQL (DuckDB, over the layer CTEs of auric.plans.retail) ---------------------
+# ---- the same results as DuckDB SQL (over the layer CTEs of auric.plans.retail) -----------
 
 BRONZE_TO_SILVER_SQL = f"WITH {GOLD_LAYER_SQL}\n" + "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table, (SELECT count(*) FROM {t}) AS rows_in, (SELECT count(*) FROM silver_{t}) AS rows_out, "

@@ -242,7 +242,7 @@ def layer_row_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return layer_row_audit(spark, root, work_root(spark, root, "audit"))
 
 
-# ---- reference SQL (DuckDB, over the layer CTEs of auric.plans.retail) ---------------------
+# ---- the same results as DuckDB SQL (over the layer CTEs of auric.plans.retail) -----------
 
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, "

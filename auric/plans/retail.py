@@ -165,7 +165,7 @@ class Lake:
         return drop_seq(first_by_key(self.silver("sellers").where(F.col("seller_id").isNotNull()), "seller_id"))
 
 
-# ---- reference SQL --------------------------------------------------------------------------
+# ---- the layers as DuckDB SQL ---------------------------------------------------------------
 # DuckDB statements of the same layers over views named like the source tables.  Tests run
 # them next to the Spark plans; ``rn`` is file order (DuckDB scans a Parquet view in order).
 

@@ -1,4 +1,4 @@
-"""Every library job with reference SQL, compared with DuckDB over the same tables."""
+"""Every library job that has a SQL statement of its result, compared with DuckDB over the same tables."""
 
 import os
 
@@ -51,7 +51,7 @@ def scale(request):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, scale, name):
+def test_matches_sql_statement(spark, scale, name):
     label, con = scale
     job, sql = JOBS[name]
     rows_equal(spark_rows(job(spark, sf_dir(label))), con.execute(sql).fetchall())
