@@ -17,15 +17,25 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from auric.functions.dates import sql_parse_timestamp
+from auric.functions.text import sql_strip
 from auric.operators.clean import clean_table, coerce_dates, dedup_rows, trim_text
 from auric.plans.analytics import top_states_by_revenue
-from auric.plans.retail import CLUSTER_KEYS, GOLD_LAYER_SQL, SOURCE_SCHEMAS, SOURCE_TABLES, Lake, dim_customers, dim_products, fact_order_items
+from auric.plans.retail import (
+    CLUSTER_KEYS,
+    GOLD_LAYER_SQL,
+    SOURCE_SCHEMAS,
+    SOURCE_TABLES,
+    Lake,
+    dim_customers,
+    dim_products,
+    fact_order_items,
+)
 from auric.session import work_root
-from auric.functions.dates import sql_parse_timestamp
-from auric.functions.text import sql_strip
 from auric.sources.csv import read_csv
-from auric.sources.tables import list_tables, read_table, table_path, write_table
+from auric.sources.tables import ROW_SEQ, list_tables, read_table, table_path, write_table
 
 GOLD_TABLES = ("fact_order_items", "dim_customers", "dim_products")
 
@@ -139,13 +149,22 @@ def validate_gold(spark: SparkSession, gold_dir: str, k: int = 5) -> DataFrame:
 def medallion_full_refresh(spark: SparkSession, raw_dir: str, work_dir: str,
                            multiline: bool = True) -> DataFrame:
     """Run raw to bronze, bronze to silver and silver to gold under ``work_dir``, then the
-    validation query on gold.  Rerunning into the same folder replaces every table."""
+    validation query on gold.  The rows of every table and layer go to
+    ``work_dir/run_report.parquet``.  Rerunning into the same folder replaces every table."""
     bronze = os.path.join(work_dir, "bronze")
     silver = os.path.join(work_dir, "silver")
     gold = os.path.join(work_dir, "gold")
-    raw_to_bronze(spark, raw_dir, bronze, multiline=multiline)
-    bronze_to_silver(spark, bronze, silver)
-    silver_to_gold(spark, silver, gold)
+    b = raw_to_bronze(spark, raw_dir, bronze, multiline=multiline)
+    s = bronze_to_silver(spark, bronze, silver)
+    g = silver_to_gold(spark, silver, gold)
+    report = (
+        b.select(F.lit("bronze").alias("layer"), "table", F.col("rows_read").alias("rows_in"),
+                 F.col("rows_written").alias("rows_out"))
+        .unionByName(s.select(F.lit("silver").alias("layer"), "table", "rows_in", "rows_out"))
+        .unionByName(g.select(F.lit("gold").alias("layer"), "table", F.lit(None).cast("bigint").alias("rows_in"),
+                              F.col("rows_written").alias("rows_out")))
+    )
+    write_table(report.coalesce(1), os.path.join(work_dir, "run_report.parquet"))
     return validate_gold(spark, gold)
 
 
@@ -156,10 +175,17 @@ def _write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFram
     return read_table(spark, path)
 
 
-def silver_table_job(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Clean one stored table, replace its silver table and return it (without file order)."""
+def silver_table_job(spark: SparkSession, root: str, name: str, ordered: bool = False) -> DataFrame:
+    """Clean one stored table, replace its silver table and return it (without file order).
+
+    With ``ordered`` the table is written globally sorted by file order (a range-partitioned
+    sort), so it reads back in input order; meant for small lookup tables.
+    """
     path = table_path(work_root(spark, root, "silver"), name)
-    return _write_and_reload(spark, Lake(spark, root).silver(name), path)
+    silver = Lake(spark, root).silver(name)
+    if ordered:
+        silver = silver.orderBy(ROW_SEQ)
+    return _write_and_reload(spark, silver, path)
 
 
 def silver_orders_job(spark: SparkSession, root: str) -> DataFrame:
@@ -187,7 +213,7 @@ def silver_sellers_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_category_names_job(spark: SparkSession, root: str) -> DataFrame:
-    return silver_table_job(spark, root, "category_names")
+    return silver_table_job(spark, root, "category_names", ordered=True)
 
 
 def silver_reviews_job(spark: SparkSession, root: str) -> DataFrame:
