@@ -43,6 +43,9 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys, mode: str
     """Merge ``batch`` (with ``_row_seq``) into the keyed table at ``path``; return the table."""
     if path_exists(spark, path):
         stored = read_table(spark, path, file_order=True)
+        if [(f.name, f.dataType) for f in stored.schema] != [(f.name, f.dataType) for f in batch.schema]:
+            raise ValueError(f"stored table at {path} has schema {stored.schema.simpleString()}, "
+                             f"the batch has {batch.schema.simpleString()}")
     else:
         stored = spark.createDataFrame([], batch.schema)
     if mode == "last":
@@ -94,7 +97,7 @@ def append_fact_batch(spark: SparkSession, fact_path: str, seen_path: str, batch
 
 def orders_current_state_job(spark: SparkSession, root: str) -> DataFrame:
     """Upsert silver orders into the keyed current-state table; return it."""
-    path = table_path(work_root(spark, root, "current"), "shop_orders")
+    path = table_path(work_root(spark, root, "current_state"), "shop_orders")
     merged = merge_into(spark, path, Lake(spark, root).silver("shop_orders").where(F.col("order_id").isNotNull()),
                         "order_id", mode="last")
     return drop_seq(merged)

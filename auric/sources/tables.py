@@ -1,17 +1,26 @@
 """Parquet layer tables.
 
 A layer is a folder holding one table per ``<name>.parquet`` entry (a file or a directory of
-part files).  Reading a table can attach ``_row_seq``, its file order: the struct
-``(file, block, row)`` of the source file path, the split's byte offset and the row's position.
-Structs compare field by field, so ordering by ``_row_seq`` is ordering by file name, then
-by position in the file.  Jobs that must pick "the first row" of a key use it instead of
-Spark's arbitrary ``first()``.  A table that already stores ``_row_seq`` (a silver table
-written by this library after a shuffle) keeps the stored value.
+part files).  Reading a table can attach ``_row_seq``, its file order: files ranked by path
+name, then the row's position in its file (``_metadata.row_index``, read from the scan's
+hidden metadata, no extra pass).  It is a single long, ``file_rank << 40 | row_index``:
+
+* a single-file table needs no lookup (the rank is 0);
+* for several files the ranks come from the driver's file listing (metadata only) and reach
+  the rows through a broadcast join keyed by the last two path components.  The lookup holds
+  one small row per file, so it is broadcast only up to ``MAX_RANKED_FILES`` files;
+* beyond that, or when a file name would need URI escaping, the order falls back to the
+  struct ``(file, block, row)`` of the full path, which compares the same way.
+
+Jobs that must pick "the first row" of a key order by ``_row_seq`` instead of Spark's
+arbitrary ``first()``.  A table that already stores ``_row_seq`` (a silver table written by
+this library after a shuffle) keeps the stored value.
 """
 
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +32,13 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+ROW_BITS = 40
+MAX_RANKED_FILES = 100_000
+_SAFE_NAME = re.compile(r"^[A-Za-z0-9._=+,@-]+$")
+
+
 def parquet_file_order() -> Column:
-    """File order of a Parquet row, from the scan's hidden metadata (no extra pass)."""
+    """File order as the struct (file path, 0, row index): the general fallback."""
     return F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.lit(0).cast("long").alias("block"),
@@ -32,11 +46,28 @@ def parquet_file_order() -> Column:
     )
 
 
+def _tail(path: str) -> str:
+    return "/".join(path.rstrip("/").split("/")[-2:])
+
+
 def with_file_order(df: DataFrame) -> DataFrame:
     """Attach ``_row_seq`` to a Parquet scan unless the table already stores it."""
     if ROW_SEQ in df.columns:
         return df
-    return df.withColumn(ROW_SEQ, parquet_file_order())
+    files = sorted(df.inputFiles())
+    row = F.col("_metadata.row_index")
+    if len(files) <= 1:
+        return df.withColumn(ROW_SEQ, row)
+    tails = [_tail(f) for f in files]
+    names_safe = all(_SAFE_NAME.match(part) for t in tails for part in t.split("/"))
+    if len(files) > MAX_RANKED_FILES or not names_safe or len(set(tails)) != len(tails):
+        return df.withColumn(ROW_SEQ, parquet_file_order())
+    ranks = df.sparkSession.createDataFrame(list(zip(tails, range(len(tails)))), "__file string, __rank long")
+    tagged = df.withColumn("__file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)) \
+        .withColumn("__row", row)
+    joined = tagged.join(F.broadcast(ranks), "__file", "left")
+    return joined.withColumn(ROW_SEQ, F.shiftleft(F.col("__rank"), ROW_BITS) + F.col("__row")).drop(
+        "__file", "__rank", "__row")
 
 
 def read_table(spark: SparkSession, path: str, file_order: bool = False) -> DataFrame:

@@ -12,8 +12,8 @@ def test_orders_merged_in_two_slices_equal_one_merge(spark, tmp_path):
     one = table_path(str(tmp_path), "one")
     two = table_path(str(tmp_path), "two")
     whole = spark_rows(drop_seq(incremental.merge_into(spark, one, orders, "order_id")))
-    cut = orders.where(F.col("_row_seq.row") < 1000)
-    rest = orders.where(F.col("_row_seq.row") >= 1000)
+    cut = orders.where(F.col("_row_seq") < 1000)
+    rest = orders.where(F.col("_row_seq") >= 1000)
     incremental.merge_into(spark, two, cut, "order_id")
     stepwise = spark_rows(drop_seq(incremental.merge_into(spark, two, rest, "order_id")))
     rows_equal(stepwise, whole)
@@ -27,7 +27,7 @@ def test_fact_appended_in_batches_equals_full_build(spark, tmp_path):
     items = lake.bronze("order_items")
     orders, payments = lake.silver("shop_orders"), lake.silver("order_payments")
     fact_path, seen_path = table_path(str(tmp_path), "fact"), table_path(str(tmp_path), "seen")
-    cut = F.col("_row_seq.row") < 1500
+    cut = F.col("_row_seq") < 1500
     incremental.append_fact_batch(spark, fact_path, seen_path, 0, items.where(cut), orders, payments)
     incremental.append_fact_batch(spark, fact_path, seen_path, 1, items.where(~cut), orders, payments)
     again = incremental.append_fact_batch(spark, fact_path, seen_path, 1, items.where(~cut), orders, payments)
@@ -39,8 +39,8 @@ def test_dimension_merge_inserts_new_keys_only(spark, tmp_path):
     lake = Lake(spark, sf_dir("sf0.01"))
     customers = lake.silver("shop_customers")
     path = table_path(str(tmp_path), "dim")
-    incremental.dim_customers_merge(spark, path, customers.where(F.col("_row_seq.row") < 1300))
-    merged = spark_rows(incremental.dim_customers_merge(spark, path, customers.where(F.col("_row_seq.row") >= 1300)))
+    incremental.dim_customers_merge(spark, path, customers.where(F.col("_row_seq") < 1300))
+    merged = spark_rows(incremental.dim_customers_merge(spark, path, customers.where(F.col("_row_seq") >= 1300)))
     rows_equal(merged, spark_rows(lake.dim_customers()))
-    twice = spark_rows(incremental.dim_customers_merge(spark, path, customers.where(F.col("_row_seq.row") >= 1300)))
+    twice = spark_rows(incremental.dim_customers_merge(spark, path, customers.where(F.col("_row_seq") >= 1300)))
     rows_equal(twice, merged)
