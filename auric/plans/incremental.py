@@ -6,9 +6,10 @@ A keyed table lives at a path.  ``merge_into`` folds a batch into it and replace
   so a later status update replaces the earlier row, and replaying a batch changes nothing.
 * ``mode="first"`` inserts only keys not yet stored; stored rows stay as they are.
 
-The merged result is checkpointed to the session's checkpoint directory before it overwrites
-the stored table, which cuts the read-modify-write cycle: the overwrite reads the
-checkpoint, not the files it replaces.
+The merged result is checkpointed to the session's checkpoint directory (so the write reads
+the checkpoint, not the files it replaces) and swapped in with ``replace_table``: written
+beside the stored table, then renamed into place, so a failure at any point leaves a whole
+table and the next run finishes or redoes the merge.
 
 ``append_fact_batch`` grows the item fact from a batch of raw item rows without recomputing
 earlier batches.  Raw rows already seen (exact copies, nulls equal) are dropped by an anti
@@ -24,7 +25,7 @@ from auric.operators.clean import clean_table, data_columns, dedup_rows, normali
 from auric.operators.keyed import first_by_key, merge_first, merge_last
 from auric.plans.retail import Lake, drop_seq, item_fact, payments_rollup
 from auric.session import checkpoint_root, work_root
-from auric.sources.tables import read_table, table_path, write_table
+from auric.sources.tables import read_table, recover_table, replace_table, table_path, write_table
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -41,7 +42,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys, mode: str = "last") -> DataFrame:
     """Merge ``batch`` (with ``_row_seq``) into the keyed table at ``path``; return the table."""
-    if path_exists(spark, path):
+    if recover_table(spark, path):
         stored = read_table(spark, path, file_order=True)
         if [(f.name, f.dataType) for f in stored.schema] != [(f.name, f.dataType) for f in batch.schema]:
             raise ValueError(f"stored table at {path} has schema {stored.schema.simpleString()}, "
@@ -54,7 +55,7 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys, mode: str
         merged = merge_first(stored, batch, keys)
     else:
         raise ValueError(f"unknown merge mode {mode!r}")
-    write_table(materialize(merged), path)
+    replace_table(materialize(merged), path)
     return read_table(spark, path, file_order=True)
 
 

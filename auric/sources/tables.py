@@ -101,3 +101,51 @@ def list_tables(spark: SparkSession, folder: str, suffix: str) -> list[str]:
         if name.endswith(suffix) and not name.startswith((".", "_")):
             out.append(status.getPath().toString())
     return sorted(out)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def recover_table(spark: SparkSession, path: str) -> bool:
+    """Finish an interrupted ``replace_table``; return whether a table exists at ``path``."""
+    fs, p, jvm = _fs(spark, path)
+    if fs.exists(p):
+        return True
+    staged = jvm.org.apache.hadoop.fs.Path(path + ".staging")
+    if fs.exists(jvm.org.apache.hadoop.fs.Path(path + ".staging/_SUCCESS")):
+        return bool(fs.rename(staged, p))
+    return False
+
+
+# Tables this process swapped into place; their replaced copies may be removed.
+_SWAPPED_THIS_RUN: set[str] = set()
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace the table at ``path`` so that a failure at any point leaves a whole table.
+
+    The new table is written next to the old one (``<path>.staging``), then the old table is
+    renamed aside (``<path>.previous-<n>``) and the new one renamed into place; a reader that
+    finds no table but a complete staging copy finishes the swap (``recover_table``).  A
+    replaced copy is removed only when this process put it in place itself (repeated merges
+    in one run, such as stream micro-batches); a table from an earlier run is kept aside.
+    ``df`` must not read from ``path`` lazily: checkpoint it first.
+    """
+    spark = df.sparkSession
+    fs, p, jvm = _fs(spark, path)
+    staged = path + ".staging"
+    df.write.mode("overwrite").parquet(staged)
+    previous = None
+    if fs.exists(p):
+        n = 0
+        while fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}.previous-{n}")):
+            n += 1
+        previous = jvm.org.apache.hadoop.fs.Path(f"{path}.previous-{n}")
+        fs.rename(p, previous)
+    fs.rename(jvm.org.apache.hadoop.fs.Path(staged), p)
+    if previous is not None and path in _SWAPPED_THIS_RUN:
+        fs.delete(previous, True)
+    _SWAPPED_THIS_RUN.add(path)

@@ -26,7 +26,7 @@ from auric.operators.clean import coerce_dates, trim_text
 from auric.operators.keyed import merge_last
 from auric.plans.incremental import path_exists, materialize
 from auric.plans.retail import ORDER_COLUMNS_IN_FACT, SOURCE_SCHEMAS, item_fact
-from auric.sources.tables import ROW_SEQ, read_table, write_table
+from auric.sources.tables import ROW_SEQ, read_table, recover_table, replace_table, write_table
 
 FILE = "_source_file"
 
@@ -158,11 +158,11 @@ def upsert_orders_batch(spark: SparkSession, batch: DataFrame, batch_id: int, st
     current_path = os.path.join(state_dir, "current")
     fresh = silver_rules(_fresh_rows(spark, _numbered(batch), batch_id, os.path.join(state_dir, "seen"), cols))
     fresh = fresh.where(F.col("order_id").isNotNull())
-    if path_exists(spark, current_path):
+    if recover_table(spark, current_path):
         merged = merge_last(read_table(spark, current_path, file_order=True), fresh, "order_id")
     else:
         merged = merge_last(fresh.limit(0), fresh, "order_id")
-    write_table(materialize(merged), current_path)
+    replace_table(materialize(merged), current_path)
     return read_table(spark, current_path, file_order=True)
 
 

@@ -78,3 +78,17 @@ def test_full_refresh_twice_gives_the_same_answer(spark, tmp_path):
     first = [tuple(r) for r in layers.medallion_full_refresh(spark, raw, work).collect()]
     second = [tuple(r) for r in layers.medallion_full_refresh(spark, raw, work).collect()]
     assert first == second == [("SP", 2, 30.5), ("MG", 4, 21.0), (None, 1, 7.0), ("BA", 1, None)]
+
+
+def test_replace_table_swaps_whole_tables_and_recovers(spark, tmp_path):
+    from auric.sources.tables import recover_table, replace_table
+
+    path = str(tmp_path / "keyed.parquet")
+    replace_table(spark.range(3), path)
+    replace_table(spark.range(5), path)
+    assert read_table(spark, path).count() == 5
+    assert not os.path.exists(path + ".previous-0")  # made in this run, so removed
+    # An interrupted swap: the staged copy is complete but not yet in place.
+    os.rename(path, path + ".staging")
+    assert recover_table(spark, path)
+    assert read_table(spark, path).count() == 5
