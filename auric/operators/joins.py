@@ -54,3 +54,22 @@ def preaggregated_join(left: DataFrame, child: DataFrame, on: str | Sequence[str
     ks = _keys(on)
     reduced = child.where(F.col(ks[0]).isNotNull()).groupBy(*ks).agg(*aggs)
     return left_enrich(left, reduced, ks)
+
+
+def salted_lookup(left: DataFrame, right: DataFrame, key: str, columns: Sequence[str],
+                  salt_from: Sequence[str], buckets: int = 16) -> DataFrame:
+    """Left join of a large, skewed table to a lookup with one row per ``key``.
+
+    Every lookup row is replicated ``buckets`` times, once per salt value, and each left row
+    takes the salt ``hash(salt_from) mod buckets``; the join is on (key, salt).  A key that
+    holds a large share of the left rows is therefore spread over ``buckets`` shuffle
+    partitions instead of one, whatever the session's adaptive settings.  The lookup grows
+    ``buckets`` times, which is cheap for a dimension; a small one is still broadcast by
+    Spark's size check.  The salt is a deterministic hash, so results never depend on
+    retries or partitioning.
+    """
+    salt = "__salt"
+    salted_left = left.withColumn(salt, F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), F.lit(buckets)))
+    replicated = right.select(key, *columns).withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))) \
+        .withColumn(salt, F.col(salt).cast("long"))
+    return salted_left.join(replicated, [key, salt], "left").drop(salt)

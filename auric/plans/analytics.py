@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from auric.functions.geo import haversine_km
 from auric.functions.money import exact, exact_sum, round_money
+from auric.operators.joins import salted_lookup
 from auric.operators.topk import top_k, top_k_per_group
 from auric.plans.retail import GOLD_LAYER_SQL as _G
 from auric.plans.retail import Lake, drop_seq
@@ -101,9 +102,17 @@ def monthly_revenue(fact: DataFrame) -> DataFrame:
                     round_money("fr").alias("freight"))
 
 
+def with_category(rows: DataFrame, products: DataFrame, salt_from=("order_id", "order_item_id")) -> DataFrame:
+    """Rows with their product's English category (null when unmatched).
+
+    product_id is heavily skewed (a best seller holds about a tenth of all items), so the
+    lookup is a salted join that spreads each product over several shuffle partitions.
+    """
+    return salted_lookup(rows, products, "product_id", ["product_category_name_english"], list(salt_from))
+
+
 def revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
-    cats = products.select("product_id", "product_category_name_english")
-    rows = fact.join(cats, on="product_id", how="left")
+    rows = with_category(fact, products)
     m = _item_measures(rows, ["product_category_name_english"])
     return m.select("product_category_name_english", "items", "orders", round_money("rev").alias("revenue"))
 
@@ -343,8 +352,7 @@ def seller_late_delivery(current_orders: DataFrame, items: DataFrame) -> DataFra
 
 def review_score_by_category(reviews: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     cats = (
-        items.select("order_id", "product_id")
-        .join(products.select("product_id", "product_category_name_english"), on="product_id", how="left")
+        with_category(items.select("order_id", "order_item_id", "product_id"), products)
         .select("order_id", "product_category_name_english").distinct()
     )
     rows = reviews.select("order_id", "review_score").join(cats, on="order_id", how="inner")

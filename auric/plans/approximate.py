@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auric.operators.sampling import bernoulli_by_key
 from auric.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from auric.plans.analytics import with_category
 from auric.plans.retail import Lake
 
 # Products at or above this estimated share are reported.  The summary under-estimates a
@@ -21,8 +22,7 @@ def approx_distinct_buyers_by_state(customers: DataFrame) -> DataFrame:
 
 
 def approx_price_quantiles_by_category(fact: DataFrame, products: DataFrame) -> DataFrame:
-    rows = fact.select("product_id", "price").join(
-        products.select("product_id", "product_category_name_english"), on="product_id", how="left")
+    rows = with_category(fact.select("order_id", "order_item_id", "product_id", "price"), products)
     return approx_quantiles(rows, ["product_category_name_english"], "price", {"p50": 0.5, "p90": 0.9})
 
 

@@ -113,7 +113,9 @@ def dim_products(products: DataFrame, names: DataFrame) -> DataFrame:
         "product_category_name_english",
         F.col(ROW_SEQ).alias("__tseq"),
     )
-    joined = products.join(t, products["product_category_name"] == t["__cat"], "left")
+    # The translation table has one or two rows per category and does not grow with orders or
+    # products, so it is broadcast: products are never shuffled by (skewed) category.
+    joined = products.join(F.broadcast(t), products["product_category_name"] == t["__cat"], "left")
     first = first_by_key(joined.where(F.col("product_id").isNotNull()), "product_id", [ROW_SEQ, "__tseq"])
     cols = [c for c in products.columns if c != ROW_SEQ]
     return first.select(*cols, "product_category_name_english")
