@@ -443,6 +443,22 @@ def review_answer_latency(reviews: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reviews"), F.avg(hours).alias("avg_hours"), F.max(hours).alias("max_hours"))
 
 
+def category_seasonality(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per English category, year and calendar month: items sold and their share of the
+    category's items that year (purchases with a readable time)."""
+    rows = with_category(fact.where(F.col("order_purchase_timestamp").isNotNull()), products)
+    ts = F.col("order_purchase_timestamp")
+    monthly = rows.groupBy("product_category_name_english", F.year(ts).alias("year"),
+                           F.month(ts).alias("month")).agg(F.count(F.lit(1)).alias("items"))
+    yearly = monthly.groupBy("product_category_name_english", "year").agg(F.sum("items").alias("year_items")) \
+        .select(F.col("product_category_name_english").alias("__c"), F.col("year").alias("__y"), "year_items")
+    joined = monthly.join(yearly, F.col("product_category_name_english").eqNullSafe(F.col("__c"))
+                          & (F.col("year") == F.col("__y")))
+    return joined.select("product_category_name_english", F.col("year").cast("int").alias("year"),
+                         F.col("month").cast("int").alias("month"), "items",
+                         (F.col("items") / F.col("year_items")).alias("share"))
+
+
 # ---- jobs over a folder of source tables -------------------------------------------------
 
 def top_states_by_revenue_job(spark: SparkSession, root: str) -> DataFrame:
@@ -805,3 +821,18 @@ SELECT review_score, count(*) AS reviews,
        max(date_diff('second', review_creation_date, review_answer_timestamp) / 3600.0) AS max_hours
 FROM silver_order_reviews WHERE review_creation_date IS NOT NULL AND review_answer_timestamp IS NOT NULL
 GROUP BY 1"""
+
+
+def category_seasonality_job(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return category_seasonality(lake.fact_order_items(), lake.dim_products())
+
+
+CATEGORY_SEASONALITY_SQL = f"""WITH {_G},
+m AS (SELECT p.product_category_name_english AS c, CAST(year(f.order_purchase_timestamp) AS INTEGER) AS year,
+             CAST(month(f.order_purchase_timestamp) AS INTEGER) AS month, count(*) AS items
+      FROM fact_order_items f LEFT JOIN dim_products p ON f.product_id = p.product_id
+      WHERE f.order_purchase_timestamp IS NOT NULL GROUP BY 1, 2, 3)
+SELECT c AS product_category_name_english, year, month, items,
+       items / sum(items) OVER (PARTITION BY c, year) AS share
+FROM m"""
