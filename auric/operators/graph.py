@@ -1,17 +1,20 @@
 """Iterative graph algorithms as DataFrame loops.
 
-The driver runs the loop and only reads one number per iteration (how many labels changed,
-or the largest rank change); the vertices and edges stay distributed.  Each iteration's
-result is written to the checkpoint directory (``DataFrame.checkpoint``), which cuts the
-lineage so plans do not grow with the iteration count and a lost executor only loses work
-since the last iteration.
+The driver runs the loop and only reads a few numbers per iteration; vertices and edges stay
+distributed.  Each iteration's result is written to shared storage, which cuts the lineage so
+plans do not grow with the iteration count and a lost executor only loses work since the last
+iteration.
+
+``linked_components`` takes an edge list and alternates two steps until nothing changes: the
+large star links every larger neighbour of a vertex to the smallest vertex around it, the
+small star does the same for the smaller neighbours.  Both keep components intact, and the
+edges end as one star per component after a number of rounds that grows with the logarithm
+of the component, not with its diameter.  Every step is a grouped minimum with partial
+aggregation and a join against one row per vertex, so a vertex with very many links is
+reduced map-side and its join can be split.
 
 ``connected_components`` takes memberships (group, member): members sharing a group are
-linked, so an order holding k products needs k rows, not k*(k-1)/2 pair edges.  Labels are
-propagated member -> group -> member with a minimum at each step, then shortcut (a label's
-own label replaces it), which roughly halves path lengths each round.  Every step is a
-grouped minimum with partial aggregation, so a member of very many groups (a best-selling
-product) is reduced map-side before any shuffle.
+linked, so an order holding k products needs k rows, not k*(k-1)/2 pair edges.
 
 ``pagerank`` runs power iteration over an undirected edge list until the largest change of
 any rank falls below ``tol``.
@@ -22,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auric.session import checkpoint_root
+from auric.session import checkpoint_root, discard, store
 
 
 def _materialize(df: DataFrame) -> DataFrame:
@@ -30,32 +33,53 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def connected_components(memberships: DataFrame, group: str = "group", member: str = "member",
-                         max_iterations: int = 100) -> DataFrame:
-    """(member, component): component is the smallest member linked to it by any path."""
-    links = _materialize(memberships.select(F.col(group).alias("g"), F.col(member).alias("m"))
-                         .where(F.col("g").isNotNull() & F.col("m").isNotNull()).distinct())
-    labels = _materialize(links.select("m").distinct().withColumn("label", F.col("m")))
-    for _ in range(max_iterations):
-        group_min = links.join(labels, "m").groupBy("g").agg(F.min("label").alias("gl"))
-        proposed = links.join(group_min, "g").groupBy("m").agg(F.min("gl").alias("nl"))
-        step = labels.join(proposed, "m", "left").select(
-            "m", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"))
-        # Shortcut: adopt the label of the label.
-        jump = step.alias("a").join(step.alias("b"), F.col("a.label") == F.col("b.m"), "left").select(
-            F.col("a.m").alias("m"),
-            F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        new_labels = _materialize(jump)
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "m").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
+def _signature(edges: DataFrame) -> tuple:
+    """Row count and an order-free sum of row hashes: equal for equal edge sets."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+
+def linked_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(vertex, component) for every vertex with a link; component is its smallest vertex.
+
+    Null ends and self-links are ignored, repeated links count once.  The loop ends when a
+    round changes no edge, so the labels are always final.
+    """
+    u, v = F.col(a), F.col(b)
+    edges = store(links.where(u != v).select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct(),
+                  "components")
+    before = _signature(edges)
+    while before[0]:
+        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        around = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.join(around, "u").where(F.col("v") > F.col("u")).select(
+            F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        below = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(below, "u").where(F.col("v") != F.col("m")).select(
+            F.col("v").alias("u"), F.col("m").alias("v")).unionByName(below.withColumnRenamed("m", "v")).distinct()
+        previous, edges = edges, store(small, "components")
+        after = _signature(edges)
+        discard(previous)
+        if after == before:
             break
-    return labels.select(F.col("m").alias(member), F.col("label").alias("component"))
+        before = after
+    roots = edges.select(F.col("v").alias("vertex")).distinct()
+    return edges.select(F.col("u").alias("vertex"), F.col("v").alias("component")).unionByName(
+        roots.select("vertex", F.col("vertex").alias("component")))
+
+
+def connected_components(memberships: DataFrame, group: str = "group", member: str = "member") -> DataFrame:
+    """(member, component): component is the smallest member linked to it by any path."""
+    held = memberships.select(F.col(group).alias("g"), F.col(member).alias("m")).where(
+        F.col("g").isNotNull() & F.col("m").isNotNull())
+    first = held.groupBy("g").agg(F.min("m").alias("first"))
+    components = linked_components(held.join(first, "g").select("m", "first"), "m", "first")
+    members = held.select("m").distinct()
+    return members.join(components, members["m"] == components["vertex"], "left").select(
+        F.col("m").alias(member), F.coalesce("component", "m").alias("component"))
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iterations: int = 1000, check_every: int = 1, checkpoint_every: int = 10) -> DataFrame:
+             max_iterations: int = 1000, check_every: int = 10, checkpoint_every: int = 10) -> DataFrame:
     """(vertex, rank) for an undirected graph; ``edges`` holds each pair once as (a, b).
 
     The fixed point satisfies ``rank(v) = (1-d)/N + d (sum of rank(u)/deg(u) over neighbours
@@ -69,7 +93,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     Each iteration is one join and one grouped sum.  The link table holds every edge in both
     directions plus a self-row per vertex carrying its degree and old rank, so an iteration
     reads the previous ranks once.  The largest relative change is checked every
-    ``check_every`` iterations and ranks are checkpointed every ``checkpoint_every``.
+    ``check_every`` iterations and ranks are checkpointed every ``checkpoint_every``.  Ranks
+    that have not settled after ``max_iterations`` are an error, never a result.
     """
     v = vertices.select(F.col("vertex")).where(F.col("vertex").isNotNull()).distinct()
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
@@ -109,4 +134,4 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
             if delta is None or delta < tol:
                 return new_state.select("vertex", "rank")
         state = new_state.select("vertex", "deg", "rank")
-    return state.select("vertex", "rank")
+    raise RuntimeError(f"ranks did not settle within {max_iterations} iterations")

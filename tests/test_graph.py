@@ -1,6 +1,6 @@
 import numpy as np
 
-from auric.operators.graph import connected_components, pagerank
+from auric.operators.graph import connected_components, linked_components, pagerank
 from auric.plans import copurchase
 from auric.plans.retail import Lake
 from tests.conftest import sf_dir
@@ -34,6 +34,17 @@ def test_components_on_a_chain_and_singletons(spark):
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "a", "z": "z", "x": "x", "y": "x"}
 
 
+def test_components_of_a_long_chain_and_repeated_or_null_links(spark):
+    chain = [(i, i + 1) for i in range(1000)]
+    odd = [(5, 5), (None, 3), (7, None), (0, 1), (2000, 2001), (2001, 2000)]
+    got = {r[0]: r[1] for r in linked_components(spark.createDataFrame(chain + odd, "a long, b long")).collect()}
+    assert got == {i: 0 for i in range(1001)} | {2000: 2000, 2001: 2000}
+
+
+def test_components_of_no_links(spark):
+    assert linked_components(spark.createDataFrame([], "a long, b long")).collect() == []
+
+
 def test_copurchase_components_match_union_find(spark):
     items = Lake(spark, sf_dir("sf0.01")).silver("order_items")
     got = {r[0]: r[1] for r in copurchase.product_copurchase_components(items).collect()}
