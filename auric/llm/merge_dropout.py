@@ -6,7 +6,7 @@ a keyed hash of the word, the position and the piece says so, which gives other
 of the same text than the usual one.  All of them decode to the exact text: letters without a
 piece are written as their UTF-8 bytes.
 
-No piece reaches over the start of a word, so words are merged one by one, and a word's pieces
+No piece reaches over the start of a word or a line, so words are merged one by one, and a word's pieces
 are kept for its next occurrence.  To vary the segmentation within a corpus, each text uses one
 of ``VARIANTS`` hash streams, picked by the text itself: equal texts and seeds give equal ids.
 """
@@ -29,10 +29,15 @@ from pyspark.sql import functions as F
 VOCABULARY = "piece_bpe_32k.model"
 DROPOUT = 0.1
 VARIANTS = 4
-#: Words kept per task, and letters of the longest one kept.
-KEPT_WORDS, KEPT_LETTERS = 300_000, 64
-WORD = re.compile(r" *[^ ]+| +")
-MASK = (1 << 64) - 1
+#: Texts encoded together.
+SLICE = 2000
+#: Words kept per task before it starts afresh.
+KEPT_WORDS = 300_000
+#: Words up to the largest of these lengths are merged in step with others of their group.
+WIDTHS = (8, 12, 20, 40)
+WORD = re.compile(r" *[^ \n]+| +|\n")
+#: A pair that forms no piece, and a place whose letter went into a part to its left.
+NEVER, GONE = 1 << 40, -1
 
 
 class MergeCodec:
@@ -41,65 +46,132 @@ class MergeCodec:
     def __init__(self, path: str, dropout: float = DROPOUT, seed: int = 0):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
-        self.plain = {model.id_to_piece(i).replace("▁", " "): i for i in ids
-                      if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
-        self.rank = {piece: -model.get_score(i) for piece, i in self.plain.items()}
+        pieces = {model.id_to_piece(i).replace("▁", " "): i for i in ids
+                  if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
+        ranked = sorted(pieces, key=lambda p: (-model.get_score(pieces[p]), pieces[p]))
+        self.order = {p: n for n, p in enumerate(ranked)}
+        self.by_rank = np.array([pieces[p] for p in ranked])
+        self.pairs = {(self.order[p[:i]], self.order[p[i:]]): n for p, n in self.order.items()
+                      for i in range(1, len(p)) if p[:i] in self.order and p[i:] in self.order}
+        keys = np.array([a << 32 | b for a, b in self.pairs])
+        self.pair_keys, self.pair_pieces = np.sort(keys), np.array(list(self.pairs.values()))[keys.argsort()]
         self.byte = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
-        self.output = {i: piece.encode() for piece, i in self.plain.items()} | {i: bytes([b]) for b, i in self.byte.items()}
-        self.seed, self.bound = seed, int(dropout * 2**64)
+        self.output = {i: piece.encode() for piece, i in pieces.items()} | {i: bytes([b]) for b, i in self.byte.items()}
+        self.seed, self.bound = seed, np.uint64(dropout * 2**53)
         self.kept: dict[tuple[int, str], tuple[int, ...]] = {}
 
-    def _merge(self, word: str, key: int) -> tuple[int, ...]:
-        parts: list[str | None] = list(word)
+    def _skips(self, keys: np.ndarray, pieces: np.ndarray, left: np.ndarray) -> np.ndarray:
+        """Which candidates, each a piece and the letter it starts at, the keyed hash drops."""
+        mixed = keys ^ (pieces * 0x9E3779B1 + left * 0xC2B2AE3D).astype(np.uint64)
+        mixed = mixed * np.uint64(0xD6E8FEB86659FD93)
+        return (mixed ^ mixed >> np.uint64(32)) >> np.uint64(11) < self.bound
+
+    def _pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The piece that each pair of neighbours forms, or ``NEVER``."""
+        keys = np.where((left >= 0) & (right >= 0), left << 32 | right, -1)
+        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == keys, self.pair_pieces[at], NEVER)
+
+    def _merge_many(self, words: list[str], keys: np.ndarray) -> list[tuple[int, ...]]:
+        """The ids of words of similar length, merged in step: one agenda entry of each at a time.
+
+        Pieces are numbered by rank here.  ``agenda`` holds the piece that a part and its right
+        neighbour would form; the last column stands for the end of a word.
+        """
+        width = max(map(len, words))
+        letters, place = np.unique(np.array(words, dtype=f"<U{width}").view(np.uint32), return_inverse=True)
+        known = np.array([self.order.get(chr(c), -2 - int(c)) if c else GONE for c in letters], dtype=np.int64)
+        # NUL also pads short words; a real one is put back by its word's length.
+        parts = np.full((len(words), width + 1), GONE, dtype=np.int64)
+        parts[:, :width] = known[place].reshape(-1, width)
+        length = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        column = np.arange(width + 1)
+        parts[(parts == GONE) & (column < length[:, None])] = -2
+        after = np.where(column + 1 < length[:, None], column + 1, width)
+        before = np.broadcast_to(column - 1, parts.shape).copy()
+        agenda = np.full(parts.shape, NEVER)
+        agenda[:, :width] = self._pairs(parts[:, :width], parts[:, 1:])
+        rows = np.arange(len(words))
+        while len(rows):
+            at = agenda[rows].argmin(axis=1)
+            best = agenda[rows, at]
+            rows, at, best = (x[best != NEVER] for x in (rows, at, best))
+            skipped = self._skips(keys[rows], best, at)
+            agenda[rows[skipped], at[skipped]] = NEVER
+            row, left, piece = (x[~skipped] for x in (rows, at, best))
+            right = after[row, left]
+            end = after[row, right]
+            parts[row, left], parts[row, right], agenda[row, right] = piece, GONE, NEVER
+            after[row, left], before[row, end] = end, left
+            agenda[row, left] = self._pairs(piece, parts[row, end])
+            first = before[row, left]
+            inner = first >= 0
+            agenda[row[inner], first[inner]] = self._pairs(parts[row[inner], first[inner]], piece[inner])
+        kept = parts != GONE
+        ends = kept.sum(axis=1).cumsum().tolist()
+        flat = parts[kept]
+        ids = np.where(flat >= 0, self.by_rank[np.maximum(flat, 0)], flat).tolist()
+        spelled = set(np.flatnonzero((parts <= -2).any(axis=1)).tolist())
+        return [tuple(ids[a:b]) if i not in spelled else tuple(
+            x for part in ids[a:b] for x in ([part] if part >= 0 else [self.byte[c] for c in chr(-2 - part).encode()]))
+            for i, (a, b) in enumerate(zip([0, *ends], ends))]
+
+    def _merge_long(self, word: str, key: int) -> tuple[int, ...]:
+        """The ids of one word of any length; a heap as the agenda keeps the time almost linear."""
+        parts = [self.order.get(c, -2 - ord(c)) for c in word]
         before, after = list(range(-1, len(parts) - 1)), [*range(1, len(parts)), -1]
-        agenda: list[tuple[float, int, int, str]] = []
-        rank, bound = self.rank, self.bound
+        agenda: list[tuple[int, int, int, int, int]] = []
 
         def offer(left: int, right: int) -> None:
-            if left >= 0 and right >= 0 and (at := rank.get(piece := parts[left] + parts[right])) is not None:
-                heappush(agenda, (at, left, right, piece))
+            if left >= 0 and right >= 0 and (piece := self.pairs.get((parts[left], parts[right]))) is not None:
+                heappush(agenda, (piece, left, right, parts[left], parts[right]))
 
         for i in range(len(parts) - 1):
             offer(i, i + 1)
         while agenda:
-            at, left, right, piece = heappop(agenda)
-            if parts[left] is None or parts[right] is None or after[left] != right or parts[left] + parts[right] != piece:
+            piece, left, right, *pair = heappop(agenda)
+            if [parts[left], parts[right]] != pair or after[left] != right:
                 continue
-            if bound:
-                mixed = (key ^ (int(at) * 0x9E3779B97F4A7C15 + left * 0xC2B2AE3D27D4EB4F)) & MASK
-                mixed = ((mixed ^ mixed >> 32) * 0xD6E8FEB86659FD93) & MASK
-                if (mixed ^ mixed >> 32) < bound:
-                    continue
-            parts[left], parts[right] = piece, None
+            if self._skips(np.array([key], dtype=np.uint64), np.array([piece]), np.array([left]))[0]:
+                continue
+            parts[left], parts[right] = piece, GONE
             after[left] = after[right]
             if after[right] >= 0:
                 before[after[right]] = left
             offer(before[left], left)
             offer(left, after[left])
-        ids: list[int] = []
-        for piece in parts:
-            if piece is not None:
-                found = self.plain.get(piece)
-                ids += [found] if found is not None else [self.byte[b] for b in piece.encode()]
-        return tuple(ids)
-
-    def encode(self, text: str) -> array:
-        """The ids of one text; an empty text has none."""
-        ids = array("i")
-        if not text:
-            return ids
-        stream = xxhash.xxh64_intdigest(text.encode(), self.seed) % VARIANTS if self.bound else 0
-        kept = self.kept
-        for word in WORD.findall(" " + text):
-            found = kept.get((stream, word))
-            if found is None:
-                found = self._merge(word, xxhash.xxh64_intdigest(word.encode(), self.seed * VARIANTS + stream) if self.bound else 0)
-                if len(word) <= KEPT_LETTERS:
-                    if len(kept) >= KEPT_WORDS:
-                        kept.clear()
-                    kept[stream, word] = found
-            ids.extend(found)
-        return ids
+        return tuple(x for p in parts if p != GONE for x in (
+            [int(self.by_rank[p])] if p >= 0 else [self.byte[c] for c in chr(-2 - p).encode()]))
+
+    def _learn(self, new: dict[tuple[int, str], tuple[int, ...]]) -> None:
+        """Fill in the ids of the words in ``new``."""
+        keys = {k: xxhash.xxh64_intdigest(k[1].encode(), self.seed * VARIANTS + k[0]) for k in new}
+        low = 0
+        for high in WIDTHS:
+            group = [k for k in new if low < len(k[1]) <= high]
+            for at in range(0, len(group), 50_000):
+                part = group[at:at + 50_000]
+                ids = self._merge_many([w for _, w in part], np.array([keys[k] for k in part], dtype=np.uint64))
+                new.update(zip(part, ids))
+            low = high
+        new.update({k: self._merge_long(k[1], keys[k]) for k in new if len(k[1]) > low})
+
+    def encode_all(self, texts: list[str]) -> list[array]:
+        """The ids of each text; an empty text has none."""
+        words = [WORD.findall(" " + t) if t else [] for t in texts]
+        streams = [xxhash.xxh64_intdigest(t.encode(), self.seed) % VARIANTS for t in texts]
+        if len(self.kept) > KEPT_WORDS:
+            self.kept = {}
+        new = {(s, w): () for s, own in zip(streams, words) for w in own if (s, w) not in self.kept}
+        self._learn(new)
+        self.kept |= new
+        out = []
+        for s, own in zip(streams, words):
+            ids = array("i")
+            for w in own:
+                ids.extend(self.kept[s, w])
+            out.append(ids)
+        return out
 
     def decode(self, ids) -> str:
         """The text that ``encode`` was given."""
@@ -117,12 +189,12 @@ def encoded(text, path: str, dropout: float = DROPOUT, seed: int = 0):
         codec = MergeCodec(path, dropout, seed)
         for texts in batches:
             ids, ends, same = array("i"), [0], []
-            for text in texts:
-                text = text.as_py()
-                own = codec.encode(text or "")
-                same.append(codec.decode(own) == (text or ""))
-                ids.extend(own)
-                ends.append(len(ids))
+            for at in range(0, len(texts), SLICE):
+                part = [t or "" for t in texts.slice(at, SLICE).to_pylist()]
+                for text, own in zip(part, codec.encode_all(part)):
+                    same.append(codec.decode(own) == text)
+                    ids.extend(own)
+                    ends.append(len(ids))
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, dtype=np.int32)),
                                              mask=texts.is_null())
             yield pa.StructArray.from_arrays([lists, pa.array(np.diff(ends), pa.int32()), pa.array(same, pa.bool_())],

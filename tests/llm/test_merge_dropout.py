@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pyarrow.parquet as pq
 import sentencepiece
 from hypothesis import given, settings
@@ -18,24 +19,29 @@ def texts():
 
 def test_without_dropout_equals_the_library():
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
-    for text in [*texts(), "  a  b\n\tc 日本 <s> </s>  \r\n", "a\x00b", "aaaaaaaa" * 50, "    "]:
-        assert list(USUAL.encode(text)) == library.encode(text)
+    some = [*texts(), "  a  b\n\tc 日本 <s> </s>  \r\n", "a\x00b\x00 \x00", "aaaaaaaa" * 50, "    ", ""]
+    assert [list(x) for x in USUAL.encode_all(some)] == [library.encode(t) for t in some]
 
 
 def test_dropout_varies_and_repeats_with_its_seed():
     some = texts()[:50]
-    ids = [list(VARIED.encode(t)) for t in some]
-    assert ids == [list(MergeCodec(MODEL, dropout=0.3).encode(t)) for t in some]
-    assert sum(map(len, ids)) > 1.1 * sum(len(USUAL.encode(t)) for t in some)
-    assert ids != [list(MergeCodec(MODEL, dropout=0.3, seed=1).encode(t)) for t in some]
-    assert MergeCodec(MODEL, dropout=1).encode("the then") == VARIED.__class__(MODEL, dropout=1).encode("the then")
+    ids = VARIED.encode_all(some)
+    assert ids == MergeCodec(MODEL, dropout=0.3).encode_all(some)
+    assert sum(map(len, ids)) > 1.1 * sum(map(len, USUAL.encode_all(some)))
+    assert ids != MergeCodec(MODEL, dropout=0.3, seed=1).encode_all(some)
+
+
+def test_both_agendas_agree():
+    words = sorted({w for t in texts()[:20] for w in t.split()} | {"日本x", "a\x00b\x00"})
+    keys = np.arange(len(words), dtype=np.uint64) * np.uint64(12345678912345)
+    assert VARIED._merge_many(words, keys) == [VARIED._merge_long(w, int(k)) for w, k in zip(words, keys)]
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.characters(codec="utf-8")))
-def test_every_text_decodes(text):
-    assert VARIED.decode(VARIED.encode(text)) == text
-    assert VARIED.decode(VARIED.encode("▁ " + text)) == "▁ " + text
+@given(st.lists(st.text(st.characters(codec="utf-8"))))
+def test_every_text_decodes(some):
+    some += ["▁ " + t for t in some]
+    assert [VARIED.decode(x) for x in VARIED.encode_all(some)] == some
 
 
 def test_odd_rows(spark):
