@@ -16,8 +16,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from bisect import bisect_right
 from collections.abc import Iterator
 from heapq import heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +30,11 @@ from pyspark.sql import functions as F
 
 VOCABULARY = "piece_bpe_32k.model"
 DROPOUT = 0.1
-VARIANTS = 4
+VARIANTS = 2
 #: Texts encoded together.
 SLICE = 2000
 #: Words kept per task before it starts afresh.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 600_000
 #: Words up to the largest of these lengths are merged in step with others of their group.
 WIDTHS = (8, 12, 20, 40)
 WORD = re.compile(r" *[^ \n]+| +|\n")
@@ -58,7 +60,7 @@ class MergeCodec:
         self.byte = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         self.output = {i: piece.encode() for piece, i in pieces.items()} | {i: bytes([b]) for b, i in self.byte.items()}
         self.seed, self.bound = seed, np.uint64(dropout * 2**53)
-        self.kept: dict[tuple[int, str], tuple[int, ...]] = {}
+        self.kept: list[dict[str, tuple[int, ...]]] = [{} for _ in range(VARIANTS)]
 
     def _skips(self, keys: np.ndarray, pieces: np.ndarray, left: np.ndarray) -> np.ndarray:
         """Which candidates, each a piece and the letter it starts at, the keyed hash drops."""
@@ -143,34 +145,29 @@ class MergeCodec:
         return tuple(x for p in parts if p != GONE for x in (
             [int(self.by_rank[p])] if p >= 0 else [self.byte[c] for c in chr(-2 - p).encode()]))
 
-    def _learn(self, new: dict[tuple[int, str], tuple[int, ...]]) -> None:
-        """Fill in the ids of the words in ``new``."""
-        keys = {k: xxhash.xxh64_intdigest(k[1].encode(), self.seed * VARIANTS + k[0]) for k in new}
-        low = 0
-        for high in WIDTHS:
-            group = [k for k in new if low < len(k[1]) <= high]
-            for at in range(0, len(group), 50_000):
-                part = group[at:at + 50_000]
-                ids = self._merge_many([w for _, w in part], np.array([keys[k] for k in part], dtype=np.uint64))
-                new.update(zip(part, ids))
-            low = high
-        new.update({k: self._merge_long(k[1], keys[k]) for k in new if len(k[1]) > low})
+    def _learn(self, words: set[str], stream: int) -> None:
+        """Keep the ids of words that the stream has not met."""
+        kept, digest, seed = self.kept[stream], xxhash.xxh64_intdigest, self.seed * VARIANTS + stream
+        ordered = sorted(words, key=len)
+        ends = [bisect_right(ordered, width, key=len) for width in (0, *WIDTHS)]
+        for low, high in zip(ends, ends[1:]):
+            for at in range(low, high, 50_000):
+                part = ordered[at:min(at + 50_000, high)]
+                keys = np.fromiter((digest(w, seed) for w in part), dtype=np.uint64, count=len(part))
+                kept.update(zip(part, self._merge_many(part, keys)))
+        kept.update((w, self._merge_long(w, digest(w, seed))) for w in ordered[ends[-1]:])
 
     def encode_all(self, texts: list[str]) -> list[array]:
         """The ids of each text; an empty text has none."""
-        words = [WORD.findall(" " + t) if t else [] for t in texts]
-        streams = [xxhash.xxh64_intdigest(t.encode(), self.seed) % VARIANTS for t in texts]
-        if len(self.kept) > KEPT_WORDS:
-            self.kept = {}
-        new = {(s, w): () for s, own in zip(streams, words) for w in own if (s, w) not in self.kept}
-        self._learn(new)
-        self.kept |= new
-        out = []
-        for s, own in zip(streams, words):
-            ids = array("i")
-            for w in own:
-                ids.extend(self.kept[s, w])
-            out.append(ids)
+        out = [array("i")] * len(texts)
+        streams = [xxhash.xxh64_intdigest(t, self.seed) % VARIANTS for t in texts]
+        for stream, kept in enumerate(self.kept):
+            if len(kept) > KEPT_WORDS // VARIANTS:
+                kept.clear()
+            own = [(i, WORD.findall(" " + t)) for i, t in enumerate(texts) if streams[i] == stream and t]
+            self._learn(set().union(*(words for _, words in own)) - kept.keys(), stream)
+            for i, words in own:
+                out[i] = array("i", chain.from_iterable(map(kept.__getitem__, words)))
         return out
 
     def decode(self, ids) -> str:
