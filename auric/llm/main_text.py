@@ -9,7 +9,8 @@ boilerplate, and the runs that remain are kept.
 Suffixes only need to be in order up to ``RUN`` tokens, so Spark groups them by that much of
 their start instead of building one array per host: a host may hold any share of all pages, and
 equal suffixes are counted before they are shuffled.  Menus, forms, adverts, notices, comments
-and the like go by their element or class name even if no other page repeats them.
+and the like go by their element or class name even if no other page repeats them; those of pages
+that mark their article also tell what the host's other pages repeat.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 SPACED = {"br", "td", "th", "img"}
 DROPPED = {"aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script",
            "select", "style", "svg", "template", "textarea"}
+#: Elements whose text no reader sees.
+UNSEEN = {"head", "noscript", "object", "script", "style", "svg", "template", "title"}
 #: Words in a class, id or role that name something beside the article.
 BESIDE = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
           "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter",
@@ -44,12 +47,13 @@ NAME = re.compile(r"[a-z]+")
 
 
 class PageBlocks(HTMLParser):
-    """Collects a page's blocks of text, those of its article and the others."""
+    """Collects a page's blocks of text: its article's, named boilerplate, and the others."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.article: list[str] = []
         self.around: list[str] = []
+        self.beside: list[str] = []
         self.marked = False
         self.pending: list[str] = []
         #: Open elements as (tag, in an article, dropped).
@@ -83,23 +87,24 @@ class PageBlocks(HTMLParser):
                 break  # a stray end tag closes nothing around it
 
     def handle_data(self, data):
-        if not self.open[-1][2]:
+        if not any(tag in UNSEEN for tag, _, dropped in self.open[-2:] if dropped):
             self.pending.append(data)
 
     def end_block(self):
         text = SPACE.sub(" ", "".join(self.pending)).strip()
         self.pending = []
         if text:
-            (self.article if self.open[-1][1] else self.around).append(text)
+            _, inside, dropped = self.open[-1]
+            (self.beside if dropped else self.article if inside else self.around).append(text)
 
 
 def page_blocks(html: str | None) -> tuple[str | None, list[str]]:
-    """The article's text (null if the page marks none) and the blocks around it."""
+    """The article's text and the blocks outside it; null and the unnamed blocks if none is marked."""
     page = PageBlocks()
     page.feed(html or "")
     page.close()
     page.end_block()
-    return "\n".join(page.article) if page.marked else None, page.around
+    return ("\n".join(page.article), page.beside + page.around) if page.marked else (None, page.around)
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

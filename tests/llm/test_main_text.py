@@ -13,7 +13,8 @@ def test_articles_keep_their_blocks():
             "</ul></nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1><p><b>First\n  line<br>two<p>Next &lt;x&gt; &am"
             "<aside>More</aside><div class='reader-comments'><p>Nice</p></div><form><p>Mail</p></form><p>Last<!-- x --></p>"
             "</article><footer>&copy; me</footer></body></html>")
-    assert page_blocks(page) == ("A & B\nFirst line two\nNext <x> &am\nLast", [])
+    assert page_blocks(page) == ("A & B\nFirst line two\nNext <x> &am\nLast",
+                                 ["Home", "Buy", "More", "Nice", "Mail", "© me"])
     assert page_blocks(None) == (None, [])
     assert page_blocks("<article></article>") == ("", [])
 
@@ -32,13 +33,17 @@ def test_pages_of_the_table(spark):
 def test_repeated_runs_go_where_no_article_is_marked(spark):
     # Pages made up for the test.
     menu = "<div>home news sports weather travel money culture opinion contact</div>"
+    footer = "written by people who like to read and write"
     rows = [(1, "http://a.example/1", f"{menu}<div>only this page says so</div>"),
             (2, "http://a.example/2", f"{menu}<p>another text stands here</p>"),
             (3, "http://b.example/1", f"{menu}<p>alone</p>"),
+            (8, "http://a.example/4", f"<article>Marked</article><footer>{footer}</footer>"),
+            (9, "http://a.example/5", f"<p>Not marked</p><div>{footer}</div>"),
             (4, None, None), (4, None, ""), (None, "no url", "plain &eacute; text"), (7, "http://a.example/3", "<p>" * 30_000 + "deep")]
     got = main_texts(spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, text string"))
     found = sorted(map(tuple, got.collect()), key=str)
     whole = "home news sports weather travel money culture opinion contact\nalone"
-    texts = {1: "only this page says so", 2: "another text stands here", 3: whole, 4: "", None: "plain é text", 7: "deep"}
+    texts = {1: "only this page says so", 2: "another text stands here", 3: whole, 4: "", None: "plain é text", 7: "deep", 8: "Marked",
+             9: "Not marked"}
     assert found == sorted([(i, u, texts[i], len(texts[i])) for i, u, _ in rows], key=str)
     assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
