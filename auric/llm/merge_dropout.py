@@ -18,6 +18,7 @@ import re
 from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import chain
 
@@ -175,6 +176,12 @@ class MergeCodec:
         return b"".join(map(self.output.__getitem__, ids))[1:].decode()
 
 
+@lru_cache(maxsize=1)
+def _codec(path: str, dropout: float, seed: int) -> MergeCodec:
+    """One codec per worker process, which serves many tasks."""
+    return MergeCodec(path, dropout, seed)
+
+
 def encoded(text, path: str, dropout: float = DROPOUT, seed: int = 0):
     """A column ``struct<ids array<int>, n_ids int, decodes boolean>`` for a column of texts.
 
@@ -183,7 +190,7 @@ def encoded(text, path: str, dropout: float = DROPOUT, seed: int = 0):
     """
     @F.arrow_udf("ids array<int>, n_ids int, decodes boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = MergeCodec(path, dropout, seed)
+        codec = _codec(path, dropout, seed)
         for texts in batches:
             ids, ends, same = array("i"), [0], []
             for at in range(0, len(texts), SLICE):

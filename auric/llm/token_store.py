@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1])
 BITS = 60 // COUNTS
 ESCAPE = len(COUNTS) - 1
 #: Ids after which a block is closed (a document is never split), and texts encoded together.
-BLOCK_IDS, SLICE = 1 << 16, 4000
+BLOCK_IDS, SLICE = 1 << 16, 1500
 #: Words of Latin letters, perhaps with punctuation behind them.
 PLAIN = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*$"
 SCHEMA = "part int, first long, ids array<long>, ends array<long>, words binary, large binary"
@@ -103,9 +104,11 @@ class WordEncoder:
         """The ids of all ``words``, and each word's first position and length in them."""
         plain = pc.match_substring_regex(words, PLAIN).to_numpy(zero_copy_only=False)
         simple = pc.replace_substring_regex(pc.utf8_lower(words.filter(pa.array(plain))), r"^(\pL+)(\PL+)$", r"\1 \2")
-        lines = [" ".join(simple.slice(i, 1000).to_pylist()) for i in range(0, len(simple), 1000)]
-        ids = [np.array(e.ids, dtype=np.uint32) for e in self.light.encode_batch_fast(lines, add_special_tokens=False)]
-        ids = np.concatenate([*ids, np.zeros(0, dtype=np.uint32)])
+        ids = [np.zeros(0, dtype=np.uint32)]
+        for i in range(0, len(simple), 10_000):
+            [line] = self.light.encode_batch_fast([" ".join(simple.slice(i, 10_000).to_pylist())], add_special_tokens=False)
+            ids.append(np.array(line.ids, dtype=np.uint32))
+        ids = np.concatenate(ids)
         parts = 1 + pc.match_substring(simple, " ").to_numpy(zero_copy_only=False)
         ends = np.flatnonzero(self.closes[ids])[np.cumsum(parts) - 1] + 1
         others = [np.array(e.ids, dtype=np.uint32) for e in self.whole.encode_batch_fast(
@@ -130,8 +133,14 @@ class WordEncoder:
         return np.insert(ids, ends, END_ID), ends + np.arange(1, len(ends) + 1)
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> WordEncoder:
+    """One encoder per worker process, which serves many tasks."""
+    return WordEncoder(path)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    encoder, part, first = WordEncoder(path), TaskContext.get().partitionId(), 0
+    encoder, part, first = _encoder(path), TaskContext.get().partitionId(), 0
     for batch in batches:
         for at in range(0, batch.num_rows, SLICE):
             piece = batch.slice(at, SLICE)
