@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -75,12 +75,20 @@ def date_columns(df: DataFrame, keywords: Iterable[str] = DATE_KEYWORDS,
     ]
 
 
+def _from_epoch(nanoseconds: Column) -> Column:
+    """Whole microseconds since 1970; null for eight digits, which are a compact date, not a time."""
+    whole = F.call_function("div", nanoseconds - F.pmod(nanoseconds, F.lit(1000)), F.lit(1000))
+    epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+    return F.when(~nanoseconds.between(10_000_000, 99_999_999), F.timestamp_add("MICROSECOND", whole, epoch))
+
+
 def coerce_dates(df: DataFrame, keywords: Iterable[str] = DATE_KEYWORDS,
                  exclude: Iterable[str] = ()) -> DataFrame:
     """Parse date-named columns to ``timestamp_ntz`` (unreadable values become null).
 
     Timestamp columns pass through (as ``timestamp_ntz``); numeric columns are read as epoch
-    nanoseconds.  Other columns are untouched.
+    nanoseconds, except that compact dates such as 20230507 are as unreadable as their text.
+    Other columns are untouched.
     """
     chosen = set(date_columns(df, keywords, exclude))
     types = dict(df.dtypes)
@@ -95,8 +103,7 @@ def coerce_dates(df: DataFrame, keywords: Iterable[str] = DATE_KEYWORDS,
         elif t in ("timestamp", "timestamp_ntz", "date"):
             out.append(q(c).cast(T.TimestampNTZType()).alias(c))
         elif t in ("bigint", "int", "smallint", "tinyint"):
-            epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
-            out.append(F.timestampadd("MICROSECOND", F.floor(q(c) / 1000), epoch).alias(c))
+            out.append(_from_epoch(q(c)).alias(c))
         else:
             out.append(F.lit(None).cast(T.TimestampNTZType()).alias(c))
     return df.select(*out)
@@ -143,7 +150,7 @@ def clean_table(df: DataFrame, keywords: Iterable[str] = DATE_KEYWORDS,
     if ROW_SEQ in named.columns:
         deduped = keyed.groupBy(q(key), *[q(c) for c in cols]).agg(F.min(ROW_SEQ).alias(ROW_SEQ))
     else:
-        deduped = keyed.groupBy(q(key), *[q(c) for c in cols]).agg()
+        deduped = keyed.select(q(key), *[q(c) for c in cols]).distinct()
     parsed = coerce_dates(deduped, keywords, exclude)
     trimmed = trim_text(parsed.drop(cluster_key), null_text=null_text, exclude=chosen + [key])
     key_value = F.col(key) if null_text is None else F.coalesce(F.col(key), F.lit(null_text))

@@ -42,12 +42,10 @@ def parquet_scan_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parquet_sink_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the stored payments table twice to one path; the second write replaces the
-    first, so the table holds each row once."""
+    """Write the stored payments table and read it back."""
     path = table_path(work_root(spark, root, "sink"), "order_payments")
     payments = read_table(spark, table_path(root, "order_payments"))
     write_table(payments, path)
-    write_table(payments, path)
     return read_table(spark, path)
 
 

@@ -31,8 +31,8 @@ NULL_TOKENS = [
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(inf|Inf|INF|infinity|Infinity)$"
-BOOLEAN_TEXTS = ["True", "False", "TRUE", "FALSE", "true", "false"]
-TRUE_TEXTS = ["True", "TRUE", "true"]
+BOOLEAN_TEXTS = ["True", "False"]
+TRUE_TEXTS = ["True"]
 
 CORRUPT = "_corrupt_record"
 SENTINEL = "\u0001end"

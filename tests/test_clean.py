@@ -63,3 +63,14 @@ def test_clean_table_dedups_before_trimming(spark):
     assert out.columns == ["name", "event_date"]
     assert out.count() == 2  # the padded copy survives and becomes equal to its twin
     assert out.distinct().count() == 1
+
+
+def test_integer_dates_are_epoch_nanoseconds_or_unreadable(spark):
+    df = spark.createDataFrame([(1_700_000_000_123_456_789,), (-1,), (20230507,), (None,)], "order_date long")
+    assert [r[0] for r in coerce_dates(df).collect()] == [
+        dt.datetime(2023, 11, 14, 22, 13, 20, 123456), dt.datetime(1969, 12, 31, 23, 59, 59, 999999), None, None]
+
+
+def test_clean_table_by_key_without_file_order(spark):
+    df = spark.createDataFrame([("a ", 1), ("a ", 1), ("b", None)], "k string, n int")
+    assert sorted(clean_table(df, cluster_key="k").collect()) == [("a", 1), ("b", None)]
