@@ -129,29 +129,8 @@ def trim_text(df: DataFrame, null_text: str | None = None, exclude: Iterable[str
 
 
 def clean_table(df: DataFrame, keywords: Iterable[str] = DATE_KEYWORDS,
-                exclude: Iterable[str] = (), null_text: str | None = None,
-                cluster_key: str | None = None) -> DataFrame:
-    """The silver rule: names, then duplicates, then dates, then text.
-
-    ``cluster_key`` names a (normalized) text key the table is later joined or grouped on.
-    Rows equal in every column share its trimmed value, so the dedup can be hash-partitioned
-    on that trimmed value instead of on all columns; the cleaned key keeps that
-    partitioning, and later joins and aggregates on it need no second shuffle.
-    """
+                exclude: Iterable[str] = (), null_text: str | None = None) -> DataFrame:
+    """The silver rule: names, then duplicates, then dates, then text."""
     named = normalize_columns(df)
-    chosen = date_columns(named, keywords, exclude)
-    if cluster_key is None or dict(named.dtypes).get(cluster_key) != "string" or cluster_key in chosen:
-        deduped = dedup_rows(named)
-        parsed = coerce_dates(deduped, keywords, exclude)
-        return trim_text(parsed, null_text=null_text, exclude=chosen)
-    key = "__cluster_key"
-    keyed = named.withColumn(key, strip_ws(q(cluster_key))).repartition(q(key))
-    cols = data_columns(named)
-    if ROW_SEQ in named.columns:
-        deduped = keyed.groupBy(q(key), *[q(c) for c in cols]).agg(F.min(ROW_SEQ).alias(ROW_SEQ))
-    else:
-        deduped = keyed.select(q(key), *[q(c) for c in cols]).distinct()
-    parsed = coerce_dates(deduped, keywords, exclude)
-    trimmed = trim_text(parsed.drop(cluster_key), null_text=null_text, exclude=chosen + [key])
-    key_value = F.col(key) if null_text is None else F.coalesce(F.col(key), F.lit(null_text))
-    return trimmed.select(*[key_value.alias(c) if c == cluster_key else q(c) for c in named.columns])
+    parsed = coerce_dates(dedup_rows(named), keywords, exclude)
+    return trim_text(parsed, null_text=null_text, exclude=date_columns(named, keywords, exclude))

@@ -53,7 +53,7 @@ def merge_first(stored: DataFrame, batch: DataFrame, keys: str | Sequence[str],
 
 
 def merge_last(stored: DataFrame, batch: DataFrame, keys: str | Sequence[str],
-               order_by: str = ROW_SEQ) -> DataFrame:
+               order_by: str | Sequence[str] = ROW_SEQ) -> DataFrame:
     """Upsert: the latest row per key over stored and batch rows wins.
 
     Both inputs carry the order column, so a replayed batch (rows equal to stored ones) or an

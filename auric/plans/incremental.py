@@ -2,8 +2,9 @@
 
 A keyed table lives at a path.  ``merge_into`` folds a batch into it and replaces it:
 
-* ``mode="last"`` is an upsert: for each key the row latest in file order (``_row_seq``) wins,
-  so a later status update replaces the earlier row, and replaying a batch changes nothing.
+* ``mode="last"`` is an upsert: for each key the row of the latest export wins, and within an
+  export the row latest in file order (``_row_seq``).  So a later status update replaces the
+  earlier row, and replaying a batch under its own export number changes nothing.
 * ``mode="first"`` inserts only keys not yet stored; stored rows stay as they are.
 
 The merged result is checkpointed to the session's checkpoint directory (so the write reads
@@ -25,7 +26,7 @@ from auric.operators.clean import clean_table, data_columns, dedup_rows, normali
 from auric.operators.keyed import first_by_key, merge_first, merge_last
 from auric.plans.retail import Lake, drop_seq, item_fact, payments_rollup
 from auric.session import checkpoint_root, work_root
-from auric.sources.tables import read_table, recover_table, replace_table, table_path, write_table
+from auric.sources.tables import EXPORT, ROW_SEQ, read_table, recover_table, replace_table, table_path, write_table
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -40,8 +41,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys, mode: str = "last") -> DataFrame:
-    """Merge ``batch`` (with ``_row_seq``) into the keyed table at ``path``; return the table."""
+def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys, mode: str = "last",
+               export: int = 0) -> DataFrame:
+    """Merge ``batch`` (with ``_row_seq``) into the keyed table at ``path``; return the table.
+
+    File order starts anew with every export, so each needs a number of its own, in order of
+    time; slices of one export share it.
+    """
+    batch = batch.withColumn(EXPORT, F.lit(export).cast("long"))
     if recover_table(spark, path):
         stored = read_table(spark, path, file_order=True)
         if [(f.name, f.dataType) for f in stored.schema] != [(f.name, f.dataType) for f in batch.schema]:
@@ -50,7 +57,7 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys, mode: str
     else:
         stored = spark.createDataFrame([], batch.schema)
     if mode == "last":
-        merged = merge_last(stored, batch, keys)
+        merged = merge_last(stored, batch, keys, [EXPORT, ROW_SEQ])
     elif mode == "first":
         merged = merge_first(stored, batch, keys)
     else:

@@ -24,7 +24,6 @@ from auric.functions.text import sql_strip
 from auric.operators.clean import clean_table, coerce_dates, dedup_rows, trim_text
 from auric.plans.analytics import top_states_by_revenue
 from auric.plans.retail import (
-    CLUSTER_KEYS,
     GOLD_LAYER_SQL,
     SOURCE_SCHEMAS,
     SOURCE_TABLES,
@@ -106,7 +105,7 @@ def bronze_to_silver(spark: SparkSession, bronze_dir: str, silver_dir: str,
     def clean(path: str) -> tuple:
         name = _stem(path, ".parquet")
         rows_in = stored_rows(spark, path)
-        cleaned = clean_table(read_table(spark, path, file_order=True), cluster_key=CLUSTER_KEYS.get(name))
+        cleaned = clean_table(read_table(spark, path, file_order=True))
         rows_out = write_counted(cleaned, table_path(silver_dir, name))
         return name, rows_in, rows_out, rows_in - rows_out
 

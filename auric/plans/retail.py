@@ -1,9 +1,10 @@
 """Silver and gold layers of the marketplace schema.
 
 ``Lake(spark, root)`` names a folder holding one Parquet table per source export
-(``order_items``, ``shop_orders``, ...).  Its methods return lazy DataFrames: the stored
-(bronze) tables, their silver form under ``clean_table`` and the gold star schema.  Every
-table carries its file order in ``_row_seq`` until gold, where it is dropped.
+(``order_items``, ``shop_orders``, ...).  Its methods return the stored (bronze) tables, their
+silver form under ``clean_table`` and the gold star schema.  Silver and gold are built on first
+use, stored, and read from there by all later jobs until a source changes.  Every table carries
+its file order in ``_row_seq`` until gold, where it is dropped.
 
 Gold follows three rules.  Payments are reduced to one row per order before they are joined,
 so split payments cannot multiply items.  Orders are not deduplicated for the fact: an order
@@ -14,13 +15,16 @@ each key in file order.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auric.functions.money import exact_sum
 from auric.operators.clean import clean_table
 from auric.operators.keyed import first_by_key, last_by_key
-from auric.sources.tables import ROW_SEQ, read_table, table_path
+from auric.sources.derived import derived_table
+from auric.sources.tables import EXPORT, ROW_SEQ, read_table, table_path
 
 SOURCE_TABLES = (
     "order_items",
@@ -34,18 +38,6 @@ SOURCE_TABLES = (
     "geolocation",
 )
 
-# Key each silver table is hash-partitioned on while it is deduplicated: the key later joins
-# and aggregates use, so they reuse the partitioning instead of shuffling again.
-CLUSTER_KEYS = {
-    "order_items": "order_id",
-    "shop_orders": "order_id",
-    "order_payments": "order_id",
-    "order_reviews": "order_id",
-    "shop_customers": "customer_id",
-    "products": "product_id",
-    "sellers": "seller_id",
-}
-
 ORDER_COLUMNS_IN_FACT = (
     "customer_id",
     "order_status",
@@ -55,7 +47,7 @@ ORDER_COLUMNS_IN_FACT = (
 
 
 def drop_seq(df: DataFrame) -> DataFrame:
-    return df.drop(ROW_SEQ) if ROW_SEQ in df.columns else df
+    return df.drop(ROW_SEQ, EXPORT)
 
 
 def payments_rollup(payments: DataFrame) -> DataFrame:
@@ -95,12 +87,6 @@ def orders_current_state(orders: DataFrame) -> DataFrame:
     return last_by_key(orders.where(F.col("order_id").isNotNull()), "order_id")
 
 
-def fact_current_orders(items: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Item fact where each item meets only the current row of its order."""
-    current = drop_seq(orders_current_state(orders))
-    return drop_seq(item_fact(items, current, payments_rollup(payments)))
-
-
 def dim_customers(customers: DataFrame) -> DataFrame:
     """One row per customer_id: the first in file order, all columns."""
     return drop_seq(first_by_key(customers.where(F.col("customer_id").isNotNull()), "customer_id"))
@@ -125,44 +111,49 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._silver: dict[str, DataFrame] = {}
+        self._tables: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
+    def _stored(self, name: str, sources: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = derived_table(self.spark, name, [self.path(s) for s in sources], build)
+        return self._tables[name]
+
     def bronze(self, name: str, file_order: bool = True) -> DataFrame:
         """A source table as stored."""
         return read_table(self.spark, self.path(name), file_order=file_order)
 
     def silver(self, name: str) -> DataFrame:
         """The silver form of a source table, with ``_row_seq``."""
-        if name not in self._silver:
-            self._silver[name] = clean_table(self.bronze(name), cluster_key=CLUSTER_KEYS.get(name))
-        return self._silver[name]
+        return self._stored(f"silver_{name}", [name], lambda: clean_table(self.bronze(name)))
 
     def payments_rollup(self) -> DataFrame:
-        return payments_rollup(self.silver("order_payments"))
+        return self._stored("payments_rollup", ["order_payments"], lambda: payments_rollup(self.silver("order_payments")))
 
     def fact_order_items(self) -> DataFrame:
-        return fact_order_items(self.silver("order_items"), self.silver("shop_orders"),
-                                self.silver("order_payments"))
+        return self._stored("fact_order_items", ["order_items", "shop_orders", "order_payments"], lambda: drop_seq(
+            item_fact(self.silver("order_items"), self.silver("shop_orders"), self.payments_rollup())))
 
     def orders_current_state(self) -> DataFrame:
-        return orders_current_state(self.silver("shop_orders"))
+        return self._stored("orders_current_state", ["shop_orders"], lambda: orders_current_state(self.silver("shop_orders")))
 
     def fact_current_orders(self) -> DataFrame:
-        return fact_current_orders(self.silver("order_items"), self.silver("shop_orders"),
-                                   self.silver("order_payments"))
+        return self._stored("fact_current_orders", ["order_items", "shop_orders", "order_payments"], lambda: drop_seq(
+            item_fact(self.silver("order_items"), drop_seq(self.orders_current_state()), self.payments_rollup())))
 
     def dim_customers(self) -> DataFrame:
-        return dim_customers(self.silver("shop_customers"))
+        return self._stored("dim_customers", ["shop_customers"], lambda: dim_customers(self.silver("shop_customers")))
 
     def dim_products(self) -> DataFrame:
-        return dim_products(self.silver("products"), self.silver("category_names"))
+        return self._stored("dim_products", ["products", "category_names"], lambda: dim_products(
+            self.silver("products"), self.silver("category_names")))
 
     def seller_states(self) -> DataFrame:
         """seller_id to the first silver sellers row's state and zip prefix."""
-        return drop_seq(first_by_key(self.silver("sellers").where(F.col("seller_id").isNotNull()), "seller_id"))
+        return self._stored("seller_states", ["sellers"], lambda: drop_seq(
+            first_by_key(self.silver("sellers").where(F.col("seller_id").isNotNull()), "seller_id")))
 
 
 # ---- the layers as DuckDB SQL ---------------------------------------------------------------

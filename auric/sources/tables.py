@@ -6,11 +6,9 @@ name, then the row's position in its file (``_metadata.row_index``, read from th
 hidden metadata, no extra pass).  It is a single long, ``file_rank << 40 | row_index``:
 
 * a single-file table needs no lookup (the rank is 0);
-* for several files the ranks come from the driver's file listing (metadata only) and reach
-  the rows through a broadcast join keyed by the last two path components.  The lookup holds
-  one small row per file, so it is broadcast only up to ``MAX_RANKED_FILES`` files;
-* beyond that, or when a file name would need URI escaping, the order falls back to the
-  struct ``(file, block, row)`` of the full path, which compares the same way.
+* for several files the ranks come from the driver's file listing (metadata only) and are joined
+  to the rows by file path.  The lookup holds one small row per file; Spark broadcasts it
+  only while it is small enough.
 
 Jobs that must pick "the first row" of a key order by ``_row_seq`` instead of Spark's
 arbitrary ``first()``.  A table that already stores ``_row_seq`` (a silver table written by
@@ -21,11 +19,14 @@ from __future__ import annotations
 
 import os
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROW_SEQ = "_row_seq"
+#: Which export a row of an upserted table came with; it comes before the file order.
+EXPORT = "_export"
 
 
 def table_path(root: str, name: str) -> str:
@@ -33,41 +34,23 @@ def table_path(root: str, name: str) -> str:
 
 
 ROW_BITS = 40
-MAX_RANKED_FILES = 100_000
-_SAFE_NAME = re.compile(r"^[A-Za-z0-9._=+,@-]+$")
-
-
-def parquet_file_order() -> Column:
-    """File order as the struct (file path, 0, row index): the general fallback."""
-    return F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.lit(0).cast("long").alias("block"),
-        F.col("_metadata.row_index").alias("row"),
-    )
-
-
-def _tail(path: str) -> str:
-    return "/".join(path.rstrip("/").split("/")[-2:])
+#: Scheme and slashes before a path; Spark writes them in more than one way.
+SCHEME = r"^[^/:]+:/+"
 
 
 def with_file_order(df: DataFrame) -> DataFrame:
     """Attach ``_row_seq`` to a Parquet scan unless the table already stores it."""
     if ROW_SEQ in df.columns:
         return df
-    files = sorted(df.inputFiles())
+    files = sorted(df.inputFiles(), key=unquote)
     row = F.col("_metadata.row_index")
     if len(files) <= 1:
         return df.withColumn(ROW_SEQ, row)
-    tails = [_tail(f) for f in files]
-    names_safe = all(_SAFE_NAME.match(part) for t in tails for part in t.split("/"))
-    if len(files) > MAX_RANKED_FILES or not names_safe or len(set(tails)) != len(tails):
-        return df.withColumn(ROW_SEQ, parquet_file_order())
-    ranks = df.sparkSession.createDataFrame(list(zip(tails, range(len(tails)))), "__file string, __rank long")
-    tagged = df.withColumn("__file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)) \
-        .withColumn("__row", row)
-    joined = tagged.join(F.broadcast(ranks), "__file", "left")
-    return joined.withColumn(ROW_SEQ, F.shiftleft(F.col("__rank"), ROW_BITS) + F.col("__row")).drop(
-        "__file", "__rank", "__row")
+    paths = [re.sub(SCHEME, "/", f) for f in files]
+    ranks = df.sparkSession.createDataFrame(list(zip(paths, range(len(paths)))), "__file string, __rank long")
+    tagged = df.withColumn("__file", F.regexp_replace(F.col("_metadata.file_path"), SCHEME, "/")).withColumn("__row", row)
+    return tagged.join(ranks, "__file", "left").withColumn(
+        ROW_SEQ, F.shiftleft(F.col("__rank"), ROW_BITS) + F.col("__row")).drop("__file", "__rank", "__row")
 
 
 def read_table(spark: SparkSession, path: str, file_order: bool = False) -> DataFrame:
@@ -75,7 +58,7 @@ def read_table(spark: SparkSession, path: str, file_order: bool = False) -> Data
     df = spark.read.parquet(path)
     if file_order:
         return with_file_order(df)
-    return df.drop(ROW_SEQ) if ROW_SEQ in df.columns else df
+    return df.drop(ROW_SEQ, EXPORT)
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -109,6 +92,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def _rename(fs, old, new) -> None:
+    if not fs.rename(old, new):
+        raise OSError(f"could not rename {old} to {new}")
+
+
 def recover_table(spark: SparkSession, path: str) -> bool:
     """Finish an interrupted ``replace_table``; return whether a table exists at ``path``."""
     fs, p, jvm = _fs(spark, path)
@@ -116,7 +104,8 @@ def recover_table(spark: SparkSession, path: str) -> bool:
         return True
     staged = jvm.org.apache.hadoop.fs.Path(path + ".staging")
     if fs.exists(jvm.org.apache.hadoop.fs.Path(path + ".staging/_SUCCESS")):
-        return bool(fs.rename(staged, p))
+        _rename(fs, staged, p)
+        return True
     return False
 
 
@@ -144,8 +133,8 @@ def replace_table(df: DataFrame, path: str) -> None:
         while fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}.previous-{n}")):
             n += 1
         previous = jvm.org.apache.hadoop.fs.Path(f"{path}.previous-{n}")
-        fs.rename(p, previous)
-    fs.rename(jvm.org.apache.hadoop.fs.Path(staged), p)
+        _rename(fs, p, previous)
+    _rename(fs, jvm.org.apache.hadoop.fs.Path(staged), p)
     if previous is not None and path in _SWAPPED_THIS_RUN:
         fs.delete(previous, True)
     _SWAPPED_THIS_RUN.add(path)

@@ -71,6 +71,6 @@ def test_integer_dates_are_epoch_nanoseconds_or_unreadable(spark):
         dt.datetime(2023, 11, 14, 22, 13, 20, 123456), dt.datetime(1969, 12, 31, 23, 59, 59, 999999), None, None]
 
 
-def test_clean_table_by_key_without_file_order(spark):
+def test_clean_table_without_file_order(spark):
     df = spark.createDataFrame([("a ", 1), ("a ", 1), ("b", None)], "k string, n int")
-    assert sorted(clean_table(df, cluster_key="k").collect()) == [("a", 1), ("b", None)]
+    assert sorted(clean_table(df).collect()) == [("a", 1), ("b", None)]

@@ -22,6 +22,16 @@ def test_orders_merged_in_two_slices_equal_one_merge(spark, tmp_path):
     rows_equal(whole, spark_rows(drop_seq(lake.orders_current_state())))
 
 
+def test_a_later_export_wins_even_when_the_first_is_replayed(spark, tmp_path):
+    path = table_path(str(tmp_path), "orders")
+    row = "order_id string, order_status string, _row_seq long"
+    first = spark.createDataFrame([("o0", "created", 0), ("o1", "created", 1)], row)
+    second = spark.createDataFrame([("o1", "delivered", 0), ("o2", "created", 1)], row)
+    for number, export in ((0, first), (1, second), (0, first), (1, second)):
+        table = incremental.merge_into(spark, path, export, "order_id", export=number)
+    assert sorted(spark_rows(drop_seq(table))) == [("o0", "created"), ("o1", "delivered"), ("o2", "created")]
+
+
 def test_fact_appended_in_batches_equals_full_build(spark, tmp_path):
     lake = Lake(spark, sf_dir("sf0.01"))
     items = lake.bronze("order_items")

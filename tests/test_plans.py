@@ -1,10 +1,13 @@
 """Plan shape: no Python in the hot path, no nested-loop joins, pruned and pushed scans."""
 
+import re
+
 import pytest
 
 from auric.plans import analytics
 from auric.plans.retail import Lake
 from tests.conftest import sf_dir
+from tests.helpers import write_fixture, write_source
 
 
 def _plan(df) -> str:
@@ -20,7 +23,6 @@ def test_no_python_or_nested_loops(spark, name):
 
 
 def test_scans_read_only_needed_columns(spark):
-    # Silver compares whole rows, so only jobs over stored tables can prune columns.
     from auric.plans.quality import invalid_dates_of
 
     lake = Lake(spark, sf_dir("sf0.01"))
@@ -29,6 +31,21 @@ def test_scans_read_only_needed_columns(spark):
     assert "customer_id" not in plan
 
 
+def test_reports_read_their_columns_of_stored_gold(spark):
+    plan = _plan(analytics.top_states_by_revenue_job(spark, sf_dir("sf0.01")))
+    assert sorted(re.findall(r"ReadSchema: (\S+)", plan)) == [
+        "struct<customer_id:string,customer_state:string>", "struct<price:double,customer_id:string>"]
+
+
+def test_layers_are_built_again_when_a_source_changes(spark, tmp_path):
+    root = write_fixture(spark, str(tmp_path))
+    before = Lake(spark, root).dim_customers()
+    assert Lake(spark, root).dim_customers().inputFiles() == before.inputFiles()
+    write_source(spark, root, "shop_customers", [("c7", "u7", 1, "Rio", "RJ")])
+    assert [r[0] for r in Lake(spark, root).dim_customers().collect()] == ["c7"]
+    assert before.count() == 4
+
+
 def test_filters_reach_the_scan(spark):
     df = spark.read.parquet(sf_dir("sf0.01") + "/order_payments.parquet")
     plan = _plan(df.where(df.payment_type == "credit_card"))

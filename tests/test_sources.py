@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from auric.operators.joins import salted_lookup
-from auric.sources.tables import ROW_SEQ, read_table
+from auric.sources.tables import ROW_SEQ, read_table, with_file_order
 
 
 def test_file_order_ranks_files_by_name_then_rows(spark, tmp_path):
@@ -28,3 +28,11 @@ def test_salted_lookup_equals_a_plain_left_join_with_a_hot_key(spark):
     salted = salted_lookup(left, right, "key", ["val"], ["id"], buckets=8)
     plain = left.join(right, "key", "left")
     assert sorted(salted.select("id", "key", "val").collect()) == sorted(plain.select("id", "key", "val").collect())
+
+
+def test_file_order_is_one_number_for_any_file_name(spark, tmp_path):
+    for name in ("b part.parquet", "a+%20é.parquet"):
+        spark.range(3).coalesce(1).write.parquet(str(tmp_path / "t" / name))
+    df = with_file_order(spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "t")))
+    assert dict(df.dtypes)["_row_seq"] == "bigint"
+    assert sorted(r[0] for r in df.select("_row_seq").collect()) == [0, 1, 2, 1 << 40, (1 << 40) + 1, (1 << 40) + 2]
