@@ -174,13 +174,15 @@ def running_daily_revenue(fact: DataFrame) -> DataFrame:
 
 
 def revenue_rollup_state_category(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    rows = _fact_with_state(fact, customers).join(
-        products.select("product_id", "product_category_name_english"), on="product_id", how="left")
+    # Summed by state and product first, so a best-seller meets its product as a few rows.
+    sold = _fact_with_state(fact, customers).groupBy("customer_state", "product_id").agg(
+        F.count(F.lit(1)).alias("n"), exact_sum("price").alias("value"))
+    rows = sold.join(products.select("product_id", "product_category_name_english"), on="product_id", how="left")
     agg = rows.rollup("customer_state", "product_category_name_english").agg(
         (F.grouping("customer_state") + F.grouping("product_category_name_english")).cast("int")
         .alias("grouping_level"),
-        F.count(F.lit(1)).alias("items"),
-        round_money(exact_sum("price")).alias("revenue"),
+        F.sum("n").alias("items"),
+        round_money(F.sum("value")).alias("revenue"),
     )
     return agg.select("customer_state", "product_category_name_english", "grouping_level", "items", "revenue")
 

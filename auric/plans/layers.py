@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from auric.functions.dates import sql_parse_timestamp
 from auric.functions.text import sql_strip
 from auric.operators.clean import clean_table, coerce_dates, dedup_rows, trim_text
 from auric.plans.analytics import top_states_by_revenue
+from auric.plans.order_history import gold_reports
 from auric.plans.retail import (
     GOLD_LAYER_SQL,
     SOURCE_SCHEMAS,
@@ -145,6 +147,21 @@ def validate_gold(spark: SparkSession, gold_dir: str, k: int = 5) -> DataFrame:
     return top_states_by_revenue(fact, customers, k)
 
 
+def refresh_reports(spark: SparkSession, gold_dir: str, reports_dir: str) -> DataFrame:
+    """Write the dashboards' report tables from written gold, one table each; return all their rows.
+
+    Columns: report, group_value, items, revenue.  Raw and silver tables are not read.
+    """
+    gold = {n: read_table(spark, table_path(gold_dir, n)) for n in GOLD_TABLES}
+    reports = gold_reports(gold["fact_order_items"], gold["dim_customers"], gold["dim_products"])
+
+    def refresh(item: tuple) -> DataFrame:
+        name, rows = item
+        return _write_and_reload(spark, rows.select(F.lit(name).alias("report"), "*"), table_path(reports_dir, name))
+
+    return reduce(DataFrame.unionByName, for_each_table(refresh, reports.items()))
+
+
 def medallion_full_refresh(spark: SparkSession, raw_dir: str, work_dir: str,
                            multiline: bool = True) -> DataFrame:
     """Run raw to bronze, bronze to silver and silver to gold under ``work_dir``, then the
@@ -267,12 +284,22 @@ def bronze_to_silver_job(spark: SparkSession, root: str) -> DataFrame:
     return bronze_to_silver(spark, root, work_root(spark, root, "silver"), tables=list(SOURCE_TABLES))
 
 
-def silver_to_gold_job(spark: SparkSession, root: str) -> DataFrame:
-    """Build gold from the silver form of the stored tables, write and count it."""
+def _gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     lake = Lake(spark, root)
-    gold = {"fact_order_items": lake.fact_order_items(), "dim_customers": lake.dim_customers(),
+    return {"fact_order_items": lake.fact_order_items(), "dim_customers": lake.dim_customers(),
             "dim_products": lake.dim_products()}
-    return write_gold(spark, gold, work_root(spark, root, "gold"))
+
+
+def silver_to_gold_job(spark: SparkSession, root: str) -> DataFrame:
+    """Build gold from the silver form of the stored tables, write and count it."""
+    return write_gold(spark, _gold(spark, root), work_root(spark, root, "gold"))
+
+
+def report_refresh_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write gold from the stored tables, then refresh the reports from it."""
+    work = work_root(spark, root, "reports")
+    write_gold(spark, _gold(spark, root), os.path.join(work, "gold"))
+    return refresh_reports(spark, os.path.join(work, "gold"), os.path.join(work, "reports"))
 
 
 # ---- the same results as DuckDB SQL (over the layer CTEs of auric.plans.retail) -----------

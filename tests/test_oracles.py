@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from auric.plans import analytics, building_blocks, incremental, layers, quality, retail
+from auric.plans import analytics, building_blocks, incremental, layers, order_history, quality, retail
 from tests.conftest import duck, rows_equal, sf_dir, spark_rows
 
 JOBS = {
@@ -28,6 +28,7 @@ JOBS = {
     "payments_rollup": (incremental.payments_rollup_job, retail.PAYMENTS_ROLLUP_SQL),
     "orders_current_state": (incremental.orders_current_state_job, retail.ORDERS_CURRENT_STATE_SQL),
     "fact_current_orders": (incremental.fact_current_orders_job, retail.FACT_CURRENT_ORDERS_SQL),
+    "report_refresh": (layers.report_refresh_job, order_history.REPORT_REFRESH_SQL),
     "null_profile": (quality.null_profile_job, quality.NULL_PROFILE_SQL),
     "key_conflicts": (quality.key_conflicts_job, quality.KEY_CONFLICTS_SQL),
     "invalid_dates_quarantine": (quality.invalid_dates_quarantine_job, quality.INVALID_DATES_QUARANTINE_SQL),
@@ -39,7 +40,7 @@ JOBS = {
     "gold_integrity_checks": (quality.gold_integrity_checks_job, quality.GOLD_INTEGRITY_CHECKS_SQL),
     "layer_row_audit": (quality.layer_row_audit_job, quality.LAYER_ROW_AUDIT_SQL),
 }
-for _module in (analytics, building_blocks):
+for _module in (analytics, building_blocks, order_history):
     for _name in [n[:-4] for n in dir(_module) if n.endswith("_job")]:
         JOBS[_name] = (getattr(_module, _name + "_job"), getattr(_module, _name.upper() + "_SQL"))
 
