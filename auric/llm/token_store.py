@@ -38,7 +38,8 @@ ESCAPE = len(COUNTS) - 1
 #: Ids after which a block is closed (a document is never split), and texts encoded together.
 BLOCK_IDS, SLICE = 1 << 16, 2500
 #: Words of Latin letters, perhaps with punctuation behind them.
-PLAIN = r"^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,;:!?]*$"
+MARKS = ".,;:!?"
+PLAIN = rf"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{MARKS}]*$"
 SCHEMA = "part int, first long, ids array<long>, ends array<long>, words binary, large binary"
 
 
@@ -83,6 +84,13 @@ def unpack(words: np.ndarray, large: np.ndarray, n: int) -> np.ndarray:
     return out[:n]
 
 
+def _gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The stretches of ``flat`` that ``codes`` name by their place in ``starts`` and ``sizes``."""
+    lengths = sizes[codes]
+    after = np.cumsum(lengths)
+    return flat[np.repeat(starts[codes] - after + lengths, lengths) + np.arange(after[-1] if len(after) else 0)]
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer file whose vocabulary marks the ends of words.
 
@@ -103,18 +111,24 @@ class WordEncoder:
     def _word_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words``, and each word's first position and length in them."""
         plain = pc.match_substring_regex(words, PLAIN).to_numpy(zero_copy_only=False)
-        simple = pc.replace_substring_regex(pc.utf8_lower(words.filter(pa.array(plain))), r"^(\pL+)(\PL+)$", r"\1 \2")
-        ids = [np.zeros(0, dtype=np.uint32)]
+        lower = pc.utf8_lower(words.filter(pa.array(plain)))
+        # A word and the punctuation behind it are encoded apart, each distinct one once.
+        units = pa.concat_arrays([pc.utf8_rtrim(lower, MARKS), pc.replace_substring_regex(lower, r"^\pL+", "")]).dictionary_encode()
+        filled = pc.not_equal(units.dictionary, "").to_numpy(zero_copy_only=False)
+        simple, ids = units.dictionary.filter(pa.array(filled)), [np.zeros(0, dtype=np.uint32)]
         for i in range(0, len(simple), 10_000):
             [line] = self.light.encode_batch_fast([" ".join(simple.slice(i, 10_000).to_pylist())], add_special_tokens=False)
             ids.append(np.array(line.ids, dtype=np.uint32))
         ids = np.concatenate(ids)
-        parts = 1 + pc.match_substring(simple, " ").to_numpy(zero_copy_only=False)
-        ends = np.flatnonzero(self.closes[ids])[np.cumsum(parts) - 1] + 1
+        unit_sizes = np.zeros(len(filled), dtype=np.int64)
+        unit_sizes[filled] = np.diff(np.flatnonzero(self.closes[ids]) + 1, prepend=0)
+        codes = units.indices.to_numpy().reshape(2, -1).T.ravel()
+        ids = _gather(ids, np.cumsum(unit_sizes) - unit_sizes, unit_sizes, codes)
         others = [np.array(e.ids, dtype=np.uint32) for e in self.whole.encode_batch_fast(
             words.filter(pa.array(~plain)).to_pylist(), add_special_tokens=False)]
         # Plain words first, then the others: bring the lengths back into the order of ``words``.
-        lengths = np.concatenate([np.diff(ends, prepend=0), np.fromiter(map(len, others), dtype=np.int64, count=len(others))])
+        lengths = np.concatenate([unit_sizes[codes].reshape(-1, 2).sum(axis=1),
+                                  np.fromiter(map(len, others), dtype=np.int64, count=len(others))])
         order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
         starts, sizes = np.empty(len(words), dtype=np.int64), np.empty(len(words), dtype=np.int64)
         starts[order], sizes[order] = np.cumsum(lengths) - lengths, lengths
@@ -126,9 +140,8 @@ class WordEncoder:
         index = words.flatten().dictionary_encode()
         flat, (starts, sizes) = self._word_ids(index.dictionary)
         codes = index.indices.to_numpy()
-        lengths = sizes[codes]
-        after = np.concatenate([[0], np.cumsum(lengths)])
-        ids = flat[np.repeat(starts[codes] - after[:-1], lengths) + np.arange(after[-1])]
+        after = np.concatenate([[0], np.cumsum(sizes[codes])])
+        ids = _gather(flat, starts, sizes, codes)
         ends = after[words.offsets.to_numpy()[1:] - words.offsets.to_numpy()[0]] if len(texts) else after[:0]
         return np.insert(ids, ends, END_ID), ends + np.arange(1, len(ends) + 1)
 
