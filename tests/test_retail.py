@@ -1,8 +1,10 @@
 """Gold layer and flagship on a hand-sized marketplace (tests/helpers.py)."""
 
+import datetime as dt
+
 import pytest
 
-from auric.plans import analytics
+from auric.plans import analytics, order_history, quality
 from auric.plans.retail import Lake
 from tests.helpers import write_fixture
 
@@ -76,3 +78,48 @@ def test_flagship_tie_breaks_by_state(spark, tmp_path):
 def test_current_state_and_status_counts(lake):
     counts = {r["order_status"]: r["orders"] for r in analytics.order_status_counts(lake.orders_current_state()).collect()}
     assert counts == {"delivered": 2, "shipped": 1, "DELIVERED": 1, "created": 1}
+
+
+def rows(df) -> list[tuple]:
+    return sorted((tuple(r) for r in df.collect()), key=str)
+
+
+def test_cohort_retention_by_hand(lake):
+    jan, feb = dt.date(2022, 1, 1), dt.date(2022, 2, 1)
+    assert rows(analytics.cohort_retention(lake.orders_current_state(), lake.dim_customers())) == [
+        (jan, 0, 1, 1, 1.0), (jan, 3, 1, 1, 1.0), (jan, 9, 1, 1, 1.0), (feb, 0, 1, 1, 1.0)]
+
+
+def test_customer_rfm_by_hand(lake):
+    assert rows(analytics.customer_rfm(lake.orders_current_state(), lake.dim_customers(), lake.payments_rollup())) == [
+        ("u1", 3, dt.datetime(2022, 10, 15), 1, 30.5), ("u2", 1, dt.datetime(2022, 2, 1, 9, 30), 257, 10.5),
+        ("u3", 1, None, None, None)]
+
+
+def test_revenue_rollup_by_hand(lake):
+    got = analytics.revenue_rollup_state_category(lake.fact_order_items(), lake.dim_customers(), lake.dim_products())
+    assert rows(got) == sorted([
+        ("SP", "books", 0, 1, 10.0), ("SP", "furniture", 0, 1, 20.5), ("SP", None, 1, 2, 30.5),
+        ("MG", "books", 0, 4, 21.0), ("MG", None, 1, 4, 21.0), (None, None, 0, 1, 7.0), (None, None, 1, 1, 7.0),
+        ("BA", None, 0, 1, None), ("BA", None, 1, 1, None), (None, None, 2, 8, 58.5)], key=str)
+
+
+def test_seller_late_delivery_by_hand(lake):
+    # "DELIVERED" is another status, so the late order o4 does not count.
+    assert rows(analytics.seller_late_delivery(lake.orders_current_state(), lake.silver("order_items"))) == [
+        ("s1", 2, 0, 0.0), ("s2", 1, 0, 0.0)]
+
+
+def test_payment_reconciliation_by_hand(lake):
+    # o1: 10 + 1 + 20.5 + 2 against 30.5; o2 is paid in full; o4: freight of 3 without a payment.
+    assert rows(quality.payment_reconciliation(lake.silver("order_items"), lake.payments_rollup())) == [
+        ("o1", 33.5, 30.5, -3.0), ("o4", 3.0, 0.0, -3.0)]
+
+
+def test_buyer_history_by_hand(lake):
+    got = order_history.dim_buyers_history(lake.orders_current_state(), lake.dim_customers())
+    moved = dt.datetime(2022, 10, 15)
+    assert rows(got) == [
+        ("u1", 1, 1508, "Sao Paulo", "SP", dt.datetime(2022, 1, 1, 10), moved, False),
+        ("u1", 2, 50000, "Salvador", "BA", moved, None, True),
+        ("u2", 1, 30000, "Belo\tHorizonte", "MG", dt.datetime(2022, 2, 1, 9, 30), None, True)]
