@@ -2,13 +2,13 @@
 
 A word starts as single letters, and an agenda holds every neighbouring pair that forms a
 piece of the vocabulary, best piece first.  Each candidate taken from the agenda is skipped if
-a keyed hash of the word, the position and the piece says so, which gives other segmentations
-of the same text than the usual one.  All of them decode to the exact text: letters without a
-piece are written as their UTF-8 bytes.
+a keyed hash of the document, the word's place in it and the candidate's number says so, which gives
+other segmentations of the same text than the usual one.  All of them decode to the exact text:
+letters without a piece are written as their UTF-8 bytes.
 
-No piece reaches over the start of a word or a line, so words are merged one by one, and a word's pieces
-are kept for its next occurrence.  To vary the segmentation within a corpus, each text uses one
-of ``VARIANTS`` hash streams, picked by the text itself: equal texts and seeds give equal ids.
+No piece reaches over the start of a word or a line, so words are merged one by one.  Every occurrence
+of a word draws its own skips, and the pieces depend only on the word and the numbers of the skipped
+candidates: they are kept for the next occurrence that skips the same ones.
 """
 
 from __future__ import annotations
@@ -16,31 +16,33 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VOCABULARY = "piece_bpe_32k.model"
 DROPOUT = 0.1
-VARIANTS = 2
 #: Texts encoded together.
 SLICE = 2000
-#: Words kept per task before it starts afresh.
+#: Segmentations kept per worker before it starts afresh.
 KEPT_WORDS = 600_000
+#: Longer words are merged anew each time.  A word has at most three candidates a letter, and 64 bits name the skipped ones.
+KEPT_LETTERS = 20
 #: Words up to the largest of these lengths are merged in step with others of their group.
 WIDTHS = (8, 12, 20, 40)
 WORD = re.compile(r" *[^ \n]+| +|\n")
 #: A pair that forms no piece, and a place whose letter went into a part to its left.
 NEVER, GONE = 1 << 40, -1
+#: Odd factors that spread places, candidates and seeds over 64 bits.
+PLACE, CANDIDATE, SEED = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F
 
 
 class MergeCodec:
@@ -61,13 +63,22 @@ class MergeCodec:
         self.byte = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         self.output = {i: piece.encode() for piece, i in pieces.items()} | {i: bytes([b]) for b, i in self.byte.items()}
         self.seed, self.bound = seed, np.uint64(dropout * 2**53)
-        self.kept: list[dict[str, tuple[int, ...]]] = [{} for _ in range(VARIANTS)]
+        self._forget()
 
-    def _skips(self, keys: np.ndarray, pieces: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """Which candidates, each a piece and the letter it starts at, the keyed hash drops."""
-        mixed = keys ^ (pieces * 0x9E3779B1 + left * 0xC2B2AE3D).astype(np.uint64)
-        mixed = mixed * np.uint64(0xD6E8FEB86659FD93)
-        return (mixed ^ mixed >> np.uint64(32)) >> np.uint64(11) < self.bound
+    def _forget(self) -> None:
+        """Start without kept segmentations; number 0 stands for words that are too long to keep."""
+        self.usual: dict[str, int] = {}
+        #: The segmentation that also skips a candidate, by the number of the one that does not and the candidate's.
+        self.varied: dict[int, int] = {}
+        self.words, self.ids = [""], [()]
+        self.candidates, self.skipped = np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64)
+
+    def _skips(self, keys: np.ndarray, candidate: int | np.ndarray) -> np.ndarray:
+        """Whether the keyed hash drops the candidate of this number, for the key of each occurrence."""
+        mixed = keys + np.asarray(candidate, dtype=np.uint64).reshape(-1) * np.uint64(CANDIDATE)
+        mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(PLACE)
+        mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(SEED)
+        return mixed >> np.uint64(11) < self.bound
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair of neighbours forms, or ``NEVER``."""
@@ -76,7 +87,15 @@ class MergeCodec:
         return np.where(self.pair_keys[at] == keys, self.pair_pieces[at], NEVER)
 
     def _merge_many(self, words: list[str], keys: np.ndarray) -> list[tuple[int, ...]]:
-        """The ids of words of similar length, merged in step: one agenda entry of each at a time.
+        """The ids of words of similar length, each with the skips of its own key."""
+        return self._merge_in_step(words, lambda rows, candidate: self._skips(keys[rows], candidate))[0]
+
+    def _merge_in_step(self, words: list[str], skips: Callable[[np.ndarray, int], np.ndarray]
+                       ) -> tuple[list[tuple[int, ...]], np.ndarray]:
+        """The ids of words of similar length and how many candidates each had.
+
+        One agenda entry of each word is taken at a time; ``skips`` tells for some of the words
+        whether they skip the candidate of a number.
 
         Pieces are numbered by rank here.  ``agenda`` holds the piece that a part and its right
         neighbour would form; the last column stands for the end of a word.
@@ -94,12 +113,15 @@ class MergeCodec:
         before = np.broadcast_to(column - 1, parts.shape).copy()
         agenda = np.full(parts.shape, NEVER)
         agenda[:, :width] = self._pairs(parts[:, :width], parts[:, 1:])
-        rows = np.arange(len(words))
-        while len(rows):
+        rows, taken = np.arange(len(words)), np.zeros(len(words), dtype=np.int64)
+        for candidate in count():
             at = agenda[rows].argmin(axis=1)
             best = agenda[rows, at]
             rows, at, best = (x[best != NEVER] for x in (rows, at, best))
-            skipped = self._skips(keys[rows], best, at)
+            if not len(rows):
+                break
+            taken[rows] += 1
+            skipped = skips(rows, candidate)
             agenda[rows[skipped], at[skipped]] = NEVER
             row, left, piece = (x[~skipped] for x in (rows, at, best))
             right = after[row, left]
@@ -117,7 +139,7 @@ class MergeCodec:
         spelled = set(np.flatnonzero((parts <= -2).any(axis=1)).tolist())
         return [tuple(ids[a:b]) if i not in spelled else tuple(
             x for part in ids[a:b] for x in ([part] if part >= 0 else [self.byte[c] for c in chr(-2 - part).encode()]))
-            for i, (a, b) in enumerate(zip([0, *ends], ends))]
+            for i, (a, b) in enumerate(zip([0, *ends], ends))], taken
 
     def _merge_long(self, word: str, key: int) -> tuple[int, ...]:
         """The ids of one word of any length; a heap as the agenda keeps the time almost linear."""
@@ -131,11 +153,12 @@ class MergeCodec:
 
         for i in range(len(parts) - 1):
             offer(i, i + 1)
+        skips = iter(self._skips(np.array([key], dtype=np.uint64), np.arange(3 * len(parts))).tolist())
         while agenda:
             piece, left, right, *pair = heappop(agenda)
             if [parts[left], parts[right]] != pair or after[left] != right:
                 continue
-            if self._skips(np.array([key], dtype=np.uint64), np.array([piece]), np.array([left]))[0]:
+            if next(skips):
                 continue
             parts[left], parts[right] = piece, GONE
             after[left] = after[right]
@@ -146,30 +169,71 @@ class MergeCodec:
         return tuple(x for p in parts if p != GONE for x in (
             [int(self.by_rank[p])] if p >= 0 else [self.byte[c] for c in chr(-2 - p).encode()]))
 
-    def _learn(self, words: set[str], stream: int) -> None:
-        """Keep the ids of words that the stream has not met."""
-        kept, digest, seed = self.kept[stream], xxhash.xxh64_intdigest, self.seed * VARIANTS + stream
-        ordered = sorted(words, key=len)
-        ends = [bisect_right(ordered, width, key=len) for width in (0, *WIDTHS)]
-        for low, high in zip(ends, ends[1:]):
-            for at in range(low, high, 50_000):
-                part = ordered[at:min(at + 50_000, high)]
-                keys = np.fromiter((digest(w, seed) for w in part), dtype=np.uint64, count=len(part))
-                kept.update(zip(part, self._merge_many(part, keys)))
-        kept.update((w, self._merge_long(w, digest(w, seed))) for w in ordered[ends[-1]:])
-
-    def encode_all(self, texts: list[str]) -> list[array]:
-        """The ids of each text; an empty text has none."""
-        out = [array("i")] * len(texts)
-        streams = [xxhash.xxh64_intdigest(t, self.seed) % VARIANTS for t in texts]
-        for stream, kept in enumerate(self.kept):
-            if len(kept) > KEPT_WORDS // VARIANTS:
-                kept.clear()
-            own = [(i, WORD.findall(" " + t)) for i, t in enumerate(texts) if streams[i] == stream and t]
-            self._learn(set().union(*(words for _, words in own)) - kept.keys(), stream)
-            for i, words in own:
-                out[i] = array("i", chain.from_iterable(map(kept.__getitem__, words)))
-        return out
+    def _learn(self, words: list[str], skipped: np.ndarray) -> np.ndarray:
+        """Keep the segmentation of each word that skips the candidates of its bits; returns their numbers."""
+        numbers = np.empty(len(words), dtype=np.int64)
+        length = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        for low, high in zip((0, *WIDTHS), WIDTHS):
+            group = np.flatnonzero((length > low) & (length <= high))
+            for own in (group[at:at + 50_000] for at in range(0, len(group), 50_000)):
+                part, bits = [words[i] for i in own.tolist()], skipped[own]
+                ids, candidates = self._merge_in_step(part, lambda rows, candidate: (bits[rows] >> candidate & 1).astype(bool))
+                numbers[own] = np.arange(len(self.ids), len(self.ids) + len(own))
+                self.words += part
+                self.ids += ids
+                self.candidates = np.concatenate([self.candidates, candidates])
+                self.skipped = np.concatenate([self.skipped, bits])
+        return numbers
+
+    def _skipping(self, numbers: np.ndarray, candidate: int) -> np.ndarray:
+        """The segmentations that skip one more candidate than those given."""
+        wanted = (numbers << 6 | candidate).tolist()
+        if new := list(set(wanted) - self.varied.keys()):
+            of = np.array(new) >> 6
+            made = self._learn([self.words[i] for i in of.tolist()], self.skipped[of] | 1 << candidate)
+            self.varied.update(zip(new, made.tolist()))
+        return np.fromiter(map(self.varied.__getitem__, wanted), dtype=np.int64, count=len(wanted))
+
+    def _merge_all(self, words: list[str], keys: np.ndarray) -> list[tuple[int, ...]]:
+        """The ids of each occurrence of a word, with the skips of its own key."""
+        if len(self.ids) > KEPT_WORDS:
+            self._forget()
+        new = set(words) - self.usual.keys()
+        short = [w for w in new if len(w) <= KEPT_LETTERS]
+        self.usual.update(dict.fromkeys(new, 0))
+        self.usual.update(zip(short, self._learn(short, np.zeros(len(short), dtype=np.int64)).tolist()))
+        numbers = np.fromiter(map(self.usual.__getitem__, words), dtype=np.int64, count=len(words))
+        open_, candidate = np.arange(len(words)), 0
+        while len(open_ := open_[self.candidates[numbers[open_]] > candidate]):
+            hit = open_[self._skips(keys[open_], candidate)]
+            numbers[hit] = self._skipping(numbers[hit], candidate)
+            candidate += 1
+        ids = list(map(self.ids.__getitem__, numbers.tolist()))
+        long = np.flatnonzero(numbers == 0).tolist()
+        medium = [i for i in long if len(words[i]) <= WIDTHS[-1]]
+        for own in (medium[at:at + 50_000] for at in range(0, len(medium), 50_000)):
+            for i, found in zip(own, self._merge_many([words[i] for i in own], keys[own])):
+                ids[i] = found
+        for i in long:
+            if len(words[i]) > WIDTHS[-1]:
+                ids[i] = self._merge_long(words[i], int(keys[i]))
+        return ids
+
+    def encode_all(self, texts: list[str], documents: np.ndarray | None = None) -> list[array]:
+        """The ids of each text; an empty text has none.
+
+        ``documents`` holds a 64-bit key per text.  Texts of equal keys and seeds share their skips; without
+        keys, equal texts do.
+        """
+        if documents is None:
+            documents = np.fromiter(map(xxhash.xxh64_intdigest, texts), dtype=np.uint64, count=len(texts))
+        split = [WORD.findall(" " + t) if t else [] for t in texts]
+        sizes = np.fromiter(map(len, split), dtype=np.int64, count=len(split))
+        ends = sizes.cumsum()
+        place = np.arange(sizes.sum()) - np.repeat(ends - sizes, sizes)
+        own = documents + np.uint64(self.seed * SEED % 2**64)
+        ids = self._merge_all(list(chain.from_iterable(split)), np.repeat(own, sizes) + place.astype(np.uint64) * np.uint64(PLACE))
+        return [array("i", chain.from_iterable(ids[end - size:end])) for size, end in zip(sizes.tolist(), ends.tolist())]
 
     def decode(self, ids) -> str:
         """The text that ``encode`` was given."""
@@ -182,20 +246,22 @@ def _codec(path: str, dropout: float, seed: int) -> MergeCodec:
     return MergeCodec(path, dropout, seed)
 
 
-def encoded(text, path: str, dropout: float = DROPOUT, seed: int = 0):
+def encoded(text, document, path: str, dropout: float = DROPOUT, seed: int = 0):
     """A column ``struct<ids array<int>, n_ids int, decodes boolean>`` for a column of texts.
 
+    ``document`` is a column of hashes (long); texts of equal hashes share their skips.
     ``decodes`` says whether decoding the ids gave the text back.  A null text has null ids,
     0 of them, and counts as decoded; an empty text has an empty array.
     """
     @F.arrow_udf("ids array<int>, n_ids int, decodes boolean")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         codec = _codec(path, dropout, seed)
-        for texts in batches:
+        for texts, documents in batches:
+            keys = documents.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
             ids, ends, same = array("i"), [0], []
             for at in range(0, len(texts), SLICE):
                 part = [t or "" for t in texts.slice(at, SLICE).to_pylist()]
-                for text, own in zip(part, codec.encode_all(part)):
+                for text, own in zip(part, codec.encode_all(part, keys[at:at + SLICE])):
                     same.append(codec.decode(own) == text)
                     ids.extend(own)
                     ends.append(len(ids))
@@ -204,12 +270,16 @@ def encoded(text, path: str, dropout: float = DROPOUT, seed: int = 0):
             yield pa.StructArray.from_arrays([lists, pa.array(np.diff(ends), pa.int32()), pa.array(same, pa.bool_())],
                                              names=["ids", "n_ids", "decodes"])
 
-    return encode(text)
+    return encode(text, document)
 
 
-def encode_documents(docs: DataFrame, path: str, dropout: float = DROPOUT, seed: int = 0) -> DataFrame:
-    """(doc_id, ids, n_ids, decodes) for every row of ``docs``; other columns are ignored."""
-    return docs.select("doc_id", encoded(F.col("text"), path, dropout, seed).alias("e")).select(
+def encode_documents(docs: DataFrame, path: str, dropout: float = DROPOUT, seed: int = 0, copy: Column | None = None) -> DataFrame:
+    """(doc_id, ids, n_ids, decodes) for every row of ``docs``; other columns are ignored.
+
+    Rows of equal id and text get equal ids, unless ``copy`` numbers them.
+    """
+    document = F.xxhash64("doc_id", "text", F.lit(0) if copy is None else copy)
+    return docs.select("doc_id", encoded(F.col("text"), document, path, dropout, seed).alias("e")).select(
         "doc_id", "e.ids", "e.n_ids", "e.decodes")
 
 

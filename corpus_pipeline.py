@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from auric.llm import language, merge_dropout, mixing, pseudonyms, simhash
@@ -58,8 +58,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """(doc_id, ids, n_ids, decodes)"""
-    return merge_dropout.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], merge_dropout.VOCABULARY))
+    """(doc_id, ids, n_ids, decodes); the copies of a document are cut into pieces differently.
+
+    Copies are told apart by counting them, documents without an id by their place in the table.
+    """
+    placed = docs.withColumn("place", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
+    line = Window.partitionBy("doc_id", "place").orderBy(F.xxhash64("text"))
+    numbered = placed.withColumn("copy", F.coalesce("place", F.row_number().over(line)))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], merge_dropout.VOCABULARY)
+    return merge_dropout.encode_documents(numbered, path, copy=F.col("copy"))
 
 
 STAGES = [

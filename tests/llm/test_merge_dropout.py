@@ -31,6 +31,20 @@ def test_dropout_varies_and_repeats_with_its_seed():
     assert ids != MergeCodec(MODEL, dropout=0.3, seed=1).encode_all(some)
 
 
+def test_every_occurrence_draws_its_own_skips():
+    word = " international"
+    kept = VARIED._merge_all([word] * 1000, np.arange(1000, dtype=np.uint64) * np.uint64(12345678912345))
+    assert len(set(kept)) > 10
+    ids = VARIED.encode_all(["a" + " a" * 9999])[0]  # one candidate in each word
+    assert abs((len(ids) - 10_000) / 10_000 - 0.3) < 0.02
+
+
+def test_kept_segmentations_equal_fresh_ones():
+    words = [w for t in texts()[:20] for w in t.split()]
+    keys = np.arange(len(words), dtype=np.uint64) * np.uint64(12345678912345)
+    assert VARIED._merge_all(words, keys) == [VARIED._merge_long(w, int(k)) for w, k in zip(words, keys)]
+
+
 def test_both_agendas_agree():
     words = sorted({w for t in texts()[:20] for w in t.split()} | {"日本x", "a\x00b\x00"})
     keys = np.arange(len(words), dtype=np.uint64) * np.uint64(12345678912345)

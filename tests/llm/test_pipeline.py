@@ -23,6 +23,13 @@ def test_run_encodes_the_corpus(spark):
     assert found.count() > 50 and found.where("NOT decodes").count() == 0
 
 
+def test_copies_of_a_document_differ_in_their_pieces(spark):
+    text = "the international organisation of understanding neighbours " * 5
+    docs = spark.createDataFrame([(1, text, "en", "a", 1)] * 2 + [(None, text, "en", "a", 1)] * 2, COLUMNS)
+    found = corpus_pipeline.encode(spark, docs, "").collect()
+    assert len({tuple(r["ids"]) for r in found}) == 4 and all(r["decodes"] for r in found)
+
+
 def test_odd_rows(spark):
     text = "the house and the garden of the people that were there with them "
     rows = [(1, text * 3, "en", "a", 1), (1, text * 3, "en", "a", 1), (None, text, None, None, None),
