@@ -1,10 +1,10 @@
 """Main text of web pages, without the boilerplate that a host repeats.
 
-Parsing splits a page into blocks of text.  Where the page marks its article, the article's
-blocks are the main text, reprinted passages included.  Elsewhere the text that surrounds it has
-to be told from the host's boilerplate: the token streams of all pages of a host are compared
-suffix by suffix, every stretch of ``RUN`` tokens that starts suffixes of two or more pages is
-boilerplate, and the runs that remain are kept.
+Parsing splits a page into blocks of text.  Where the page marks articles, their blocks belong to
+the main text, reprinted passages included.  All other text has to be told from the host's
+boilerplate: the token streams of all pages of a host are compared suffix by suffix, every stretch
+of ``RUN`` tokens that starts suffixes of two or more pages is boilerplate, and the runs that
+remain are kept.
 
 Suffixes only need to be in order up to ``RUN`` tokens, so Spark groups them by that much of
 their start instead of building one array per host: a host may hold any share of all pages, and
@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from auric.session import store
 
 RUN = 8
+#: Kinds of blocks: in an article, named boilerplate, and those that the comparison decides on.
+INSIDE, NAMED, OPEN = "ino"
 ARTICLE = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -47,13 +49,13 @@ NAME = re.compile(r"[a-z]+")
 
 
 class PageBlocks(HTMLParser):
-    """Collects a page's blocks of text: its article's, named boilerplate, and the others."""
+    """Collects a page's blocks of text: its articles', named boilerplate, and the others."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.article: list[str] = []
-        self.around: list[str] = []
-        self.beside: list[str] = []
+        self.blocks: list[str] = []
+        #: One letter for each block.
+        self.kinds = ""
         self.marked = False
         self.pending: list[str] = []
         #: Open elements as (tag, in an article, dropped).
@@ -95,31 +97,47 @@ class PageBlocks(HTMLParser):
         self.pending = []
         if text:
             _, inside, dropped = self.open[-1]
-            (self.beside if dropped else self.article if inside else self.around).append(text)
+            self.blocks.append(text)
+            self.kinds += NAMED if dropped else INSIDE if inside else OPEN
 
+    def parts(self) -> tuple[str | None, list[str], str]:
+        """The articles' text, the blocks outside them, and the kinds of both in the order of the page.
 
-def page_blocks(html: str | None) -> tuple[str | None, list[str]]:
-    """The article's text and the blocks outside it; null and the unnamed blocks if none is marked."""
+        If no article is marked, its text is null and named boilerplate is left out.
+        """
+        kinds = self.kinds if self.marked else self.kinds.replace(NAMED, "")
+        article = "\n".join(b for b, k in zip(self.blocks, self.kinds) if k == INSIDE)
+        outside = [b for b, k in zip(self.blocks, self.kinds) if k == OPEN or k == NAMED and self.marked]
+        return article if self.marked else None, outside, kinds
+
+
+def page_parts(html: str | None) -> tuple[str | None, list[str], str]:
     page = PageBlocks()
     page.feed(html or "")
     page.close()
     page.end_block()
-    return ("\n".join(page.article), page.beside + page.around) if page.marked else (None, page.around)
+    return page.parts()
+
+
+def page_blocks(html: str | None) -> tuple[str | None, list[str]]:
+    """The article's text and the blocks outside it; null and the unnamed blocks if none is marked."""
+    return page_parts(html)[:2]
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row = TaskContext.get().partitionId() << 33
     for batch in batches:
         for part in (batch.slice(at, 500) for at in range(0, batch.num_rows, 500)):
-            found = [page_blocks(h.as_py()) for h in part.column("html")]
+            found = [page_parts(h.as_py()) for h in part.column("html")]
             yield pa.RecordBatch.from_pydict({
                 "page_id": part.column("page_id"), "url": part.column("url"), "row": range(row, row + len(found)),
-                "article": pa.array([a for a, _ in found], pa.string()),
-                "around": pa.array([b for _, b in found], pa.list_(pa.string()))})
+                "article": pa.array([a for a, _, _ in found], pa.string()),
+                "around": pa.array([b for _, b, _ in found], pa.list_(pa.string())),
+                "kinds": pa.array([k for _, _, k in found], pa.string())})
             row += len(found)
 
 
-def unique_runs(blocks: list[str], repeated: set[int]) -> str:
+def unique_runs(blocks: list[str], repeated: set[int]) -> list[str]:
     """``blocks`` without the tokens covered by runs that start at the ``repeated`` positions."""
     covered = {i for start in repeated for i in range(start, start + RUN)}
     at, kept = 0, []
@@ -127,14 +145,31 @@ def unique_runs(blocks: list[str], repeated: set[int]) -> str:
         words = block.split(" ")
         kept.append(" ".join(w for i, w in enumerate(words, at) if i not in covered))
         at += len(words)
-    return "\n".join(k for k in kept if k)
+    return kept
+
+
+def main_text(article: str | None, around: list[str], kinds: str, repeated: set[int]) -> str:
+    """The articles' blocks and what is unique of the unnamed ones, in the order of the page."""
+    inside, outside = iter((article or "").split("\n")), iter(unique_runs(around, repeated))
+    blocks = [(kind, next(inside if kind == INSIDE else outside)) for kind in kinds]
+    return "\n".join(block for kind, block in blocks if block and kind != NAMED)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [unique_runs(b.as_py(), set(r.as_py() or ())) for b, r in zip(batch.column("around"), batch.column("repeated"))]
-        yield pa.RecordBatch.from_pydict(
-            {"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
+        texts = [main_text(a.as_py(), b.as_py(), k.as_py(), set(r.as_py() or ()))
+                 for a, b, k, r in zip(*map(batch.column, ("article", "around", "kinds", "repeated")))]
+        yield pa.RecordBatch.from_pydict({
+            "page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
+
+
+def _without(pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """(page_id, url, text) of parsed pages without the runs that start at (row, at)."""
+    kind = pages.schema["page_id"].dataType.simpleString()
+    covered = runs.groupBy(F.col("row").alias("of")).agg(F.collect_set("at").alias("repeated"))
+    return pages.join(covered, pages["row"] == covered["of"], "left").select(
+        "page_id", "url", "article", "around", "kinds", "repeated").mapInArrow(
+        _remove, f"page_id {kind}, url string, text string")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -142,23 +177,21 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     White space inside a block becomes one space, and blocks are joined by line breaks.  A null,
     empty or textless page has an empty text.  Pages without a host form one host; repeated
-    rows return one row each but are two pages to the comparison; other columns are ignored.
+    rows return one row each and are two pages to the comparison; other columns are ignored.
     """
     kind = {f.name: f.dataType.simpleString() for f in pages.schema}
     parsed = store(pages.select("page_id", "url", "html").mapInArrow(
-        _parse, f"page_id {kind['page_id']}, url string, row long, article string, around array<string>"), "pages")
+        _parse, f"page_id {kind['page_id']}, url string, row long, article string, around array<string>, "
+        "kinds string"), "pages")
+    undecided = F.contains("kinds", F.lit(OPEN))
     tokens = F.split(F.array_join("around", " "), " ")
-    suffixes = parsed.select("row", "article", F.coalesce(F.expr("try_parse_url(url, 'HOST')"), F.lit("")).alias("host"),
-                             tokens.alias("tokens")).where(F.size("tokens") >= RUN).select(
-        "row", "article", "host", F.posexplode(F.transform(F.sequence(F.lit(1), F.size("tokens") - RUN + 1), lambda i: F.xxhash64(
+    suffixes = parsed.select("row", undecided.alias("open"), F.coalesce(F.expr("try_parse_url(url, 'HOST')"), F.lit("")).alias(
+        "host"), tokens.alias("tokens")).where(F.size("tokens") >= RUN).select(
+        "row", "open", "host", F.posexplode(F.transform(F.sequence(F.lit(1), F.size("tokens") - RUN + 1), lambda i: F.xxhash64(
             F.slice("tokens", i, RUN)))).alias("at", "start"))
     repeated = suffixes.groupBy("host", "start").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a < b")
-    covered = suffixes.where("article IS NULL").join(repeated, ["host", "start"], "left_semi").groupBy(
-        F.col("row").alias("of")).agg(F.collect_set("at").alias("repeated"))
-    unmarked = parsed.where("article IS NULL")
-    rest = unmarked.join(covered, unmarked["row"] == covered["of"], "left").select(
-        "page_id", "url", "around", "repeated").mapInArrow(_remove, f"page_id {kind['page_id']}, url string, text string")
-    texts = parsed.where("article IS NOT NULL").select("page_id", "url", F.col("article").alias("text")).unionByName(rest)
+    rest = _without(parsed.where(undecided), suffixes.where("open").join(repeated, ["host", "start"], "left_semi"))
+    texts = parsed.where(~undecided).select("page_id", "url", F.coalesce("article", F.lit("")).alias("text")).unionByName(rest)
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -30,6 +30,21 @@ def test_pages_of_the_table(spark):
         assert got[r["page_id"]] == "\n".join(" ".join(b) for b in blocks if b)
 
 
+def texts_of(spark, rows):
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return sorted((r["page_id"], r["text"]) for r in main_texts(pages).collect())
+
+
+# The pages of the next test are made up.
+MENU = "<div>home news sports weather travel money culture opinion contact</div>"
+
+
+def test_text_outside_marked_articles_is_compared_too(spark):
+    rows = [(1, "http://a.example/1", f"{MENU}<p>the long story of this page</p><article>Read more</article><p>its end</p>"),
+            (2, "http://a.example/2", f"{MENU}<article>Another story</article>")]
+    assert texts_of(spark, rows) == [(1, "the long story of this page\nRead more\nits end"), (2, "Another story")]
+
+
 def test_repeated_runs_go_where_no_article_is_marked(spark):
     # Pages made up for the test.
     menu = "<div>home news sports weather travel money culture opinion contact</div>"
