@@ -3,9 +3,13 @@
 Parsing splits a page into blocks of text.  Where the page marks articles, their blocks belong to
 the main text, reprinted passages included.  All other text has to be told from the host's
 boilerplate: the token streams of all pages of a host are compared suffix by suffix, every stretch
-of ``RUN`` tokens that starts suffixes of two or more pages is boilerplate, and the runs that
+of ``RUN`` tokens that starts suffixes of pages with different texts is boilerplate, and the runs that
 remain are kept.
 
+A host may print one article at several addresses.  What such copies share is no boilerplate, so pages
+are compared twice: first by all their text, then by what the first comparison leaves of it.  A stretch
+goes only if it stands on pages that differ both times.
+
 Suffixes only need to be in order up to ``RUN`` tokens, so Spark groups them by that much of
 their start instead of building one array per host: a host may hold any share of all pages, and
 equal suffixes are counted before they are shuffled.  Menus, forms, adverts, notices, comments
@@ -20,6 +24,7 @@ from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,7 +138,8 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "page_id": part.column("page_id"), "url": part.column("url"), "row": range(row, row + len(found)),
                 "article": pa.array([a for a, _, _ in found], pa.string()),
                 "around": pa.array([b for _, b, _ in found], pa.list_(pa.string())),
-                "kinds": pa.array([k for _, _, k in found], pa.string())})
+                "kinds": pa.array([k for _, _, k in found], pa.string()),
+                "content": pa.array([digest(main_text(*f, set())) for f in found], pa.int64())})
             row += len(found)
 
 
@@ -155,21 +161,26 @@ def main_text(article: str | None, around: list[str], kinds: str, repeated: set[
     return "\n".join(block for kind, block in blocks if block and kind != NAMED)
 
 
+def digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - (1 << 63)
+
+
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [main_text(a.as_py(), b.as_py(), k.as_py(), set(r.as_py() or ()))
                  for a, b, k, r in zip(*map(batch.column, ("article", "around", "kinds", "repeated")))]
         yield pa.RecordBatch.from_pydict({
-            "page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string())})
+            "page_id": batch.column("page_id"), "url": batch.column("url"), "row": batch.column("row"),
+            "text": pa.array(texts, pa.string()), "content": pa.array(map(digest, texts), pa.int64())})
 
 
 def _without(pages: DataFrame, runs: DataFrame) -> DataFrame:
-    """(page_id, url, text) of parsed pages without the runs that start at (row, at)."""
+    """(page_id, url, row, text, content) of parsed pages without the runs that start at (row, at)."""
     kind = pages.schema["page_id"].dataType.simpleString()
     covered = runs.groupBy(F.col("row").alias("of")).agg(F.collect_set("at").alias("repeated"))
     return pages.join(covered, pages["row"] == covered["of"], "left").select(
-        "page_id", "url", "article", "around", "kinds", "repeated").mapInArrow(
-        _remove, f"page_id {kind}, url string, text string")
+        "page_id", "url", "row", "article", "around", "kinds", "repeated").mapInArrow(
+        _remove, f"page_id {kind}, url string, row long, text string, content long")
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -177,20 +188,29 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     White space inside a block becomes one space, and blocks are joined by line breaks.  A null,
     empty or textless page has an empty text.  Pages without a host form one host; repeated
-    rows return one row each and are two pages to the comparison; other columns are ignored.
+    rows return one row each and are one page to the comparison; other columns are ignored.
     """
     kind = {f.name: f.dataType.simpleString() for f in pages.schema}
     parsed = store(pages.select("page_id", "url", "html").mapInArrow(
         _parse, f"page_id {kind['page_id']}, url string, row long, article string, around array<string>, "
-        "kinds string"), "pages")
+        "kinds string, content long"), "pages")
     undecided = F.contains("kinds", F.lit(OPEN))
     tokens = F.split(F.array_join("around", " "), " ")
-    suffixes = parsed.select("row", undecided.alias("open"), F.coalesce(F.expr("try_parse_url(url, 'HOST')"), F.lit("")).alias(
+    suffixes = parsed.select("row", "content", undecided.alias("open"), F.coalesce(F.expr("try_parse_url(url, 'HOST')"), F.lit("")).alias(
         "host"), tokens.alias("tokens")).where(F.size("tokens") >= RUN).select(
-        "row", "open", "host", F.posexplode(F.transform(F.sequence(F.lit(1), F.size("tokens") - RUN + 1), lambda i: F.xxhash64(
+        "row", "content", "open", "host", F.posexplode(F.transform(F.sequence(F.lit(1), F.size("tokens") - RUN + 1), lambda i: F.xxhash64(
             F.slice("tokens", i, RUN)))).alias("at", "start"))
-    repeated = suffixes.groupBy("host", "start").agg(F.min("row").alias("a"), F.max("row").alias("b")).where("a < b")
-    rest = _without(parsed.where(undecided), suffixes.where("open").join(repeated, ["host", "start"], "left_semi"))
+    # The text of pages without unnamed blocks is settled: it counts in both comparisons.
+    settled = F.when(~F.col("open"), F.col("content"))
+    repeated = store(suffixes.groupBy("host", "start").agg(
+        F.min("content").alias("a"), F.max("content").alias("b"), F.min(settled).alias("low"), F.max(settled).alias("high"))
+        .where("a < b").drop("a", "b"), "repeated-runs")
+    runs = store(suffixes.where("open").join(repeated, ["host", "start"], "left_semi").select("row", "host", "start", "at"), "runs")
+    pages_left = parsed.where(undecided)
+    left = _without(pages_left, runs).select("row", "content")
+    boilerplate = runs.join(left, "row").groupBy("host", "start").agg(F.min("content").alias("a"), F.max("content").alias("b")).join(
+        repeated, ["host", "start"]).where(F.least("a", "low") < F.greatest("b", "high"))
+    rest = _without(pages_left, runs.join(boilerplate, ["host", "start"], "left_semi")).select("page_id", "url", "text")
     texts = parsed.where(~undecided).select("page_id", "url", F.coalesce("article", F.lit("")).alias("text")).unionByName(rest)
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 

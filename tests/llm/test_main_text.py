@@ -35,7 +35,7 @@ def texts_of(spark, rows):
     return sorted((r["page_id"], r["text"]) for r in main_texts(pages).collect())
 
 
-# The pages of the next test are made up.
+# The pages of the next two tests are made up.
 MENU = "<div>home news sports weather travel money culture opinion contact</div>"
 
 
@@ -45,6 +45,15 @@ def test_text_outside_marked_articles_is_compared_too(spark):
     assert texts_of(spark, rows) == [(1, "the long story of this page\nRead more\nits end"), (2, "Another story")]
 
 
+def test_copies_keep_their_article(spark):
+    story = "a story that the host prints at two addresses and that both of them keep"
+    other = "<div>about imprint privacy terms jobs press partners help accessibility</div>"
+    rows = [(1, "http://a.example/1", f"{MENU}<p>{story}</p>"), (1, "http://a.example/1", f"{MENU}<p>{story}</p>"),
+            (2, "http://a.example/2", f"{other}<p>{story}</p>"),
+            (3, "http://a.example/3", f"{MENU}<p>something else</p>"), (4, "http://a.example/4", f"{other}<p>fourth text</p>")]
+    assert texts_of(spark, rows) == [(1, story), (1, story), (2, story), (3, "something else"), (4, "fourth text")]
+
+
 def test_repeated_runs_go_where_no_article_is_marked(spark):
     # Pages made up for the test.
     menu = "<div>home news sports weather travel money culture opinion contact</div>"
