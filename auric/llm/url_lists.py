@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Host and path, behind a scheme and a user's name and before a query; a backslash counts as a slash.
+URL = r"^[A-Za-z][A-Za-z0-9+.-]*:[/\\]{2,}(?:[^/\\?#]*@)?(\[[^\]/\\?#]*\]|[^/\\?#:]*)(?::[^/\\?#]*)?([^?#]*)"
+
 
 def list_intervals(entries: DataFrame) -> DataFrame:
     """(pattern, since, until) from (pattern, listed, dated): when each pattern was listed.
@@ -29,13 +32,16 @@ def list_intervals(entries: DataFrame) -> DataFrame:
 
 
 def covering_patterns(url: Column) -> Column:
-    """All patterns that cover ``url``: its host's domains, and the host with each start of the path."""
-    def part(name: str) -> Column:
-        return F.coalesce(F.call_function("try_parse_url", url, F.lit(name)), F.lit(""))
+    """All patterns that cover ``url``: its host's domains, and the host with each start of the path.
+
+    URLs are cut as leniently as browsers do, which also follow those with characters that no URL should hold.
+    """
+    def part(group: int) -> Column:
+        return F.coalesce(F.regexp_extract(F.trim(F.translate(url, "\t\r\n", "")), URL, group), F.lit(""))
 
-    labels = F.split(F.lower(part("HOST")), r"\.")
+    labels = F.split(F.lower(part(1)), r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    steps = F.filter(F.split(F.lower(part("PATH")), "/"), lambda s: s != "")
+    steps = F.filter(F.split(F.lower(part(2)), r"[/\\]"), lambda s: s != "")
     paths = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda i: F.concat_ws(
         "/", F.array_join(labels, "."), F.slice(steps, 1, i)))
     return F.array_distinct(F.concat(domains, paths))

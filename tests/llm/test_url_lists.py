@@ -39,6 +39,16 @@ def test_captures_match_a_replay_of_the_list(spark):
     assert {tuple(r) for r in got} == {(i, u, f, *judged(u, f, entries)) for i, u, f in captures}
 
 
+def test_urls_that_break_the_rules_are_judged(spark):
+    urls = ["http://bad.example/a|b", "http://bad.example/a b", "http://bad.example/%zz", "http://my_host.bad.example/",
+            "http://me:pw@bad.example:80\\a?b", "http://good.example/p|q/r", "http://good.example/?http://bad.example/"]
+    captures = spark.createDataFrame([(i, u, START) for i, u in enumerate(urls)], "page_id long, url string, fetched timestamp")
+    entries = spark.createDataFrame([("bad.example", True, START), ("good.example/p|q", True, START)],
+                                    "pattern string, listed boolean, dated timestamp")
+    found = {r["page_id"]: r["pattern"] for r in judge_captures(captures, entries).collect()}
+    assert found == dict.fromkeys(range(5), "bad.example") | {5: "good.example/p|q", 6: None}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, START), (2, "not a url", START), (3, "http://a.example", None), (None, "http://a.example", START),
             (4, "http://a.example", START), (4, "http://a.example", START)]
