@@ -49,9 +49,15 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Whole documents, as often as the mix takes their words, rounded."""
-    copies = mixing.mix_sources(docs).groupBy("doc_id").agg(
-        F.max(F.round(F.try_divide("taken", "size"))).cast("int").alias("copies")).where("copies > 0")
+    """Whole documents, as often as the mix takes their words.
+
+    A part of a document becomes a whole copy with that probability, drawn by a hash of its id, so
+    sources meet their targets on average however long their documents are.
+    """
+    share = F.max(F.try_divide("taken", "size"))
+    draw = F.pmod(F.xxhash64(F.lit("copies"), "doc_id"), F.lit(1 << 32)) / (1 << 32)
+    copies = mixing.mix_sources(docs).groupBy("doc_id").agg(share.alias("share")).select(
+        "doc_id", (F.floor("share") + (draw < F.col("share") % 1).cast("int")).cast("int").alias("copies")).where("copies > 0")
     taken = docs.join(copies, "doc_id").select(*[docs[c] for c in docs.columns], F.explode(
         F.array_repeat(F.lit(0), F.col("copies"))).alias("copy")).select(*docs.columns)
     return taken.unionByName(docs.where("doc_id IS NULL"))

@@ -1,6 +1,9 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from auric.llm import mixing
 from tests.conftest import sf_dir
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -23,6 +26,16 @@ def test_run_encodes_the_corpus(spark):
     assert found.count() > 50 and found.where("NOT decodes").count() == 0
 
 
+def test_sources_of_long_documents_meet_their_target(spark):
+    # 60 of 200 equally long documents are from one source; the many small ones stop at twice their size, which leaves it a third.
+    source = F.when(F.col("id") < 60, "c2").otherwise(F.concat(F.lit("c"), (F.col("id") % 20 + 10).cast("string")))
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.repeat(F.lit("w "), F.lit(70_000)).alias("text"), F.lit("en").alias(
+        "lang"), source.alias("source"), F.lit(140_000).cast("long").alias("n_chars"))
+    target = mixing.mix_sources(docs).where("doc_id = 0").first()["target"] / 70_000
+    taken = corpus_pipeline.mix_to_weights(spark, docs, "").where("source = 'c2'").count()
+    assert target < 30 and abs(taken - target) < 10
+
+
 def test_copies_of_a_document_differ_in_their_pieces(spark):
     text = "the international organisation of understanding neighbours " * 5
     docs = spark.createDataFrame([(1, text, "en", "a", 1)] * 2 + [(None, text, "en", "a", 1)] * 2, COLUMNS)
