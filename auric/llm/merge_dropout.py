@@ -45,6 +45,10 @@ NEVER, GONE = 1 << 40, -1
 PLACE, CANDIDATE, SEED = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F
 
 
+def packed(ids: tuple[int, ...]) -> bytes:
+    return array("i", ids).tobytes()
+
+
 class MergeCodec:
     """Encodes and decodes texts with a BPE model file of the sentencepiece library."""
 
@@ -70,7 +74,8 @@ class MergeCodec:
         self.usual: dict[str, int] = {}
         #: The segmentation that also skips a candidate, by the number of the one that does not and the candidate's.
         self.varied: dict[int, int] = {}
-        self.words, self.ids = [""], [()]
+        #: Ids are kept as bytes, which take a third of the memory of tuples.
+        self.words, self.ids = [""], [b""]
         self.candidates, self.skipped = np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64)
 
     def _skips(self, keys: np.ndarray, candidate: int | np.ndarray) -> np.ndarray:
@@ -180,7 +185,7 @@ class MergeCodec:
                 ids, candidates = self._merge_in_step(part, lambda rows, candidate: (bits[rows] >> candidate & 1).astype(bool))
                 numbers[own] = np.arange(len(self.ids), len(self.ids) + len(own))
                 self.words += part
-                self.ids += ids
+                self.ids += map(packed, ids)
                 self.candidates = np.concatenate([self.candidates, candidates])
                 self.skipped = np.concatenate([self.skipped, bits])
         return numbers
@@ -194,8 +199,8 @@ class MergeCodec:
             self.varied.update(zip(new, made.tolist()))
         return np.fromiter(map(self.varied.__getitem__, wanted), dtype=np.int64, count=len(wanted))
 
-    def _merge_all(self, words: list[str], keys: np.ndarray) -> list[tuple[int, ...]]:
-        """The ids of each occurrence of a word, with the skips of its own key."""
+    def _merge_all(self, words: list[str], keys: np.ndarray) -> list[bytes]:
+        """The packed ids of each occurrence of a word, with the skips of its own key."""
         if len(self.ids) > KEPT_WORDS:
             self._forget()
         new = set(words) - self.usual.keys()
@@ -213,10 +218,10 @@ class MergeCodec:
         medium = [i for i in long if len(words[i]) <= WIDTHS[-1]]
         for own in (medium[at:at + 50_000] for at in range(0, len(medium), 50_000)):
             for i, found in zip(own, self._merge_many([words[i] for i in own], keys[own])):
-                ids[i] = found
+                ids[i] = packed(found)
         for i in long:
             if len(words[i]) > WIDTHS[-1]:
-                ids[i] = self._merge_long(words[i], int(keys[i]))
+                ids[i] = packed(self._merge_long(words[i], int(keys[i])))
         return ids
 
     def encode_all(self, texts: list[str], documents: np.ndarray | None = None) -> list[array]:
@@ -233,7 +238,7 @@ class MergeCodec:
         place = np.arange(sizes.sum()) - np.repeat(ends - sizes, sizes)
         own = documents + np.uint64(self.seed * SEED % 2**64)
         ids = self._merge_all(list(chain.from_iterable(split)), np.repeat(own, sizes) + place.astype(np.uint64) * np.uint64(PLACE))
-        return [array("i", chain.from_iterable(ids[end - size:end])) for size, end in zip(sizes.tolist(), ends.tolist())]
+        return [array("i", b"".join(ids[end - size:end])) for size, end in zip(sizes.tolist(), ends.tolist())]
 
     def decode(self, ids) -> str:
         """The text that ``encode`` was given."""

@@ -6,7 +6,7 @@ import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from auric.llm.merge_dropout import VOCABULARY, MergeCodec, encode_documents
+from auric.llm.merge_dropout import VOCABULARY, MergeCodec, encode_documents, packed
 from tests.conftest import sf_dir
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -42,7 +42,7 @@ def test_every_occurrence_draws_its_own_skips():
 def test_kept_segmentations_equal_fresh_ones():
     words = [w for t in texts()[:20] for w in t.split()]
     keys = np.arange(len(words), dtype=np.uint64) * np.uint64(12345678912345)
-    assert VARIED._merge_all(words, keys) == [VARIED._merge_long(w, int(k)) for w, k in zip(words, keys)]
+    assert VARIED._merge_all(words, keys) == [packed(VARIED._merge_long(w, int(k))) for w, k in zip(words, keys)]
 
 
 def test_both_agendas_agree():
