@@ -26,6 +26,8 @@ from auric.session import store
 BUCKET = 1 << 18
 #: Groups with more than this share of all rows are looked up apart; there are at most so many.
 HOT_GROUPS = 4096
+#: Words of 64 bits in the map of the texts to compare.
+MAP_WORDS = 1 << 20
 UNSEEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -130,13 +132,24 @@ def screen(texts: DataFrame, filters: DataFrame, buckets: int, slices: int = 1)
     return keys.groupBy("bucket", "slice").cogroup(copies.groupBy("bucket", "slice")).applyInPandas(positives, "digest binary")
 
 
+def _likely(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``key`` isn't in ``wanted``, by a bit map of bounded size."""
+    word, bit = F.pmod("key", F.lit(MAP_WORDS)), F.shiftrightunsigned("key", 58).cast("int")
+    marks = wanted.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    marked = rows.join(F.broadcast(marks), word == marks["word"])
+    return marked.where(F.getbit("bits", bit) == 1).drop("word", "bits")
+
+
 def _same_bytes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(digest, home) of the ``pairs`` of a stored and a new row whose texts have equal bytes."""
-    ids = F.explode(F.array(F.xxhash64("stored.doc_id"), F.xxhash64("last.doc_id")))
-    wanted = store(pairs.select("digest", "home", ids.alias("id")), "compared")
-    texts = docs.select(_digest().alias("digest"), F.xxhash64("doc_id").alias("id"), "text").join(wanted, ["digest", "id"])
-    return texts.groupBy("digest", "home").agg(F.min("text").alias("least"), F.max("text").alias("most")).where(
-        "least = most").select("digest", "home")
+    """(digest, home) of the ``pairs`` of a stored and a new row whose texts have equal bytes.
+
+    Only texts that are likely to be compared leave the scan.
+    """
+    keys = F.explode(F.array(*[F.xxhash64("digest", side) for side in ("stored.doc_id", "last.doc_id")]))
+    wanted = store(pairs.select("digest", "home", keys.alias("key")), "compared")
+    read = docs.select(F.xxhash64(_digest(), "doc_id").alias("key"), "text")
+    return _likely(read, wanted).join(wanted, "key").groupBy("digest", "home").agg(
+        F.min("text").alias("least"), F.max("text").alias("most")).where("least = most").select("digest", "home")
 
 
 def _known(groups: DataFrame, docs: DataFrame, snapshots: list[tuple[DataFrame, DataFrame, int]]) -> DataFrame:
