@@ -128,9 +128,13 @@ def trim_text(df: DataFrame, null_text: str | None = None, exclude: Iterable[str
     return df.select(*out)
 
 
+def clean_values(df: DataFrame, keywords: Iterable[str] = DATE_KEYWORDS,
+                 exclude: Iterable[str] = (), null_text: str | None = None) -> DataFrame:
+    """The last two silver rules, for rows that are distinct already: dates, then text."""
+    return trim_text(coerce_dates(df, keywords, exclude), null_text=null_text, exclude=date_columns(df, keywords, exclude))
+
+
 def clean_table(df: DataFrame, keywords: Iterable[str] = DATE_KEYWORDS,
                 exclude: Iterable[str] = (), null_text: str | None = None) -> DataFrame:
     """The silver rule: names, then duplicates, then dates, then text."""
-    named = normalize_columns(df)
-    parsed = coerce_dates(dedup_rows(named), keywords, exclude)
-    return trim_text(parsed, null_text=null_text, exclude=date_columns(named, keywords, exclude))
+    return clean_values(dedup_rows(normalize_columns(df)), keywords, exclude, null_text)

@@ -10,10 +10,14 @@ for inputs with a fixed size bound (a lookup table that does not grow with the d
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Words in the map of keys that ``rows_with_keys`` sends to the scan (16 MB at most).
+MAP_WORDS = 1 << 20
+
 
 def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
@@ -52,10 +56,37 @@ def star_join(fact: DataFrame, dim: DataFrame, on: str) -> DataFrame:
 def preaggregated_join(left: DataFrame, child: DataFrame, on: str | Sequence[str], *aggs) -> DataFrame:
     """Reduce ``child`` to one row per key, then left-join it, so it cannot multiply rows."""
     ks = _keys(on)
-    reduced = child.where(F.col(ks[0]).isNotNull()).groupBy(*ks).agg(*aggs)
+    reduced = child.where(reduce(Column.__and__, [F.col(k).isNotNull() for k in ks])).groupBy(*ks).agg(*aggs)
     return left_enrich(left, reduced, ks)
 
 
+def _same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    return reduce(Column.__and__, [left[k].eqNullSafe(right[k]) for k in keys])
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], hashed: Sequence[str] | None = None) -> DataFrame:
+    """The rows whose columns ``on`` equal some row of ``keys``, null equal to null.
+
+    Meant for few keys and many rows.  A bit map of the keys' hashes goes to the scan, at most
+    ``MAP_WORDS`` words of 64 bits whatever the number of keys, so that most other rows are never
+    shuffled.  ``hashed`` names the columns to hash, if not all of ``on`` (floating-point zeros that
+    are equal may have different hashes).
+    """
+    key = F.xxhash64(*(hashed or on))
+    word, bit = F.pmod(key, F.lit(MAP_WORDS)), F.shiftrightunsigned(key, 58).cast("int")
+    marks = keys.groupBy(word.alias("__word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("__bits"))
+    likely = rows.join(F.broadcast(marks), word == marks["__word"]).where(F.getbit("__bits", bit) == 1).select(*rows.columns)
+    wanted = keys.select(*on)
+    return likely.join(wanted, _same(likely, wanted, on), "left_semi")
+
+
+def rows_without_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose columns ``on`` equal no row of ``keys``, null equal to null."""
+    wanted = keys.select(*on)
+    return rows.join(wanted, _same(rows, wanted, on), "left_anti")
+
+
 def salted_lookup(left: DataFrame, right: DataFrame, key: str, columns: Sequence[str],
                   salt_from: Sequence[str], buckets: int = 16) -> DataFrame:
     """Left join of a large, skewed table to a lookup with one row per ``key``.

@@ -7,10 +7,8 @@ A keyed table lives at a path.  ``merge_into`` folds a batch into it and replace
   earlier row, and replaying a batch under its own export number changes nothing.
 * ``mode="first"`` inserts only keys not yet stored; stored rows stay as they are.
 
-The merged result is checkpointed to the session's checkpoint directory (so the write reads
-the checkpoint, not the files it replaces) and swapped in with ``replace_table``: written
-beside the stored table, then renamed into place, so a failure at any point leaves a whole
-table and the next run finishes or redoes the merge.
+Only the parts of the table that hold keys of the batch are read and written again, and a run that
+stops part way leaves a whole table (see ``auric.sources.keyed``).
 
 ``append_fact_batch`` grows the item fact from a batch of raw item rows without recomputing
 earlier batches.  Raw rows already seen (exact copies, nulls equal) are dropped by an anti
@@ -23,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auric.operators.clean import clean_table, data_columns, dedup_rows, normalize_columns
-from auric.operators.keyed import first_by_key, merge_first, merge_last
+from auric.operators.joins import rows_without_keys
+from auric.operators.keyed import first_by_key, merge_last
 from auric.plans.retail import Lake, drop_seq, item_fact, payments_rollup
 from auric.session import checkpoint_root, work_root
-from auric.sources.tables import EXPORT, ROW_SEQ, read_table, recover_table, replace_table, table_path, write_table
+from auric.sources.keyed import finish_change, replace_keys, stored_keys
+from auric.sources.tables import EXPORT, ROW_SEQ, read_table, table_path, write_table
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -48,21 +48,22 @@ def merge_into(spark: SparkSession, path: str, batch: DataFrame, keys, mode: str
     File order starts anew with every export, so each needs a number of its own, in order of
     time; slices of one export share it.
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
     batch = batch.withColumn(EXPORT, F.lit(export).cast("long"))
-    if recover_table(spark, path):
-        stored = read_table(spark, path, file_order=True)
-        if [(f.name, f.dataType) for f in stored.schema] != [(f.name, f.dataType) for f in batch.schema]:
-            raise ValueError(f"stored table at {path} has schema {stored.schema.simpleString()}, "
+    stored = batch.limit(0)
+    if finish_change(spark, path):
+        table = read_table(spark, path, file_order=True)
+        if [(f.name, f.dataType) for f in table.schema] != [(f.name, f.dataType) for f in batch.schema]:
+            raise ValueError(f"stored table at {path} has schema {table.schema.simpleString()}, "
                              f"the batch has {batch.schema.simpleString()}")
-    else:
-        stored = spark.createDataFrame([], batch.schema)
+        stored = stored_keys(spark, path, batch.select(*keys).distinct())
     if mode == "last":
-        merged = merge_last(stored, batch, keys, [EXPORT, ROW_SEQ])
+        changed = merge_last(stored, batch, keys, [EXPORT, ROW_SEQ])
     elif mode == "first":
-        merged = merge_first(stored, batch, keys)
+        changed = rows_without_keys(first_by_key(batch, keys), stored, keys)
     else:
         raise ValueError(f"unknown merge mode {mode!r}")
-    replace_table(materialize(merged), path)
+    replace_keys(changed, path, keys)
     return read_table(spark, path, file_order=True)
 
 

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 ROW_SEQ = "_row_seq"
 #: Which export a row of an upserted table came with; it comes before the file order.
 EXPORT = "_export"
+#: The part of a keyed table that a row lies in (see ``auric.sources.keyed``).
+PART = "_part"
 
 
 def table_path(root: str, name: str) -> str:
@@ -55,7 +57,7 @@ def with_file_order(df: DataFrame) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, file_order: bool = False) -> DataFrame:
     """Load a layer table; with ``file_order`` attach ``_row_seq``."""
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(path).drop(PART)
     if file_order:
         return with_file_order(df)
     return df.drop(ROW_SEQ, EXPORT)
@@ -86,25 +88,25 @@ def list_tables(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     return sorted(out)
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
-def _rename(fs, old, new) -> None:
+def rename(fs, old, new) -> None:
     if not fs.rename(old, new):
         raise OSError(f"could not rename {old} to {new}")
 
 
 def recover_table(spark: SparkSession, path: str) -> bool:
     """Finish an interrupted ``replace_table``; return whether a table exists at ``path``."""
-    fs, p, jvm = _fs(spark, path)
+    fs, p, jvm = filesystem(spark, path)
     if fs.exists(p):
         return True
     staged = jvm.org.apache.hadoop.fs.Path(path + ".staging")
     if fs.exists(jvm.org.apache.hadoop.fs.Path(path + ".staging/_SUCCESS")):
-        _rename(fs, staged, p)
+        rename(fs, staged, p)
         return True
     return False
 
@@ -124,7 +126,7 @@ def replace_table(df: DataFrame, path: str) -> None:
     ``df`` must not read from ``path`` lazily: checkpoint it first.
     """
     spark = df.sparkSession
-    fs, p, jvm = _fs(spark, path)
+    fs, p, jvm = filesystem(spark, path)
     staged = path + ".staging"
     df.write.mode("overwrite").parquet(staged)
     previous = None
@@ -133,8 +135,8 @@ def replace_table(df: DataFrame, path: str) -> None:
         while fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}.previous-{n}")):
             n += 1
         previous = jvm.org.apache.hadoop.fs.Path(f"{path}.previous-{n}")
-        _rename(fs, p, previous)
-    _rename(fs, jvm.org.apache.hadoop.fs.Path(staged), p)
+        rename(fs, p, previous)
+    rename(fs, jvm.org.apache.hadoop.fs.Path(staged), p)
     if previous is not None and path in _SWAPPED_THIS_RUN:
         fs.delete(previous, True)
     _SWAPPED_THIS_RUN.add(path)
