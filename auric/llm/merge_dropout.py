@@ -16,10 +16,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import chain, count
+from itertools import chain, compress, count
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 VOCABULARY = "piece_bpe_32k.model"
 DROPOUT = 0.1
 #: Texts encoded together.
-SLICE = 2000
-#: Segmentations kept per worker before it starts afresh.
+SLICE = 500
+#: Segmentations kept per worker before those of little use are dropped.
 KEPT_WORDS = 600_000
 #: Longer words are merged anew each time.  A word has at most three candidates a letter, and 64 bits name the skipped ones.
 KEPT_LETTERS = 20
@@ -40,12 +40,12 @@ KEPT_LETTERS = 20
 WIDTHS = (8, 12, 20, 40)
 WORD = re.compile(r" *[^ \n]+| +|\n")
 #: A pair that forms no piece, and a place whose letter went into a part to its left.
-NEVER, GONE = 1 << 40, -1
+NEVER, GONE = 1 << 30, -1
 #: Odd factors that spread places, candidates and seeds over 64 bits.
 PLACE, CANDIDATE, SEED = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F
 
 
-def packed(ids: tuple[int, ...]) -> bytes:
+def packed(ids: Iterable[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
@@ -67,16 +67,30 @@ class MergeCodec:
         self.byte = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         self.output = {i: piece.encode() for piece, i in pieces.items()} | {i: bytes([b]) for b, i in self.byte.items()}
         self.seed, self.bound = seed, np.uint64(dropout * 2**53)
-        self._forget()
-
-    def _forget(self) -> None:
-        """Start without kept segmentations; number 0 stands for words that are too long to keep."""
+        #: The number of the usual segmentation of a word; 0 stands for words that are too long to keep.
         self.usual: dict[str, int] = {}
-        #: The segmentation that also skips a candidate, by the number of the one that does not and the candidate's.
-        self.varied: dict[int, int] = {}
+        #: The segmentations that also skip a candidate, by the number of the one that does not and the candidate's.
+        self.varied_keys, self.varied = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
         #: Ids are kept as bytes, which take a third of the memory of tuples.
         self.words, self.ids = [""], [b""]
         self.candidates, self.skipped = np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64)
+        self.uses = np.zeros(1, dtype=np.int64)
+
+    def _forget(self) -> None:
+        """Keep the half of the segmentations that was used most lately.
+
+        Every use of a segmentation also used those it was varied from, so these are kept with it.
+        """
+        least = max(2, int(np.partition(self.uses, -KEPT_WORDS // 2)[-KEPT_WORDS // 2]) + 1)
+        kept = self.uses >= least
+        kept[0] = True
+        number = kept.cumsum() - 1
+        self.usual = {w: int(number[n]) for w, n in self.usual.items() if n and kept[n]}
+        self.words, self.ids = list(compress(self.words, kept)), list(compress(self.ids, kept))
+        self.candidates, self.skipped, self.uses = self.candidates[kept], self.skipped[kept], self.uses[kept] // 2
+        held = kept[self.varied]
+        keys = self.varied_keys[held]
+        self.varied_keys, self.varied = number[keys >> 6] << 6 | keys & 63, number[self.varied[held]]
 
     def _skips(self, keys: np.ndarray, candidate: int | np.ndarray) -> np.ndarray:
         """Whether the keyed hash drops the candidate of this number, for the key of each occurrence."""
@@ -87,17 +101,17 @@ class MergeCodec:
 
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that each pair of neighbours forms, or ``NEVER``."""
-        keys = np.where((left >= 0) & (right >= 0), left << 32 | right, -1)
+        keys = np.where((left >= 0) & (right >= 0), left.astype(np.int64) << 32 | right, -1)
         at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        return np.where(self.pair_keys[at] == keys, self.pair_pieces[at], NEVER)
+        return np.where(self.pair_keys[at] == keys, self.pair_pieces[at], NEVER).astype(np.int32)
 
-    def _merge_many(self, words: list[str], keys: np.ndarray) -> list[tuple[int, ...]]:
-        """The ids of words of similar length, each with the skips of its own key."""
+    def _merge_many(self, words: list[str], keys: np.ndarray) -> list[bytes]:
+        """The packed ids of words of similar length, each with the skips of its own key."""
         return self._merge_in_step(words, lambda rows, candidate: self._skips(keys[rows], candidate))[0]
 
     def _merge_in_step(self, words: list[str], skips: Callable[[np.ndarray, int], np.ndarray]
-                       ) -> tuple[list[tuple[int, ...]], np.ndarray]:
-        """The ids of words of similar length and how many candidates each had.
+                       ) -> tuple[list[bytes], np.ndarray]:
+        """The packed ids of words of similar length and how many candidates each had.
 
         One agenda entry of each word is taken at a time; ``skips`` tells for some of the words
         whether they skip the candidate of a number.
@@ -107,17 +121,22 @@ class MergeCodec:
         """
         width = max(map(len, words))
         letters, place = np.unique(np.array(words, dtype=f"<U{width}").view(np.uint32), return_inverse=True)
-        known = np.array([self.order.get(chr(c), -2 - int(c)) if c else GONE for c in letters], dtype=np.int64)
+        known = np.array([self.order.get(chr(c), -2 - int(c)) if c else GONE for c in letters], dtype=np.int32)
+        place = place.reshape(-1, width)
         # NUL also pads short words; a real one is put back by its word's length.
-        parts = np.full((len(words), width + 1), GONE, dtype=np.int64)
-        parts[:, :width] = known[place].reshape(-1, width)
+        parts = np.full((len(words), width + 1), GONE, dtype=np.int32)
+        parts[:, :width] = known[place]
         length = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         column = np.arange(width + 1)
         parts[(parts == GONE) & (column < length[:, None])] = -2
         after = np.where(column + 1 < length[:, None], column + 1, width)
         before = np.broadcast_to(column - 1, parts.shape).copy()
-        agenda = np.full(parts.shape, NEVER)
-        agenda[:, :width] = self._pairs(parts[:, :width], parts[:, 1:])
+        agenda = np.full(parts.shape, NEVER, dtype=np.int32)
+        if len(letters) ** 2 < parts.size:  # fewer pairs of different letters than places
+            formed = self._pairs(known[:, None], known)
+            agenda[:, :width - 1] = formed[place[:, :-1], place[:, 1:]]
+        else:
+            agenda[:, :width] = self._pairs(parts[:, :width], parts[:, 1:])
         rows, taken = np.arange(len(words)), np.zeros(len(words), dtype=np.int64)
         for candidate in count():
             at = agenda[rows].argmin(axis=1)
@@ -138,13 +157,15 @@ class MergeCodec:
             inner = first >= 0
             agenda[row[inner], first[inner]] = self._pairs(parts[row[inner], first[inner]], piece[inner])
         kept = parts != GONE
-        ends = kept.sum(axis=1).cumsum().tolist()
+        ends = kept.sum(axis=1).cumsum()
         flat = parts[kept]
-        ids = np.where(flat >= 0, self.by_rank[np.maximum(flat, 0)], flat).tolist()
-        spelled = set(np.flatnonzero((parts <= -2).any(axis=1)).tolist())
-        return [tuple(ids[a:b]) if i not in spelled else tuple(
-            x for part in ids[a:b] for x in ([part] if part >= 0 else [self.byte[c] for c in chr(-2 - part).encode()]))
-            for i, (a, b) in enumerate(zip([0, *ends], ends))], taken
+        ids = np.where(flat >= 0, self.by_rank[np.maximum(flat, 0)], flat).astype(np.int32)
+        held, bounds = ids.tobytes(), [0, *(4 * ends).tolist()]
+        found = [held[a:b] for a, b in zip(bounds, bounds[1:])]
+        for i in np.flatnonzero((parts <= -2).any(axis=1)).tolist():
+            found[i] = packed(x for part in array("i", found[i]) for x in (
+                [part] if part >= 0 else [self.byte[c] for c in chr(-2 - part).encode()]))
+        return found, taken
 
     def _merge_long(self, word: str, key: int) -> tuple[int, ...]:
         """The ids of one word of any length; a heap as the agenda keeps the time almost linear."""
@@ -185,19 +206,23 @@ class MergeCodec:
                 ids, candidates = self._merge_in_step(part, lambda rows, candidate: (bits[rows] >> candidate & 1).astype(bool))
                 numbers[own] = np.arange(len(self.ids), len(self.ids) + len(own))
                 self.words += part
-                self.ids += map(packed, ids)
+                self.ids += ids
                 self.candidates = np.concatenate([self.candidates, candidates])
                 self.skipped = np.concatenate([self.skipped, bits])
         return numbers
 
     def _skipping(self, numbers: np.ndarray, candidate: int) -> np.ndarray:
         """The segmentations that skip one more candidate than those given."""
-        wanted = (numbers << 6 | candidate).tolist()
-        if new := list(set(wanted) - self.varied.keys()):
-            of = np.array(new) >> 6
+        wanted, place = np.unique(numbers << 6 | candidate, return_inverse=True)
+        at = np.searchsorted(self.varied_keys, wanted)
+        known = np.append(self.varied_keys, -1)[at] == wanted
+        if not known.all():
+            new = wanted[~known]
+            of = new >> 6
             made = self._learn([self.words[i] for i in of.tolist()], self.skipped[of] | 1 << candidate)
-            self.varied.update(zip(new, made.tolist()))
-        return np.fromiter(map(self.varied.__getitem__, wanted), dtype=np.int64, count=len(wanted))
+            self.varied_keys, self.varied = np.insert(self.varied_keys, at[~known], new), np.insert(self.varied, at[~known], made)
+            at = np.searchsorted(self.varied_keys, wanted)
+        return self.varied[at][place]
 
     def _merge_all(self, words: list[str], keys: np.ndarray) -> list[bytes]:
         """The packed ids of each occurrence of a word, with the skips of its own key."""
@@ -208,17 +233,22 @@ class MergeCodec:
         self.usual.update(dict.fromkeys(new, 0))
         self.usual.update(zip(short, self._learn(short, np.zeros(len(short), dtype=np.int64)).tolist()))
         numbers = np.fromiter(map(self.usual.__getitem__, words), dtype=np.int64, count=len(words))
+        used = [numbers.copy()]
         open_, candidate = np.arange(len(words)), 0
         while len(open_ := open_[self.candidates[numbers[open_]] > candidate]):
             hit = open_[self._skips(keys[open_], candidate)]
-            numbers[hit] = self._skipping(numbers[hit], candidate)
+            varied = self._skipping(numbers[hit], candidate)
+            used.append(varied)
+            numbers[hit] = varied
             candidate += 1
+        self.uses = np.append(self.uses, np.zeros(len(self.ids) - len(self.uses), dtype=np.int64)) + np.bincount(
+            np.concatenate(used), minlength=len(self.ids))
         ids = list(map(self.ids.__getitem__, numbers.tolist()))
         long = np.flatnonzero(numbers == 0).tolist()
         medium = [i for i in long if len(words[i]) <= WIDTHS[-1]]
         for own in (medium[at:at + 50_000] for at in range(0, len(medium), 50_000)):
             for i, found in zip(own, self._merge_many([words[i] for i in own], keys[own])):
-                ids[i] = packed(found)
+                ids[i] = found
         for i in long:
             if len(words[i]) > WIDTHS[-1]:
                 ids[i] = packed(self._merge_long(words[i], int(keys[i])))

@@ -48,7 +48,7 @@ def test_kept_segmentations_equal_fresh_ones():
 def test_both_agendas_agree():
     words = sorted({w for t in texts()[:20] for w in t.split()} | {"日本x", "a\x00b\x00"})
     keys = np.arange(len(words), dtype=np.uint64) * np.uint64(12345678912345)
-    assert VARIED._merge_many(words, keys) == [VARIED._merge_long(w, int(k)) for w, k in zip(words, keys)]
+    assert VARIED._merge_many(words, keys) == [packed(VARIED._merge_long(w, int(k))) for w, k in zip(words, keys)]
 
 
 @settings(max_examples=300, deadline=None)
