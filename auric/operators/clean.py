@@ -14,17 +14,20 @@ one, the position of its first copy.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from auric.functions.dates import parse_timestamp
+from auric.functions.dates import parse_declared, parse_timestamp
 from auric.functions.text import WHITESPACE, strip_ws
 from auric.sources.tables import ROW_SEQ
 
 DATE_KEYWORDS = ("date", "timestamp")
+#: Forms that ``discover_formats`` tries.
+CANDIDATE_FORMATS = ("yyyyMMdd", "dd/MM/yyyy", "MM/dd/yyyy", "dd.MM.yyyy", "dd/MM/yyyy HH:mm", "dd/MM/yyyy HH:mm:ss",
+                     "MM/dd/yyyy HH:mm:ss", "dd.MM.yyyy HH:mm:ss", "dd/MM/yyyy HH:mm:ss.SSSSSS", "yyyyMMddHHmmss")
 
 
 class ColumnCollisionError(ValueError):
@@ -76,20 +79,21 @@ def date_columns(df: DataFrame, keywords: Iterable[str] = DATE_KEYWORDS,
 
 
 def _from_epoch(nanoseconds: Column) -> Column:
-    """Whole microseconds since 1970; null for eight digits, which are a compact date, not a time."""
+    """The time so many nanoseconds after the start of 1970, cut to whole microseconds."""
     whole = F.call_function("div", nanoseconds - F.pmod(nanoseconds, F.lit(1000)), F.lit(1000))
     epoch = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
-    return F.when(~nanoseconds.between(10_000_000, 99_999_999), F.timestamp_add("MICROSECOND", whole, epoch))
+    return F.timestamp_add("MICROSECOND", whole, epoch)
 
 
 def coerce_dates(df: DataFrame, keywords: Iterable[str] = DATE_KEYWORDS,
-                 exclude: Iterable[str] = ()) -> DataFrame:
+                 exclude: Iterable[str] = (), formats: Mapping[str, str] | None = None) -> DataFrame:
     """Parse date-named columns to ``timestamp_ntz`` (unreadable values become null).
 
-    Timestamp columns pass through (as ``timestamp_ntz``); numeric columns are read as epoch
-    nanoseconds, except that compact dates such as 20230507 are as unreadable as their text.
-    Other columns are untouched.
+    ``formats`` declares the form of some columns (see ``parse_declared``), text or whole numbers.
+    Without one, text has to be in ISO form, whole numbers count nanoseconds since 1970, and
+    timestamp columns pass through (as ``timestamp_ntz``).  Other columns are untouched.
     """
+    declared = formats or {}
     chosen = set(date_columns(df, keywords, exclude))
     types = dict(df.dtypes)
     out = []
@@ -98,7 +102,9 @@ def coerce_dates(df: DataFrame, keywords: Iterable[str] = DATE_KEYWORDS,
             out.append(q(c))
             continue
         t = types[c]
-        if t == "string":
+        if c in declared:
+            out.append(parse_declared(q(c), declared[c]).alias(c))
+        elif t == "string":
             out.append(parse_timestamp(q(c)).alias(c))
         elif t in ("timestamp", "timestamp_ntz", "date"):
             out.append(q(c).cast(T.TimestampNTZType()).alias(c))
@@ -128,13 +134,31 @@ def trim_text(df: DataFrame, null_text: str | None = None, exclude: Iterable[str
     return df.select(*out)
 
 
-def clean_values(df: DataFrame, keywords: Iterable[str] = DATE_KEYWORDS,
-                 exclude: Iterable[str] = (), null_text: str | None = None) -> DataFrame:
+def discover_formats(df: DataFrame, candidates: Iterable[str] = CANDIDATE_FORMATS,
+                     keywords: Iterable[str] = DATE_KEYWORDS) -> dict[str, str]:
+    """The form to declare for each date-named column of text or whole numbers, from one pass over the rows.
+
+    A column gets the form that most of its values fit, the first of ``candidates`` among equals, if
+    more values fit it than would be read without a declared form.
+    """
+    chosen = [c for c in date_columns(df, keywords) if dict(df.dtypes)[c] in ("string", "bigint", "int")]
+    tried = list(candidates)
+    if not chosen:
+        return {}
+    counts = df.select(*[F.count(parse_declared(q(c), f)).alias(f"{i}_{n}") for i, c in enumerate(chosen) for n, f in enumerate(tried)],
+                       *[F.count(parse_timestamp(q(c).cast("string"))).alias(f"{i}_plain") for i, c in enumerate(chosen)]).first()
+    found = {c: max(range(len(tried)), key=lambda n: (counts[f"{i}_{n}"], -n)) for i, c in enumerate(chosen)}
+    return {c: tried[n] for i, (c, n) in enumerate(found.items()) if counts[f"{i}_{n}"] > counts[f"{i}_plain"]}
+
+
+def clean_values(df: DataFrame, keywords: Iterable[str] = DATE_KEYWORDS, exclude: Iterable[str] = (),
+                 null_text: str | None = None, formats: Mapping[str, str] | None = None) -> DataFrame:
     """The last two silver rules, for rows that are distinct already: dates, then text."""
-    return trim_text(coerce_dates(df, keywords, exclude), null_text=null_text, exclude=date_columns(df, keywords, exclude))
+    return trim_text(coerce_dates(df, keywords, exclude, formats), null_text=null_text,
+                     exclude=date_columns(df, keywords, exclude))
 
 
-def clean_table(df: DataFrame, keywords: Iterable[str] = DATE_KEYWORDS,
-                exclude: Iterable[str] = (), null_text: str | None = None) -> DataFrame:
-    """The silver rule: names, then duplicates, then dates, then text."""
-    return clean_values(dedup_rows(normalize_columns(df)), keywords, exclude, null_text)
+def clean_table(df: DataFrame, keywords: Iterable[str] = DATE_KEYWORDS, exclude: Iterable[str] = (),
+                null_text: str | None = None, formats: Mapping[str, str] | None = None) -> DataFrame:
+    """The silver rule: names, then duplicates, then dates (some in declared forms), then text."""
+    return clean_values(dedup_rows(normalize_columns(df)), keywords, exclude, null_text, formats)

@@ -8,6 +8,7 @@ from auric.operators.clean import (
     clean_table,
     coerce_dates,
     dedup_rows,
+    discover_formats,
     normalize_columns,
     trim_text,
 )
@@ -65,10 +66,34 @@ def test_clean_table_dedups_before_trimming(spark):
     assert out.distinct().count() == 1
 
 
-def test_integer_dates_are_epoch_nanoseconds_or_unreadable(spark):
+def test_whole_numbers_are_nanoseconds_unless_a_form_is_declared(spark):
     df = spark.createDataFrame([(1_700_000_000_123_456_789,), (-1,), (20230507,), (None,)], "order_date long")
     assert [r[0] for r in coerce_dates(df).collect()] == [
-        dt.datetime(2023, 11, 14, 22, 13, 20, 123456), dt.datetime(1969, 12, 31, 23, 59, 59, 999999), None, None]
+        dt.datetime(2023, 11, 14, 22, 13, 20, 123456), dt.datetime(1969, 12, 31, 23, 59, 59, 999999),
+        dt.datetime(1970, 1, 1, 0, 0, 0, 20230), None]
+    declared = coerce_dates(df, formats={"order_date": "yyyyMMdd"})
+    assert [r[0] for r in declared.collect()] == [None, None, dt.datetime(2023, 5, 7), None]
+
+
+def test_declared_forms_in_any_time_zone(spark):
+    values = ["26/03/2023 02:30:00", " 01/02/2023 00:00:00\t", "31/02/2023 00:00:00", "2023-02-01 00:00:00", "n/d", None,
+              "01/02/2023 00:00:00\n1", "1/2/2023 00:00:00"]
+    df = spark.createDataFrame([(v,) for v in values], "sent_date string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    for other in ("Europe/Berlin", "UTC"):  # the first time doesn't exist in Berlin
+        spark.conf.set("spark.sql.session.timeZone", other)
+        got = [r[0] for r in coerce_dates(df, formats={"sent_date": "dd/MM/yyyy HH:mm:ss"}).collect()]
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        assert got == [dt.datetime(2023, 3, 26, 2, 30), dt.datetime(2023, 2, 1)] + [None] * 6
+    with pytest.raises(ValueError):
+        coerce_dates(df, formats={"sent_date": "HH:mm"})
+
+
+def test_forms_are_discovered_from_the_values(spark):
+    df = spark.createDataFrame([("13/02/2023", 20230213, "2023-02-13", "x"), ("01/02/2023", 20230201, "01/02/2023", "y"),
+                                (None, None, "2023-02-14", None)],
+                               "a_date string, b_date long, c_date string, d_date string")
+    assert discover_formats(df) == {"a_date": "dd/MM/yyyy", "b_date": "yyyyMMdd"}
 
 
 def test_clean_table_without_file_order(spark):
