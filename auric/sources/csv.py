@@ -11,8 +11,8 @@ With ``schema=`` nothing is inferred and no extra pass is made; a row with more
 fields than the header is then an error.  Without it, short rows are padded with nulls and
 long rows are an error.
 
-A multi-line CSV file cannot be split, so each file is read by one task.  For very large
-exports without quoted line breaks pass ``multiline=False`` so files split across tasks.
+Files are split across tasks.  Where quoted fields hold line breaks, records are found first
+(``auric.sources.csv_records``) and then parsed; ``multiline=False`` says that there are none.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from auric.sources.csv_records import csv_records, has_quoted_breaks
 from auric.sources.tables import ROW_SEQ
 
 # Field texts read as missing values.
@@ -65,6 +66,18 @@ def file_order_csv() -> F.Column:
     )
 
 
+def _parsed(spark: SparkSession, path: str, schema: T.StructType | str, quoted_breaks: bool, file_order: bool,
+            options: dict[str, str]) -> DataFrame:
+    """The files under ``schema``, by Spark's parser; with quoted line breaks, record by record."""
+    if not quoted_breaks:
+        out = _reader(spark, False).options(**options).schema(schema).csv(path)
+        return out.withColumn(ROW_SEQ, file_order_csv()) if file_order else out
+    text = schema if isinstance(schema, str) else ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    parsed = F.from_csv("record", text, {"escape": '"', "quote": '"', "multiLine": "true", **options})
+    order = [F.struct("file", "block", "row").alias(ROW_SEQ)] if file_order else []
+    return csv_records(spark, path).select(parsed.alias("fields"), *order).select("fields.*", *([ROW_SEQ] if order else []))
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -79,22 +92,18 @@ def read_csv(
     comes from the inference aggregate, so it costs nothing extra; it is None when a schema is
     declared and no inference pass runs).
     """
+    multiline = multiline and has_quoted_breaks(spark, path)
     if schema is not None:
         # FAILFAST rejects records with more or fewer fields than the declared columns.
-        out = _reader(spark, multiline).option("mode", "FAILFAST").schema(schema).csv(path)
-        if file_order:
-            out = out.withColumn(ROW_SEQ, file_order_csv())
+        out = _parsed(spark, path, schema, multiline, file_order, {"mode": "FAILFAST"})
         return (out, None) if return_rows_read else out
 
     names = _header(spark, path, multiline)
     string_schema = T.StructType(
         [T.StructField(n, T.StringType()) for n in names] + [T.StructField(CORRUPT, T.StringType())]
     )
-    raw = _reader(spark, multiline).option("mode", "PERMISSIVE").option(
-        "columnNameOfCorruptRecord", CORRUPT
-    ).schema(string_schema).csv(path)
-    if file_order:
-        raw = raw.withColumn(ROW_SEQ, file_order_csv())
+    raw = _parsed(spark, path, string_schema, multiline, file_order,
+                  {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
     nulled = raw.select(
         *[F.when(~F.col(f"`{n}`").isin(NULL_TOKENS), F.col(f"`{n}`")).alias(n) for n in names],
         CORRUPT,

@@ -1,4 +1,6 @@
+import csv
 import os
+import random
 
 import pytest
 
@@ -50,6 +52,26 @@ def test_declared_schema_keeps_leading_zeros_and_rejects_ragged_rows(spark, tmp_
         read_csv(spark, str(bad), schema="zip string, city string").collect()
 
 
+def test_many_parts_give_the_records_in_order(spark, tmp_path):
+    rng = random.Random(4)
+    texts = ["plain", "", "two\nlines", 'a ""quote""', "\r\n\r\n", "comma, and\n" * 20, "é ß"]
+    lines = ["id,msg,n"] + [f'{i},"{rng.choice(texts)}",{i % 7}' for i in range(400)]
+    for name, ending in (("a", "\n"), ("b", "\r\n")):
+        _write(tmp_path / f"{name}.csv", ending.join(lines) + (ending if name == "a" else ""))
+    expected = []
+    for name in "ab":
+        with open(tmp_path / f"{name}.csv", encoding="utf-8", newline="") as f:
+            expected += [(int(i), msg or None, int(n)) for i, msg, n in list(csv.reader(f))[1:]]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500b")
+    try:
+        read = read_csv(spark, str(tmp_path), schema="id int, msg string, n int", file_order=True)
+        assert read.rdd.getNumPartitions() > 20
+        rows = read.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [tuple(r)[:3] for r in sorted(rows, key=lambda r: r["_row_seq"])] == expected
+
+
 def test_header_only_file_gives_no_rows(spark, tmp_path):
     p = _write(tmp_path / "h.csv", "a,b\n")
     assert read_csv(spark, str(p)).count() == 0
