@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from auric.functions.money import rounded_sum
+from auric.operators.spelling import nearest_words
 from auric.plans.retail import GOLD_LAYER_SQL as _G
 from auric.plans.retail import Lake
 from auric.session import store
@@ -78,7 +79,7 @@ def seller_cohort_retention(orders: DataFrame, items: DataFrame) -> DataFrame:
 @F.pandas_udf(T.StructType().add("composed", "string").add("plain", "string"))
 def _spelling_forms(spellings: pd.Series) -> pd.DataFrame:
     def plain(text: str) -> str:
-        letters = unicodedata.normalize("NFD", unicodedata.normalize("NFD", text).lower())
+        letters = unicodedata.normalize("NFD", unicodedata.normalize("NFD", text).casefold())
         return " ".join("".join(c for c in letters if not unicodedata.combining(c)).split())
 
     return pd.DataFrame({"composed": spellings.map(lambda s: unicodedata.normalize("NFC", s)), "plain": spellings.map(plain)})
@@ -100,6 +101,28 @@ def city_names(places: DataFrame) -> DataFrame:
         "state", "spelling", "city", "row_count")
 
 
+def repaired_cities(places: DataFrame, known: DataFrame, names: DataFrame) -> DataFrame:
+    """(state, spelling, city, edits, row_count) for every spelling in ``places``.
+
+    ``city`` is the agreed spelling, by ``names`` (see ``city_names``), of the city of ``known`` that is
+    nearest in its state once case, accents and white space are ignored; ``edits`` says how near.  Both
+    are null if more than two edits are needed or several cities are as near.
+    """
+    def plain(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("plain", F.when(F.col("spelling").isNotNull(), _spelling_forms(F.coalesce("spelling", F.lit("")))["plain"]))
+
+    spelled = store(plain(places.groupBy("state", "spelling").agg(F.count(F.lit(1)).alias("row_count"))), "spelled")
+    held = known.distinct()
+    agreed = plain(names.join(held, names["state"].eqNullSafe(held["state"]) & (names["spelling"] == held["spelling"]), "left_semi"))
+    cities = store(agreed.groupBy("state", "plain").agg(F.min("city").alias("city")), "cities")
+    near = nearest_words(spelled.where("plain is not null"), cities, "state", "plain").select(
+        F.col("state").alias("of"), F.col("plain").alias("like"), "nearest", "edits")
+    found = near.join(cities, near["of"].eqNullSafe(cities["state"]) & (near["nearest"] == cities["plain"])).select(
+        "of", "like", "city", "edits")
+    return spelled.join(found, spelled["state"].eqNullSafe(found["of"]) & (spelled["plain"] == found["like"]), "left").select(
+        "state", "spelling", "city", F.col("edits").cast("int").alias("edits"), "row_count")
+
+
 def review_answer_latency_by_month(reviews: DataFrame) -> DataFrame:
     """Hours from review creation to answer per month of the answer."""
     hours = F.timestamp_diff("MICROSECOND", F.col("review_creation_date"), F.col("review_answer_timestamp")) / 3.6e9
@@ -146,11 +169,15 @@ def seller_cohort_retention_job(spark: SparkSession, root: str) -> DataFrame:
     return seller_cohort_retention(lake.orders_current_state(), lake.silver("order_items"))
 
 
+def known_places(lake: Lake, table: str, prefix: str) -> DataFrame:
+    """(state, spelling) of every silver row of a table whose city columns start with ``prefix``."""
+    return lake.silver(table).select(F.col(f"{prefix}_state").alias("state"), F.col(f"{prefix}_city").alias("spelling"))
+
+
 def city_names_job(spark: SparkSession, root: str) -> DataFrame:
-    """City spellings of customers, sellers and observed places."""
+    """City spellings over silver customers, sellers and geolocation."""
     lake = Lake(spark, root)
-    held = [lake.silver(table).select(F.col(f"{prefix}_state").alias("state"), F.col(f"{prefix}_city").alias("spelling"))
-            for table, prefix in (("shop_customers", "customer"), ("sellers", "seller"), ("geolocation", "geolocation"))]
+    held = [known_places(lake, *t) for t in (("shop_customers", "customer"), ("sellers", "seller"), ("geolocation", "geolocation"))]
     return city_names(held[0].unionAll(held[1]).unionAll(held[2]))
 
 

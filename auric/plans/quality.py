@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from auric.functions.dates import parse_timestamp, sql_parse_timestamp
 from auric.functions.money import exact, round_money
 from auric.operators.clean import data_columns, date_columns, q
-from auric.plans.layers import bronze_to_silver, write_counted, write_gold
+from auric.operators.keys import find_keys
+from auric.plans.layers import bronze_to_silver, for_each_table, write_counted, write_gold
 from auric.plans.retail import GOLD_LAYER_SQL, SOURCE_SCHEMAS, SOURCE_TABLES, Lake, drop_seq
 from auric.session import work_root
 from auric.sources.tables import read_table, table_path
@@ -73,6 +74,17 @@ def key_conflicts(lake: Lake) -> DataFrame:
     return _union([key_conflicts_of(t, k, lake.silver(t)) for t, k in NATURAL_KEYS])
 
 
+def table_keys(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, key_columns, distinct_rows, conflicting_rows): the smallest keys of each table."""
+    def keys_of(item: tuple[str, DataFrame]) -> list[tuple]:
+        name, rows = item
+        return [(name, ",".join(columns), total, conflicts) for columns, total, conflicts in find_keys(rows)]
+
+    spark = next(iter(tables.values())).sparkSession
+    found = [row for rows in for_each_table(keys_of, tables.items()) for row in rows]
+    return spark.createDataFrame(found, "table_name string, key_columns string, distinct_rows long, conflicting_rows long")
+
+
 def invalid_dates_of(name: str, df: DataFrame) -> DataFrame | None:
     cols = [c for c in date_columns(df) if dict(df.dtypes)[c] == "string"]
     if not cols:
@@ -197,6 +209,12 @@ def null_profile_job(spark: SparkSession, root: str) -> DataFrame:
     return null_profile(Lake(spark, root))
 
 
+def table_keys_job(spark: SparkSession, root: str) -> DataFrame:
+    """The keys of every silver table."""
+    lake = Lake(spark, root)
+    return table_keys({t: drop_seq(lake.silver(t)) for t in SOURCE_TABLES})
+
+
 def key_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
     return key_conflicts(Lake(spark, root))
 
