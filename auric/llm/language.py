@@ -29,6 +29,8 @@ UNKNOWN = "und"
 #: Letters of the longest piece used, and of the longest stretch scored at once.
 PIECE, STRETCH = 8, 31
 WORD_START = "▁"
+#: Each letter lifts a probability by this factor, so that long words of rare letters don't sink to zero.
+LIFT = 2.0**20
 ROUNDS = 4
 
 
@@ -79,12 +81,12 @@ def _pieces(words: list[str], vocabulary: np.ndarray) -> Iterator[tuple[np.ndarr
 
 
 def _forward(rows: np.ndarray, chances: np.ndarray) -> np.ndarray:
-    """[word, letters passed, language]: total probability of all cuts up to there."""
+    """[word, letters passed, language]: total probability of all cuts up to there, lifted by letter."""
     total = np.zeros((rows.shape[0], rows.shape[1] + 1, chances.shape[1]))
     total[:, 0] = 1
     for end in range(1, total.shape[1]):
         for n in range(1, min(PIECE, end) + 1):
-            total[:, end] += total[:, end - n] * chances[rows[:, end - n, n - 1]]
+            total[:, end] += total[:, end - n] * (chances[rows[:, end - n, n - 1]] * LIFT**n)
     return total
 
 
@@ -93,7 +95,7 @@ def _backward(rows: np.ndarray, ends: np.ndarray, chances: np.ndarray) -> np.nda
     total[np.arange(len(ends)), ends] = 1
     for start in range(rows.shape[1] - 1, -1, -1):
         for n in range(1, min(PIECE, rows.shape[1] - start) + 1):
-            total[:, start] += total[:, start + n] * chances[rows[:, start, n - 1]]
+            total[:, start] += total[:, start + n] * (chances[rows[:, start, n - 1]] * LIFT**n)
     return total
 
 
@@ -120,7 +122,7 @@ def word_scores(words: list[str], model: LanguageModel) -> np.ndarray:
     parts, owner = _stretches(words)
     logs = np.zeros((len(parts), len(model.languages)))
     for at, ends, rows in _pieces(parts, model.hashes):
-        logs[at] = np.log(_forward(rows, model.chances)[np.arange(len(at)), ends])
+        logs[at] = np.log(_forward(rows, model.chances)[np.arange(len(at)), ends]) - ends[:, None] * np.log(LIFT)
     out = logs[:len(words)]
     np.add.at(out, owner[len(words):], logs[len(words):])
     return out
@@ -173,7 +175,7 @@ def fit_languages(labelled: DataFrame, vocabulary: str, texts_per_language: int
                 cut = rows_[:, :rows_.shape[1] - n + 1, n - 1]
                 share = np.ones((*cut.shape, len(languages)))
                 if chances is not None:
-                    share = before[:, :cut.shape[1]][:, :, :] * chances[cut] * after[:, n:] / after[:, :1]
+                    share = before[:, :cut.shape[1]][:, :, :] * (chances[cut] * LIFT**n) * after[:, n:] / after[:, :1]
                 share *= weights[at][:, None, :]
                 for k in range(len(languages)):
                     seen[:, k] += np.bincount(cut.ravel(), share[:, :, k].ravel(), minlength=len(seen))

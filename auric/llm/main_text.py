@@ -20,8 +20,10 @@ that mark their article also tell what the host's other pages repeat.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pyarrow as pa
 import xxhash
@@ -29,11 +31,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from auric.llm.url_lists import URL
 from auric.session import store
 
 RUN = 8
 #: Kinds of blocks: in an article, named boilerplate, and those that the comparison decides on.
 INSIDE, NAMED, OPEN = "ino"
+#: Text in a form: named boilerplate, unless the form wraps most of the page.
+FORM = "f"
 ARTICLE = {"article", "main"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
@@ -49,6 +54,8 @@ UNSEEN = {"head", "noscript", "object", "script", "style", "svg", "template", "t
 BESIDE = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
           "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "menu", "nav", "navbar", "navigation", "newsletter",
           "notice", "popup", "promo", "related", "share", "sidebar", "social", "sponsored", "subscribe"}
+#: What comes after these in a name isn't there, or stands elsewhere on the page: ``has-sidebar``, ``no-comments``.
+MODIFIERS = {"has", "hide", "no", "show", "with", "without"}
 SPACE = re.compile(r"\s+")
 NAME = re.compile(r"[a-z]+")
 
@@ -63,8 +70,8 @@ class PageBlocks(HTMLParser):
         self.kinds = ""
         self.marked = False
         self.pending: list[str] = []
-        #: Open elements as (tag, in an article, dropped).
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]
+        #: Open elements as (tag, in an article, dropped or ``FORM``).
+        self.open: list[tuple[str, bool, bool | str]] = [("", False, False)]
 
     def handle_starttag(self, tag, attrs):
         if tag not in INLINE:
@@ -74,9 +81,16 @@ class PageBlocks(HTMLParser):
         if tag in VOID:
             return
         _, inside, dropped = self.open[-1]
-        named = {w for k, v in attrs if k in ("class", "id", "role") and v for w in NAME.findall(v.lower())}
-        dropped = dropped or tag in DROPPED or (tag not in ARTICLE | {"body", "html"} and bool(named & BESIDE)) or (
+        named = {w for k, v in attrs if k in ("class", "id", "role") and v for name in v.lower().split()
+                 for w in takewhile(lambda w: w not in MODIFIERS, NAME.findall(name))}
+        beside = tag in DROPPED - {"form"} or (tag not in ARTICLE | {"body", "html"} and bool(named & BESIDE)) or (
             tag == "header" and not inside)
+        if beside:
+            dropped = True
+        elif tag == "form" and not dropped:
+            dropped = True if inside else FORM
+        elif tag in ARTICLE and dropped == FORM:
+            dropped = False  # the form wraps the page
         inside = inside or (tag in ARTICLE and not dropped)
         self.marked |= inside
         self.open.append((tag, inside, dropped))
@@ -103,13 +117,17 @@ class PageBlocks(HTMLParser):
         if text:
             _, inside, dropped = self.open[-1]
             self.blocks.append(text)
-            self.kinds += NAMED if dropped else INSIDE if inside else OPEN
+            self.kinds += FORM if dropped == FORM else NAMED if dropped else INSIDE if inside else OPEN
 
     def parts(self) -> tuple[str | None, list[str], str]:
         """The articles' text, the blocks outside them, and the kinds of both in the order of the page.
 
         If no article is marked, its text is null and named boilerplate is left out.
         """
+        size = Counter()
+        for block, kind in zip(self.blocks, self.kinds):
+            size[kind] += len(block)
+        self.kinds = self.kinds.replace(FORM, OPEN if not self.marked and size[FORM] > size[OPEN] else NAMED)
         kinds = self.kinds if self.marked else self.kinds.replace(NAMED, "")
         article = "\n".join(b for b, k in zip(self.blocks, self.kinds) if k == INSIDE)
         outside = [b for b, k in zip(self.blocks, self.kinds) if k == OPEN or k == NAMED and self.marked]
@@ -196,7 +214,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
         "kinds string, content long"), "pages")
     undecided = F.contains("kinds", F.lit(OPEN))
     tokens = F.split(F.array_join("around", " "), " ")
-    suffixes = parsed.select("row", "content", undecided.alias("open"), F.coalesce(F.expr("try_parse_url(url, 'HOST')"), F.lit("")).alias(
+    suffixes = parsed.select("row", "content", undecided.alias("open"), F.lower(F.coalesce(F.regexp_extract("url", URL, 1), F.lit(""))).alias(
         "host"), tokens.alias("tokens")).where(F.size("tokens") >= RUN).select(
         "row", "content", "open", "host", F.posexplode(F.transform(F.sequence(F.lit(1), F.size("tokens") - RUN + 1), lambda i: F.xxhash64(
             F.slice("tokens", i, RUN)))).alias("at", "start"))

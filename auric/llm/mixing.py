@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from auric.session import store
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_WORDS = 32
+#: Words of a block, and the least number of blocks that a source gets: a small one makes all blocks smaller.
+BLOCK_WORDS, SOURCE_BLOCKS = 32, 64
 SHARD_WORDS = 1 << 16
 WEIGHTS = (3, 1, 2)
 
@@ -71,14 +72,18 @@ def apportion(parties: DataFrame, weight: str, seats: Column, key: str) -> DataF
         *columns, (F.first("sure") + F.sum("won")).alias("quota")).select(*parties.columns, "quota")
 
 
-def _taken(start: Column, end: Column, quota: Column, blocks: Column, offset: Column) -> Column:
-    """Words of the span from ``start`` to ``end`` that a shard's selected blocks hold."""
-    def words(b: Column) -> Column:
-        times = F.floor(quota / blocks) + ((b + offset) % blocks < quota % blocks).cast("long")
-        return times * (F.least(end, (b + 1) * BLOCK_WORDS) - F.greatest(start, b * BLOCK_WORDS))
+def _taken(start: Column, end: Column) -> Column:
+    """Words of the span from ``start`` to ``end`` that a shard's selected blocks hold.
 
-    span = F.sequence(F.floor(start / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))
-    return F.when(end > start, F.aggregate(span, F.lit(0).cast("long"), lambda sum_, b: sum_ + words(b))).otherwise(F.lit(0))
+    Every block is taken ``part / blocks`` times in full; the rest are a stretch from block ``first``
+    on, which may go on at the start of the shard.
+    """
+    def shared(low: Column, high: Column) -> Column:
+        return F.greatest(F.least(end, high * F.col("block")) - F.greatest(start, low * F.col("block")), F.lit(0))
+
+    last = F.col("first") + F.col("part") % F.col("blocks")
+    return F.floor(F.col("part") / F.col("blocks")) * (end - start) + shared(
+        F.col("first"), F.least(last, F.col("blocks"))) + shared(F.lit(0), last - F.col("blocks"))
 
 
 def mix_sources(docs: DataFrame, seed: int = 0, weights: tuple = WEIGHTS, total: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -92,9 +97,11 @@ def mix_sources(docs: DataFrame, seed: int = 0, weights: tuple = WEIGHTS, total:
     sized = store(docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    seats = F.round(F.sum("target").over(_everything()) / BLOCK_WORDS).cast("long")
-    quotas = apportion(source_targets(sources, weights, total, most), "target", seats, "source").withColumnRenamed(
-        "source", "of")
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(_everything())
+    block = F.greatest(F.least(F.floor(smallest / SOURCE_BLOCKS), F.lit(BLOCK_WORDS)), F.lit(1)).cast("long")
+    targets = source_targets(sources, weights, total, most).withColumn("block", block)
+    seats = F.round(F.sum("target").over(_everything()) / F.col("block")).cast("long")
+    quotas = apportion(targets, "target", seats, "source").withColumnRenamed("source", "of")
     placed = sized.join(quotas, sized["source"].eqNullSafe(quotas["of"])).withColumn(
         "draw", F.xxhash64(F.lit(seed), "doc_id", "size")).withColumn(
         "shard", F.pmod("draw", F.ceil(F.greatest("source_size", F.lit(1)) / SHARD_WORDS)))
@@ -102,13 +109,13 @@ def mix_sources(docs: DataFrame, seed: int = 0, weights: tuple = WEIGHTS, total:
     line = shard.orderBy("draw", "doc_id", "size")
     lined = placed.withColumn("end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0))) \
         .withColumn("words", F.sum("size").over(shard))
-    blocks = F.greatest(F.ceil(F.col("words") / BLOCK_WORDS), F.lit(1))
+    blocks = F.greatest(F.ceil(F.col("words") / F.col("block")), F.lit(1))
     quota = F.least(F.round(F.col("words") * F.col("quota") / F.greatest("source_size", F.lit(1))).cast("long"),
                     F.ceil(F.lit(most)) * blocks)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), blocks)
-    return lined.withColumn("blocks", blocks).withColumn("part", quota).withColumn("offset", offset).select(
-        "doc_id", "size", "source_size", "target",
-        _taken(F.col("end") - F.col("size"), F.col("end"), F.col("part"), F.col("blocks"), F.col("offset")).alias("taken"))
+    return lined.withColumn("blocks", blocks).withColumn("part", quota).withColumn(
+        "first", F.pmod(-offset, F.col("blocks"))).select(
+        "doc_id", "size", "source_size", "target", _taken(F.col("end") - F.col("size"), F.col("end")).cast("long").alias("taken"))
 
 
 def mix_sources_job(spark: SparkSession, root: str) -> DataFrame:

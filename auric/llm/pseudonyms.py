@@ -101,11 +101,27 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    code = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=\D)|\+\d)?", 0)
+    # Country codes have up to three digits; these stay, however the number is spaced.
+    code = F.regexp_extract(value, r"^(?:\+\d(?:\D*\d){2})?", 0)
     rest = F.substr(value, F.length(code) + 1)
     return F.concat(code, _refill(rest, _permute_digits(_digits(rest), key, "phone")))
 
 
+def _ssn(value: Column, key: str) -> Column:
+    """Another number of the range that is issued: one outside it is permuted again.
+
+    Nine in ten numbers lie inside, so 20 turns are enough for all.
+    """
+    start = F.struct(_digits(value).alias("digits"), F.lit(False).alias("issued"))
+
+    def turn(done: Column, _: Column) -> Column:
+        moved = F.transform(F.array(_permute_digits(done["digits"], key, "ssn")), lambda d: F.struct(
+            d.alias("digits"), d.rlike(r"^(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}$").alias("issued")))[0]
+        return F.when(done["issued"], done).otherwise(moved)
+
+    return _refill(value, F.aggregate(F.sequence(F.lit(1), F.lit(20)), start, turn)["digits"])
+
+
 def _ip(value: Column, key: str) -> Column:
     octet = [F.split_part(value, F.lit("."), F.lit(i)).cast("long") for i in (1, 2, 3, 4)]
     pair = permute(octet[0] * 256 + octet[1], octet[2] * 256 + octet[3], (F.lit(65536), F.lit(65536)), key, "ip")
@@ -129,12 +145,12 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _pseudonym(value: Column, key: str) -> Column:
-    secret = F.substr(_keyed(key, "secret", value), F.lit(1), F.length(value))
+    secret = F.substr(_keyed(key, "secret", F.lower(value)), F.lit(1), F.length(value))
     new = {
         "email": F.concat(F.lit("u"), F.substring(_keyed(key, "email", F.lower(value)), 1, 12), F.lit("@example.invalid")),
         "secret": F.when(value == F.upper(value), F.upper(secret)).otherwise(secret),
         "ip": _ip(value, key), "date": _date(value, key),
-        "ssn": _refill(value, _permute_digits(_digits(value), key, "ssn")),
+        "ssn": _ssn(value, key),
         "phone": _phone(value, key), "card": _card(value, key),
     }
     out = value

@@ -54,3 +54,12 @@ def test_no_rows_and_no_labels(spark):
     assert identify_languages(spark.createDataFrame([], schema), MODEL).collect() == []
     docs = spark.createDataFrame([(1, "word", None)], schema)
     assert docs.select(language_of(F.col("text"), fit_languages(docs, MODEL)).alias("f")).first()[0][0] == "und"
+
+
+def test_long_words_in_unknown_scripts_have_a_score(spark):
+    rows = [(i, "the then there " * 50, k) for i, k in enumerate(("en", "de"))]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), MODEL)
+    model.chances[-2] = 1e-14  # as after learning from very many words
+    texts = spark.createDataFrame([("ሀ" * n,) for n in (1, 31, 40, 5000)], "text string")
+    scores = [r[0]["score"] for r in texts.select(language_of(F.col("text"), model)).collect()]
+    assert all(0 < s <= 1 for s in scores)

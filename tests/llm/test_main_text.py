@@ -19,6 +19,16 @@ def test_articles_keep_their_blocks():
     assert page_blocks("<article></article>") == ("", [])
 
 
+def test_wrappers_keep_what_they_hold():
+    for wrapper in ("div class='content has-sidebar'", "form id='aspnetForm'", "div class='site no-comments'", "div id=page-with-menu"):
+        close = f"</{wrapper.split()[0]}>"
+        assert page_blocks(f"<{wrapper}><nav>Home</nav><article><p>Story</article>{close}")[0] == "Story"
+        assert page_blocks(f"<{wrapper}><p>A longer story</p>{close}<p>End") == (None, ["A longer story", "End"])
+    comments = "<section id='comments'><article class='comment'>Nice</article><form>Mail</form></section>"
+    assert page_blocks(f"<article>Story</article>{comments}")[0] == "Story"
+    assert page_blocks(f"<p>Story{comments}<form>Find</form>") == (None, ["Story"])
+
+
 def test_pages_of_the_table(spark):
     path = os.path.join(sf_dir("sf0.001"), "pages.parquet")
     got = {r["page_id"]: r["text"] for r in main_texts(spark.read.parquet(path)).collect()}

@@ -76,3 +76,14 @@ def test_odd_rows(spark):
     assert all(0 <= r["taken"] <= 2 * r["size"] for r in mix)
     assert mix_sources(docs.limit(0)).collect() == []
     assert {r["taken"] for r in mix_sources(docs.where("source = 'empty'")).collect()} == {0}
+
+
+def test_small_sources_reach_their_targets(spark):
+    sizes = {"a": 5, "b": 14, "c": 3, "d": 9000}
+    docs = spark.createDataFrame([(i, "w " * (n // 3 if part else n - 2 * (n // 3)), s) for i, (s, n, part) in enumerate(
+        (s, n, part) for s, n in sizes.items() for part in range(3))], "doc_id long, text string, source string")
+    mix = mix_sources(docs).join(docs.select("doc_id", "source"), "doc_id").collect()
+    taken, target = defaultdict(int), slow_targets(sizes)
+    for r in mix:
+        taken[r["source"]] += r["taken"]
+    assert all(abs(taken[s] - target[s]) <= 1 + 0.01 * target[s] for s in sizes)

@@ -57,3 +57,20 @@ def test_other_numbers_and_odd_texts_stay(spark):
 def test_permutation_covers_its_range(spark):
     pairs = spark.range(35).select(permute(F.col("id") % 5, F.floor(F.col("id") / 5), (F.lit(5), F.lit(7)), "k", "t").alias("p"))
     assert {(r.p.l, r.p.r) for r in pairs.collect()} == {(a, b) for a in range(5) for b in range(7)}
+
+
+def test_one_value_in_several_forms_keeps_its_link(spark):
+    # Numbers and a secret made up for the test.
+    phones = ["+49 170 1234567", "+491701234567", "+49-170-1234567"]
+    secret = "00ff" * 8 + "abcd"
+    got = run(spark, [*phones, secret, secret.upper()])
+    assert len({re.sub(r"\D", "", got[i][0]) for i in range(3)}) == 1 and all(got[i][0].startswith("+49") for i in range(3))
+    assert got[3][0].upper() == got[4][0] and got[3][0] != secret
+
+
+def test_social_security_numbers_stay_in_the_issued_range(spark):
+    numbers = [f"{i:03}-{1 + i % 99:02}-{1 + i:04}" for i in range(1, 900) if i != 666]
+    got = run(spark, numbers)
+    new = [got[i][0] for i in range(len(numbers))]
+    assert len(set(new)) == len(numbers)
+    assert all(re.fullmatch(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", x) for x in new)
