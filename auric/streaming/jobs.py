@@ -1,32 +1,24 @@
-"""Streaming ingest, dedup, upsert and running aggregates.
+"""Streaming ingest, dedup, append and running aggregates.
 
-Sources read each landing folder as a file stream under a declared schema (no inference),
-one file per micro-batch by default, so the stream follows landing order.  ``run`` drains all
-files present with an ``availableNow`` trigger and returns; calling it again later picks up
-files that landed since, from the checkpoint.
+Sources read each landing folder as a file stream under a declared schema (no inference).  A
+micro-batch holds as many files as the session has cores, so that all of them read.  ``run``
+drains all files present with an ``availableNow`` trigger and returns; calling it again later
+picks up files that landed since, from the checkpoint.
 
 Deduplication across the whole stream uses Spark's streaming ``dropDuplicates`` (its state
-store keeps the rows seen so far) where order does not matter.  The upsert jobs need file
-order, which a streaming plan cannot number, so they run in ``foreachBatch``: each batch is
-numbered there, rows already seen in earlier batches are removed by an anti join against a
-table of seen rows (one partition per batch id, so a replay rewrites its own partition), and
-the rest is merged into a keyed table by ``_row_seq``.
+store keeps the rows seen so far).  Jobs that follow single orders are in ``auric.streaming.orders``.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from auric.functions.money import exact_sum, round_money
 from auric.operators.clean import coerce_dates, trim_text
-from auric.operators.keyed import merge_last
-from auric.plans.incremental import path_exists, materialize
 from auric.plans.retail import ORDER_COLUMNS_IN_FACT, SOURCE_SCHEMAS, item_fact
-from auric.sources.tables import ROW_SEQ, read_table, recover_table, replace_table, write_table
+from auric.sources.tables import write_table
 
 FILE = "_source_file"
 
@@ -36,12 +28,15 @@ def declared_schema(table: str) -> str:
     return ", ".join(f"{c} {t}" for c, t in SOURCE_SCHEMAS[table])
 
 
-def csv_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1) -> DataFrame:
-    """A file stream of CSV exports with a header, quoted fields and the source file name."""
+def csv_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream of CSV exports with a header, quoted fields and the source file name.
+
+    Each file is read in order by one task; a batch takes one file per core unless told otherwise.
+    """
     stream = (
         spark.readStream.schema(schema)
         .option("header", True).option("multiLine", True).option("escape", '"')
-        .option("mode", "FAILFAST").option("maxFilesPerTrigger", files_per_batch)
+        .option("mode", "FAILFAST").option("maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism)
         .csv(folder)
     )
     return stream.withColumn(FILE, F.col("_metadata.file_path"))
@@ -126,79 +121,3 @@ def daily_review_scores(spark: SparkSession, landing: str, out: str, checkpoint:
 
     return run(agg.writeStream.outputMode("complete").foreachBatch(_replace_with(out, shape))
                .option("checkpointLocation", checkpoint))
-
-
-# ---- keyed upserts in foreachBatch ----------------------------------------------------------
-
-def _fresh_rows(spark: SparkSession, batch: DataFrame, batch_id: int, seen_path: str, cols: list[str]) -> DataFrame:
-    """Rows of ``batch`` (with ``_row_seq``) not seen in earlier batches, first copy kept."""
-    firsts = batch.groupBy(*cols).agg(F.min(ROW_SEQ).alias(ROW_SEQ))
-    if path_exists(spark, seen_path):
-        seen = read_table(spark, seen_path).where(F.col("batch") != batch_id).drop("batch")
-        cond = None
-        for c in cols:
-            eq = firsts[c].eqNullSafe(seen[c])
-            cond = eq if cond is None else cond & eq
-        firsts = firsts.join(seen, cond, "left_anti")
-    firsts = materialize(firsts)
-    write_table(firsts.select(*cols), f"{seen_path}/batch={batch_id}")
-    return firsts
-
-
-def _numbered(batch: DataFrame) -> DataFrame:
-    """File order inside a micro-batch: file name, then position in the file."""
-    return batch.withColumn(ROW_SEQ, F.struct(
-        F.col(FILE).alias("file"), F.lit(0).cast("long").alias("block"),
-        F.monotonically_increasing_id().alias("row"))).drop(FILE)
-
-
-def upsert_orders_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
-    """Fold one micro-batch of raw order rows into the current-state table; return it."""
-    cols = [c for c, _ in SOURCE_SCHEMAS["shop_orders"]]
-    current_path = os.path.join(state_dir, "current")
-    fresh = silver_rules(_fresh_rows(spark, _numbered(batch), batch_id, os.path.join(state_dir, "seen"), cols))
-    fresh = fresh.where(F.col("order_id").isNotNull())
-    if recover_table(spark, current_path):
-        merged = merge_last(read_table(spark, current_path, file_order=True), fresh, "order_id")
-    else:
-        merged = merge_last(fresh.limit(0), fresh, "order_id")
-    replace_table(materialize(merged), current_path)
-    return read_table(spark, current_path, file_order=True)
-
-
-def order_status_upsert(spark: SparkSession, landing: str, state_dir: str, checkpoint: str) -> StreamingQuery:
-    """Keep ``state_dir/current`` equal to the latest row of each order seen so far."""
-    rows = csv_stream(spark, landing, declared_schema("shop_orders"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_orders_batch(spark, batch, batch_id, state_dir)
-
-    return run(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
-
-
-FINAL_STATUSES = ("delivered", "canceled", "unavailable")
-
-
-def overdue_from(current: DataFrame, as_of) -> DataFrame:
-    """Orders still open and undelivered whose promised date lies before ``as_of``."""
-    est = F.to_date("order_estimated_delivery_date")
-    return current.where(
-        ~F.col("order_status").isin(*FINAL_STATUSES) & F.col("order_delivered_customer_date").isNull()
-        & F.col("order_estimated_delivery_date").isNotNull() & (est < F.lit(as_of))
-    ).select("order_id", "order_status", "order_estimated_delivery_date",
-             F.datediff(F.lit(as_of), est).cast("int").alias("days_overdue"))
-
-
-def overdue_orders(spark: SparkSession, landing: str, state_dir: str, out: str, checkpoint: str) -> StreamingQuery:
-    """Keep ``out`` equal to the overdue orders as of the latest purchase date seen."""
-    rows = csv_stream(spark, landing, declared_schema("shop_orders"))
-    seen_path = os.path.join(state_dir, "seen")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        current = upsert_orders_batch(spark, batch, batch_id, state_dir)
-        seen = silver_rules(read_table(spark, seen_path).drop("batch"))
-        as_of = seen.agg(F.to_date(F.max("order_purchase_timestamp"))).collect()[0][0]
-        if as_of is not None:
-            write_table(overdue_from(current, as_of), out)
-
-    return run(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
