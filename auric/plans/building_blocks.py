@@ -14,11 +14,12 @@ from auric.functions.money import exact_sum, round_money
 from auric.operators.joins import left_enrich, preaggregated_join, star_join
 from auric.operators.keyed import first_by_key
 from auric.operators.topk import top_k
-from auric.plans.layers import for_each_table, stored_rows, write_table
+from auric.plans.layers import for_each_table, stored_rows
 from auric.plans.retail import GOLD_LAYER_SQL, SOURCE_TABLES, Lake, drop_seq
 from auric.session import work_root
+from auric.sources.derived import table_folder
 from auric.sources.sql import sql_over_parquet
-from auric.sources.tables import read_table, table_path
+from auric.sources.tables import read_table, table_path, write_table
 
 FACT_ORDER_COLUMNS = ("order_id", "customer_id", "order_status", "order_purchase_timestamp",
                       "order_delivered_customer_date")
@@ -50,13 +51,9 @@ def parquet_sink_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sql_over_parquet_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the gold fact and customer dimension, then run the validation SQL on the files."""
+    """Run the validation SQL on the files of the stored gold fact and customer dimension."""
     lake = Lake(spark, root)
-    base = work_root(spark, root, "sql_gold")
-    paths = {"f": table_path(base, "fact_order_items"), "c": table_path(base, "dim_customers")}
-    for_each_table(lambda item: write_table(item[0], item[1]),
-                   [(lake.fact_order_items(), paths["f"]), (lake.dim_customers(), paths["c"])])
-    return sql_over_parquet(spark, VALIDATION_SQL, **paths)
+    return sql_over_parquet(spark, VALIDATION_SQL, f=table_folder(lake.fact_order_items()), c=table_folder(lake.dim_customers()))
 
 
 def project_columns_job(spark: SparkSession, root: str) -> DataFrame:
@@ -99,13 +96,10 @@ def star_join_job(spark: SparkSession, root: str) -> DataFrame:
 
 def row_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """Rows read, rows written and duplicates removed per table, cleaning into silver."""
-    silver_dir = work_root(spark, root, "row_audit")
     lake = Lake(spark, root)
 
     def audit(name: str) -> tuple:
-        path = table_path(silver_dir, name)
-        write_table(lake.silver(name), path)
-        read, written = stored_rows(spark, table_path(root, name)), stored_rows(spark, path)
+        read, written = stored_rows(spark, table_path(root, name)), lake.silver(name).count()
         return name, read, written, read - written
 
     rows = for_each_table(audit, SOURCE_TABLES)

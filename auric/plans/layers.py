@@ -32,6 +32,7 @@ from auric.plans.retail import (
     Lake,
     dim_customers,
     dim_products,
+    drop_seq,
     fact_order_items,
 )
 from auric.session import work_root
@@ -152,7 +153,12 @@ def refresh_reports(spark: SparkSession, gold_dir: str, reports_dir: str) -> Dat
 
     Columns: report, group_value, items, revenue.  Raw and silver tables are not read.
     """
-    gold = {n: read_table(spark, table_path(gold_dir, n)) for n in GOLD_TABLES}
+    return write_reports({n: read_table(spark, table_path(gold_dir, n)) for n in GOLD_TABLES}, reports_dir)
+
+
+def write_reports(gold: dict[str, DataFrame], reports_dir: str) -> DataFrame:
+    """``refresh_reports`` over stored gold tables that are open already."""
+    spark = gold["fact_order_items"].sparkSession
     reports = gold_reports(gold["fact_order_items"], gold["dim_customers"], gold["dim_products"])
 
     def refresh(item: tuple) -> DataFrame:
@@ -185,6 +191,8 @@ def medallion_full_refresh(spark: SparkSession, raw_dir: str, work_dir: str,
 
 
 # ---- single-table jobs over a folder of stored source tables --------------------------------
+# The lake writes each silver and gold table once for every state of its sources (see
+# ``auric.sources.derived``); these jobs bring it up to date and return what is stored.
 
 def _write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     write_table(df, path)
@@ -192,16 +200,12 @@ def _write_and_reload(spark: SparkSession, df: DataFrame, path: str) -> DataFram
 
 
 def silver_table_job(spark: SparkSession, root: str, name: str, ordered: bool = False) -> DataFrame:
-    """Clean one stored table, replace its silver table and return it (without file order).
+    """The stored silver form of one source table (without file order).
 
-    With ``ordered`` the table is written globally sorted by file order (a range-partitioned
-    sort), so it reads back in input order; meant for small lookup tables.
+    With ``ordered`` its rows come in input order; meant for small lookup tables.
     """
-    path = table_path(work_root(spark, root, "silver"), name)
     silver = Lake(spark, root).silver(name)
-    if ordered:
-        silver = silver.orderBy(ROW_SEQ)
-    return _write_and_reload(spark, silver, path)
+    return drop_seq(silver.orderBy(ROW_SEQ) if ordered else silver)
 
 
 def silver_orders_job(spark: SparkSession, root: str) -> DataFrame:
@@ -240,28 +244,16 @@ def silver_geolocation_job(spark: SparkSession, root: str) -> DataFrame:
     return silver_table_job(spark, root, "geolocation")
 
 
-def gold_table_job(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Build one gold table from the stored sources, replace it and return it."""
-    lake = Lake(spark, root)
-    builders = {
-        "fact_order_items": lake.fact_order_items,
-        "dim_customers": lake.dim_customers,
-        "dim_products": lake.dim_products,
-    }
-    path = table_path(work_root(spark, root, "gold"), name)
-    return _write_and_reload(spark, builders[name](), path)
-
-
 def fact_order_items_job(spark: SparkSession, root: str) -> DataFrame:
-    return gold_table_job(spark, root, "fact_order_items")
+    return Lake(spark, root).fact_order_items()
 
 
 def dim_customers_job(spark: SparkSession, root: str) -> DataFrame:
-    return gold_table_job(spark, root, "dim_customers")
+    return Lake(spark, root).dim_customers()
 
 
 def dim_products_job(spark: SparkSession, root: str) -> DataFrame:
-    return gold_table_job(spark, root, "dim_products")
+    return Lake(spark, root).dim_products()
 
 
 def coerce_dates_job(spark: SparkSession, root: str) -> DataFrame:
@@ -291,15 +283,14 @@ def _gold(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def silver_to_gold_job(spark: SparkSession, root: str) -> DataFrame:
-    """Build gold from the silver form of the stored tables, write and count it."""
-    return write_gold(spark, _gold(spark, root), work_root(spark, root, "gold"))
+    """Write gold from the silver form of the stored tables and count it."""
+    report = [(name, table.count()) for name, table in _gold(spark, root).items()]
+    return spark.createDataFrame(report, "table string, rows_written bigint")
 
 
 def report_refresh_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write gold from the stored tables, then refresh the reports from it."""
-    work = work_root(spark, root, "reports")
-    write_gold(spark, _gold(spark, root), os.path.join(work, "gold"))
-    return refresh_reports(spark, os.path.join(work, "gold"), os.path.join(work, "reports"))
+    """Refresh the reports from stored gold."""
+    return write_reports(_gold(spark, root), work_root(spark, root, "reports"))
 
 
 # ---- the same results as DuckDB SQL (over the layer CTEs of auric.plans.retail) -----------

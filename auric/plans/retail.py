@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from auric.functions.money import exact_sum
 from auric.operators.clean import clean_table
 from auric.operators.keyed import first_by_key, last_by_key
-from auric.sources.derived import derived_table
+from auric.sources.derived import derived_table, stored_bytes
 from auric.sources.tables import EXPORT, ROW_SEQ, read_table, table_path
 
 SOURCE_TABLES = (
@@ -46,6 +46,14 @@ ORDER_COLUMNS_IN_FACT = (
 )
 
 
+#: Silver tables that are stored in buckets by order, once the export is large enough to gain from it.
+BY_ORDER = ("order_items", "shop_orders", "order_payments")
+BUCKETS_FROM = 1 << 33
+BUCKET_BYTES = 1 << 28
+#: Spark refuses more than 100,000.
+MAX_BUCKETS = 1 << 16
+
+
 def drop_seq(df: DataFrame) -> DataFrame:
     return df.drop(ROW_SEQ, EXPORT)
 
@@ -112,13 +120,22 @@ class Lake:
         self.spark = spark
         self.root = root
         self._tables: dict[str, DataFrame] = {}
+        self._order_buckets: int | None = None
+
+    def order_buckets(self) -> int:
+        """Buckets for the tables joined by order: a power of two, the same for all; 1 for small exports."""
+        if self._order_buckets is None:
+            size = stored_bytes(self.spark, [self.path(t) for t in ("order_items", "shop_orders", "order_payments")])
+            self._order_buckets = min(1 << (size // BUCKET_BYTES).bit_length(), MAX_BUCKETS) if size >= BUCKETS_FROM else 1
+        return self._order_buckets
 
     def path(self, name: str) -> str:
         return table_path(self.root, name)
 
-    def _stored(self, name: str, sources: Sequence[str], build: Callable[[], DataFrame]) -> DataFrame:
+    def _stored(self, name: str, sources: Sequence[str], build: Callable[[], DataFrame], by_order: bool = False) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = derived_table(self.spark, name, [self.path(s) for s in sources], build)
+            self._tables[name] = derived_table(self.spark, name, [self.path(s) for s in sources], build, "order_id",
+                                               self.order_buckets() if by_order else 1)
         return self._tables[name]
 
     def bronze(self, name: str, file_order: bool = True) -> DataFrame:
@@ -127,17 +144,20 @@ class Lake:
 
     def silver(self, name: str) -> DataFrame:
         """The silver form of a source table, with ``_row_seq``."""
-        return self._stored(f"silver_{name}", [name], lambda: clean_table(self.bronze(name)))
+        return self._stored(f"silver_{name}", [name], lambda: clean_table(self.bronze(name)),
+                            by_order=name in BY_ORDER)
 
     def payments_rollup(self) -> DataFrame:
-        return self._stored("payments_rollup", ["order_payments"], lambda: payments_rollup(self.silver("order_payments")))
+        return self._stored("payments_rollup", ["order_payments"], lambda: payments_rollup(self.silver("order_payments")),
+                            by_order=True)
 
     def fact_order_items(self) -> DataFrame:
         return self._stored("fact_order_items", ["order_items", "shop_orders", "order_payments"], lambda: drop_seq(
             item_fact(self.silver("order_items"), self.silver("shop_orders"), self.payments_rollup())))
 
     def orders_current_state(self) -> DataFrame:
-        return self._stored("orders_current_state", ["shop_orders"], lambda: orders_current_state(self.silver("shop_orders")))
+        return self._stored("orders_current_state", ["shop_orders"], lambda: orders_current_state(self.silver("shop_orders")),
+                            by_order=True)
 
     def fact_current_orders(self) -> DataFrame:
         return self._stored("fact_current_orders", ["order_items", "shop_orders", "order_payments"], lambda: drop_seq(

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from auric.plans import analytics
+from auric.plans import analytics, retail
 from auric.plans.retail import Lake
 from tests.conftest import sf_dir
 from tests.helpers import write_fixture, write_source
@@ -50,3 +50,22 @@ def test_filters_reach_the_scan(spark):
     df = spark.read.parquet(sf_dir("sf0.01") + "/order_payments.parquet")
     plan = _plan(df.where(df.payment_type == "credit_card"))
     assert "PushedFilters: [IsNotNull(payment_type), EqualTo(payment_type,credit_card)]" in plan
+
+
+def test_large_exports_join_by_order_without_a_shuffle(spark, tmp_path, monkeypatch):
+    plain = Lake(spark, write_fixture(spark, str(tmp_path / "a"))).fact_order_items()
+    monkeypatch.setattr(retail, "BUCKETS_FROM", 1)
+    monkeypatch.setattr(retail, "BUCKET_BYTES", 1 << 12)
+    root = write_fixture(spark, str(tmp_path / "b"))
+    assert Lake(spark, root).order_buckets() > 1
+    assert sorted(map(str, Lake(spark, root).fact_order_items().collect())) == sorted(map(str, plain.collect()))
+
+    lake = Lake(spark, root)
+    monkeypatch.setattr(retail, "payments_rollup", None)  # the stored one is found again
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = _plan(retail.item_fact(lake.silver("order_items"), lake.silver("shop_orders"), lake.payments_rollup()))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("SortMergeJoin") == 2 and "Exchange" not in plan
