@@ -2,6 +2,7 @@
 
 * ``fact_orders``: one row per order with its items, payments, delivery and reviews, each
   reduced to one row per order before the join, so none multiplies another;
+* ``item_payments``: the payments of each order, split over its items to the cent;
 * ``dim_buyers_history``: where each buyer lived, and from when to when;
 * ``seller_cohort_retention``: sellers by month of their first sale, and how many keep selling;
 * ``city_names``: one agreed spelling for every spelling of a city.
@@ -12,11 +13,11 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from auric.functions.money import rounded_sum
+from auric.functions.money import MONEY_TYPE, exact, rounded_sum
 from auric.operators.spelling import nearest_words
 from auric.plans.retail import GOLD_LAYER_SQL as _G
 from auric.plans.retail import Lake
@@ -47,6 +48,32 @@ def fact_orders(orders: DataFrame, customers: DataFrame, items: DataFrame, rollu
         F.coalesce("reviews", F.lit(0)).alias("reviews"), "avg_score")
 
 
+def item_payments(items: DataFrame, rollup: DataFrame) -> DataFrame:
+    """Every item with the amount due for it and its share of what was paid for its order.
+
+    Shares follow the amounts due (equal ones if nothing is due) and add up to the payments exactly:
+    each is rounded down to a cent, and the cents left over go to the items that lost most.  Without
+    payments ``amount_paid`` is null.
+    """
+    def cents(amount) -> Column:
+        return (F.round(amount, 2) * 100).cast("decimal(18,0)")
+
+    order = Window.partitionBy("order_id")
+    zero = F.lit(0).cast(MONEY_TYPE)
+    due = items.select("order_id", "order_item_id", "product_id", "seller_id", cents(
+        F.coalesce(exact("price"), zero) + F.coalesce(exact("freight_value"), zero)).alias("due"))
+    paid = due.join(rollup.select("order_id", cents(exact("total_payment_value")).alias("total")), "order_id", "left")
+    some = F.max(F.greatest("due", F.lit(0))).over(order) > 0
+    weighed = paid.withColumn("weight", F.when(some, F.greatest("due", F.lit(0))).otherwise(F.lit(1)).cast("decimal(18,0)"))
+    whole = weighed.withColumn("weights", F.sum("weight").over(order).cast("decimal(18,0)")).withColumn(
+        "lost", F.pmod(F.col("total") * F.col("weight"), F.col("weights"))).withColumn(
+        "share", ((F.col("total") * F.col("weight") - F.col("lost")) / F.col("weights")).cast("decimal(18,0)"))
+    turn = F.row_number().over(order.orderBy(F.desc("lost"), "due", "order_item_id", "product_id", "seller_id"))
+    left = F.col("total") - F.sum("share").over(order)
+    return whole.select("order_id", "order_item_id", "product_id", "seller_id", (F.col("due") / 100).cast("double").alias("amount_due"),
+                        ((F.col("share") + (turn <= left).cast("int")) / 100).cast("double").alias("amount_paid"))
+
+
 def dim_buyers_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """One row per buyer and stretch of orders with the same zip code prefix."""
     line = Window.partitionBy("customer_unique_id").orderBy("valid_from", "order_id")
@@ -159,6 +186,11 @@ def fact_orders_job(spark: SparkSession, root: str) -> DataFrame:
                              lake.payments_rollup(), lake.silver("order_reviews")), "fact_orders")
 
 
+def item_payments_job(spark: SparkSession, root: str) -> DataFrame:
+    lake = Lake(spark, root)
+    return item_payments(lake.silver("order_items"), lake.payments_rollup())
+
+
 def dim_buyers_history_job(spark: SparkSession, root: str) -> DataFrame:
     lake = Lake(spark, root)
     return store(dim_buyers_history(lake.orders_current_state(), lake.dim_customers()), "dim_buyers_history")
@@ -202,6 +234,20 @@ FROM orders_current_state o LEFT JOIN dim_customers c ON o.customer_id = c.custo
 LEFT JOIN i ON o.order_id = i.order_id LEFT JOIN payments_rollup p ON o.order_id = p.order_id
 LEFT JOIN r ON o.order_id = r.order_id"""
 
+ITEM_PAYMENTS_SQL = f"""WITH {_G},
+i AS (SELECT order_id, order_item_id, product_id, seller_id,
+             CAST(round(CAST(coalesce(price, 0) AS DECIMAL(28,8)) + CAST(coalesce(freight_value, 0) AS DECIMAL(28,8)), 2) * 100 AS HUGEINT) AS due
+      FROM silver_order_items),
+w AS (SELECT i.*, CAST(round(CAST(total_payment_value AS DECIMAL(28,8)), 2) * 100 AS HUGEINT) AS total,
+             CASE WHEN max(due) OVER (PARTITION BY i.order_id) > 0 THEN greatest(due, 0) ELSE 1 END AS weight
+      FROM i LEFT JOIN payments_rollup p ON i.order_id = p.order_id),
+s AS (SELECT *, total * weight // sum(weight) OVER o AS share, total * weight % sum(weight) OVER o AS lost
+      FROM w WINDOW o AS (PARTITION BY order_id))
+SELECT order_id, order_item_id, product_id, seller_id, due / 100 AS amount_due,
+       (share + CASE WHEN row_number() OVER (PARTITION BY order_id ORDER BY lost DESC, due, order_item_id, product_id, seller_id)
+                     <= total - sum(share) OVER (PARTITION BY order_id) THEN 1 ELSE 0 END) / 100 AS amount_paid
+FROM s"""
+
 DIM_BUYERS_HISTORY_SQL = f"""WITH {_G},
 b AS (SELECT c.customer_unique_id, o.order_id, c.customer_zip_code_prefix, c.customer_city, c.customer_state,
              o.order_purchase_timestamp AS valid_from

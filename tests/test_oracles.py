@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from auric.plans import analytics, building_blocks, features, incremental, layers, order_history, quality, retail
+from auric.plans import analytics, building_blocks, daily, features, incremental, layers, order_history, quality, retail
 from tests.conftest import duck, rows_equal, sf_dir, spark_rows
 
 JOBS = {
@@ -40,7 +40,7 @@ JOBS = {
     "gold_integrity_checks": (quality.gold_integrity_checks_job, quality.GOLD_INTEGRITY_CHECKS_SQL),
     "layer_row_audit": (quality.layer_row_audit_job, quality.LAYER_ROW_AUDIT_SQL),
 }
-for _module in (analytics, building_blocks, features, order_history):
+for _module in (analytics, building_blocks, daily, features, order_history):
     for _name in [n[:-4] for n in dir(_module) if n.endswith("_job")]:
         JOBS[_name] = (getattr(_module, _name + "_job"), getattr(_module, _name.upper() + "_SQL"))
 
