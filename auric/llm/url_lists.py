@@ -31,8 +31,8 @@ def list_intervals(entries: DataFrame) -> DataFrame:
         F.col("listed") & (F.col("until").isNull() | (F.col("until") > F.col("since")))).select("pattern", "since", "until")
 
 
-def covering_patterns(url: Column) -> Column:
-    """All patterns that cover ``url``: its host's domains, and the host with each start of the path.
+def covering_patterns(url: Column, depth: int) -> Column:
+    """All patterns that cover ``url``: its host's domains, and the host with each start of the path, of up to ``depth`` steps.
 
     URLs are cut as leniently as browsers do, which also follow those with characters that no URL should hold.
     """
@@ -42,7 +42,7 @@ def covering_patterns(url: Column) -> Column:
     labels = F.split(F.lower(part(1)), r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     steps = F.filter(F.split(F.lower(part(2)), r"[/\\]"), lambda s: s != "")
-    paths = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda i: F.concat_ws(
+    paths = F.transform(F.sequence(F.lit(0), F.least(F.size(steps), F.lit(depth))), lambda i: F.concat_ws(
         "/", F.array_join(labels, "."), F.slice(steps, 1, i)))
     return F.array_distinct(F.concat(domains, paths))
 
@@ -54,9 +54,11 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     in order), with the start of its interval; both are null if none did.  A capture without
     a URL or a time is not listed.  Repeated rows return one row each; other columns are ignored.
     """
+    # No pattern is deeper than this, so long paths cost no more than short ones.
+    depth = max(entries.agg(F.max(F.size(F.split("pattern", "/")) - 1)).first()[0] or 0, 0)
     own = captures.select("page_id", "url", F.col("fetched").cast("timestamp").alias("fetched"))
     visits = own.select("url", "fetched").dropna().distinct().select(
-        "url", "fetched", F.explode(covering_patterns(F.col("url"))).alias("key"))
+        "url", "fetched", F.explode(covering_patterns(F.col("url"), depth)).alias("key"))
     active = list_intervals(entries)
     held = (visits["key"] == active["pattern"]) & (visits["fetched"] >= active["since"]) & (
         active["until"].isNull() | (visits["fetched"] < active["until"]))

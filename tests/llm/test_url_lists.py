@@ -59,3 +59,11 @@ def test_odd_rows(spark):
         ("1", False), ("2", False), ("3", False), ("4", True), ("4", True), ("None", True)]
     assert judge_captures(captures.limit(0), entries).collect() == []
     assert not any(r["listed"] for r in judge_captures(captures, entries.limit(0)).collect())
+
+
+def test_very_long_paths(spark):
+    # Paths made up for the test, far deeper than any pattern.
+    deep = "http://a.example/p/q" + "/x" * 50_000
+    captures = spark.createDataFrame([(1, deep, START), (2, deep.replace("/q", "/r"), START)], "page_id long, url string, fetched timestamp")
+    entries = spark.createDataFrame([("a.example/p/q", True, START), (None, True, START)], "pattern string, listed boolean, dated timestamp")
+    assert {r["page_id"]: r["pattern"] for r in judge_captures(captures, entries).collect()} == {1: "a.example/p/q", 2: None}
