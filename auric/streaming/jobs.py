@@ -1,7 +1,8 @@
 """Streaming ingest, dedup, append and running aggregates.
 
 Sources read each landing folder as a file stream under a declared schema (no inference).  A
-micro-batch holds as many files as the session has cores, so that all of them read.  ``run``
+micro-batch takes as many bytes as the session's cores read at once, however many files hold them:
+every batch also has a fixed cost, so a backlog of small files is taken in few batches.  ``run``
 drains all files present with an ``availableNow`` trigger and returns; calling it again later
 picks up files that landed since, from the checkpoint.
 
@@ -21,6 +22,8 @@ from auric.plans.retail import ORDER_COLUMNS_IN_FACT, SOURCE_SCHEMAS, item_fact
 from auric.sources.tables import write_table
 
 FILE = "_source_file"
+#: What one task reads, as in Spark's own file scans.
+BYTES_PER_CORE = 1 << 27
 
 
 def declared_schema(table: str) -> str:
@@ -28,15 +31,17 @@ def declared_schema(table: str) -> str:
     return ", ".join(f"{c} {t}" for c, t in SOURCE_SCHEMAS[table])
 
 
-def csv_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def csv_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """A file stream of CSV exports with a header, quoted fields and the source file name.
 
-    Each file is read in order by one task; a batch takes one file per core unless told otherwise.
+    Each file is read in order by one task.  A batch takes ``BYTES_PER_CORE`` for every
+    core, as far as so much has landed.
     """
+    batch_bytes = spark.sparkContext.defaultParallelism * BYTES_PER_CORE
     stream = (
         spark.readStream.schema(schema)
         .option("header", True).option("multiLine", True).option("escape", '"')
-        .option("mode", "FAILFAST").option("maxFilesPerTrigger", files_per_batch or spark.sparkContext.defaultParallelism)
+        .option("mode", "FAILFAST").option("maxBytesPerTrigger", batch_bytes)
         .csv(folder)
     )
     return stream.withColumn(FILE, F.col("_metadata.file_path"))

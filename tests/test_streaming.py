@@ -107,3 +107,16 @@ def test_orders_are_released_once_paid_and_leave_when_no_longer_covered(spark, t
     touched = {r["batch"]: r["n"] for r in spark.read.parquet(changes).groupBy("batch").agg({"*": "count"})
                .toDF("batch", "n").collect()}
     assert touched[max(touched)] == 1  # the last batch stored the one order that it changed
+
+
+def _batches(checkpoint):
+    return sum(name.isdigit() for name in os.listdir(os.path.join(checkpoint, "commits")))
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, tmp_path):
+    landing, changes, ck = str(tmp_path / "in"), str(tmp_path / "changes"), str(tmp_path / "ck")
+    for n in range(2 * spark.sparkContext.defaultParallelism):
+        _land(landing, f"part-{n:03d}.csv", [_order(f"o{n}", "created")])
+    orders.follow_orders(spark, changes, ck, landing)
+    assert orders.current_orders(spark, changes).count() == 2 * spark.sparkContext.defaultParallelism
+    assert _batches(ck) == 1
