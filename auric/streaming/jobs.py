@@ -12,6 +12,8 @@ store keeps the rows seen so far).  Jobs that follow single orders are in ``auri
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from auric.functions.money import exact_sum, round_money
 from auric.operators.clean import coerce_dates, trim_text
 from auric.plans.retail import ORDER_COLUMNS_IN_FACT, SOURCE_SCHEMAS, item_fact
+from auric.sources.derived import stored_bytes
 from auric.sources.tables import write_table
 
 FILE = "_source_file"
@@ -31,13 +34,13 @@ def declared_schema(table: str) -> str:
     return ", ".join(f"{c} {t}" for c, t in SOURCE_SCHEMAS[table])
 
 
-def csv_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def csv_stream(spark: SparkSession, folder: str, schema: str, least_bytes: int = 0) -> DataFrame:
     """A file stream of CSV exports with a header, quoted fields and the source file name.
 
-    Each file is read in order by one task.  A batch takes ``BYTES_PER_CORE`` for every
-    core, as far as so much has landed.
+    Each file is read in order by one task.  A batch takes ``BYTES_PER_CORE`` for every core, or
+    ``least_bytes`` if that is more, as far as so much has landed.
     """
-    batch_bytes = spark.sparkContext.defaultParallelism * BYTES_PER_CORE
+    batch_bytes = max(spark.sparkContext.defaultParallelism * BYTES_PER_CORE, least_bytes)
     stream = (
         spark.readStream.schema(schema)
         .option("header", True).option("multiLine", True).option("escape", '"')
@@ -77,8 +80,14 @@ def dedup_items(spark: SparkSession, landing: str, out: str, checkpoint: str) ->
 
 
 def _item_facts(spark: SparkSession, landing: str, orders: DataFrame, rollup: DataFrame | None) -> DataFrame:
+    """New distinct items with their orders (and payments).
+
+    Every batch reads the stored orders again, so it takes at least as many bytes of items as they
+    have; rereading then costs no more than the stream itself, however large both grow.
+    """
     cols = [c for c, _ in SOURCE_SCHEMAS["order_items"]]
-    items = silver_rules(csv_stream(spark, landing, declared_schema("order_items")).drop(FILE).dropDuplicates(cols))
+    landed = csv_stream(spark, landing, declared_schema("order_items"), stored_bytes(spark, map(unquote, orders.inputFiles())))
+    items = silver_rules(landed.drop(FILE).dropDuplicates(cols))
     if rollup is None:
         o = orders.select(F.col("order_id").alias("__oid"), *ORDER_COLUMNS_IN_FACT)
         joined = items.join(o, items["order_id"] == o["__oid"], "left").drop("__oid")

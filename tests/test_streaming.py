@@ -1,8 +1,12 @@
 import os
 import time
 
+import pytest
+
+from auric.plans.retail import Lake
 from auric.sources.tables import read_table
 from auric.streaming import jobs, orders
+from tests.helpers import write_fixture
 
 HEADER = ("order_id,customer_id,order_status,order_purchase_timestamp,order_approved_at,"
           "order_delivered_carrier_date,order_delivered_customer_date,order_estimated_delivery_date\n")
@@ -120,3 +124,17 @@ def test_a_backlog_of_small_files_is_one_batch(spark, tmp_path):
     orders.follow_orders(spark, changes, ck, landing)
     assert orders.current_orders(spark, changes).count() == 2 * spark.sparkContext.defaultParallelism
     assert _batches(ck) == 1
+
+
+@pytest.mark.parametrize("job", ["hourly_revenue", "fact_append"])
+def test_a_batch_of_items_is_no_smaller_than_the_orders_that_it_reads(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(jobs, "BYTES_PER_CORE", 1)
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    lake = Lake(spark, write_fixture(spark, str(tmp_path / "tables")))
+    for n in range(6):
+        _land(landing, f"part-{n}.csv", [f"o1,{n},p,s,2022-01-01 00:00:00,1.5,0\n"], ITEM_HEADER)
+    rollup = [lake.payments_rollup()] if job == "fact_append" else []
+    getattr(jobs, job)(spark, landing, lake.silver("shop_orders"), *rollup, out, ck)
+    found = read_table(spark, out)
+    assert (found.count() if rollup else found.first()["items"]) == 6
+    assert _batches(ck) == 1
