@@ -36,7 +36,7 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1, 1])
 BITS = 60 // COUNTS
 ESCAPE = len(COUNTS) - 1
 #: Ids after which a block is closed (a document is never split), and texts encoded together.
-BLOCK_IDS, SLICE = 1 << 16, 2500
+BLOCK_IDS, SLICE = 1 << 16, 5000
 #: Words of Latin letters, perhaps with punctuation behind them.
 MARKS = ".,;:!?"
 PLAIN = rf"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{MARKS}]*$"

@@ -1,5 +1,6 @@
 import os
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from auric.llm import token_store
 from auric.llm.token_store import VOCABULARY, WordEncoder, pack, read_documents, unpack, write_tokens
 from tests.conftest import sf_dir
 
@@ -57,3 +59,18 @@ def test_documents_come_back_in_order(spark):
         start += len(ids)
     assert sorted(map(tuple, read_documents(write_tokens(docs, PATH)).collect()), key=lambda r: r[1]) == want
     assert read_documents(write_tokens(docs.limit(0), PATH)).collect() == []
+
+
+def test_a_word_is_encoded_once_for_thousands_of_texts(monkeypatch):
+    slices = []
+
+    class Encoder:
+        def encode_all(self, texts):
+            slices.append(len(texts))
+            return np.ones(len(texts), dtype=np.uint32), np.arange(1, len(texts) + 1)
+
+    monkeypatch.setattr(token_store, "_encoder", lambda path: Encoder())
+    monkeypatch.setattr(token_store, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    batch = pa.record_batch({"doc_id": pa.array(range(10_000)), "text": ["word"] * 10_000})
+    assert sum(len(b["ids"][0]) for b in token_store._blocks([batch], "")) == 10_000
+    assert slices == [5000, 5000]
