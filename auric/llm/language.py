@@ -32,6 +32,8 @@ WORD_START = "▁"
 #: Each letter lifts a probability by this factor, so that long words of rare letters don't sink to zero.
 LIFT = 2.0**20
 ROUNDS = 4
+#: Words whose letters are looked up together: each takes about 8 KB while that lasts.
+GROUP = 2000
 
 
 @dataclass
@@ -58,7 +60,7 @@ def _hashes(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
     lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
     for low, high in ((0, 8), (8, 12), (12, 16), (16, 24), (24, STRETCH + 1)):
         group = np.flatnonzero((lengths > low) & (lengths <= high))
-        for at in (group[i:i + 20_000] for i in range(0, len(group), 20_000)):
+        for at in (group[i:i + GROUP] for i in range(0, len(group), GROUP)):
             letters = np.array([words[i] for i in at], dtype=f"<U{high}").view(np.uint32).reshape(len(at), high)
             values = np.zeros((len(at), high, PIECE), dtype=np.uint64)
             values[:, :, 0] = letters.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)

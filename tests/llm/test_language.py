@@ -1,10 +1,18 @@
 import os
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from auric.llm.language import VOCABULARY, fit_languages, identify_languages, language_of, word_scores
+from auric.llm.language import (
+    VOCABULARY,
+    LanguageModel,
+    fit_languages,
+    identify_languages,
+    language_of,
+    word_scores,
+)
 from tests.conftest import sf_dir
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -63,3 +71,13 @@ def test_long_words_in_unknown_scripts_have_a_score(spark):
     texts = spark.createDataFrame([("ሀ" * n,) for n in (1, 31, 40, 5000)], "text string")
     scores = [r[0]["score"] for r in texts.select(language_of(F.col("text"), model)).collect()]
     assert all(0 < s <= 1 for s in scores)
+
+
+def test_scoring_many_long_words_takes_little_memory():
+    words = ["".join(chr(97 + (n * k) % 26) for k in range(1, 30)) for n in range(20_000)]
+    model = LanguageModel(["a", "b"], np.arange(10, dtype=np.uint64), np.full((12, 2), 1e-3), np.zeros(2))
+    tracemalloc.start()
+    word_scores(words, model)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50_000_000
