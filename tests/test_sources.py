@@ -36,3 +36,10 @@ def test_file_order_is_one_number_for_any_file_name(spark, tmp_path):
     df = with_file_order(spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "t")))
     assert dict(df.dtypes)["_row_seq"] == "bigint"
     assert sorted(r[0] for r in df.select("_row_seq").collect()) == [0, 1, 2, 1 << 40, (1 << 40) + 1, (1 << 40) + 2]
+
+
+def test_file_order_leaves_the_rows_where_they_are(spark, tmp_path):
+    path = str(tmp_path / "t.parquet")
+    spark.range(0, 1000, 1, 5).write.parquet(path)
+    plan = read_table(spark, path, file_order=True)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan
