@@ -1,10 +1,13 @@
-"""Keys and nearest words, against trying everything."""
+"""Keys, nearest words and largest products, against trying everything."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+
 from auric.operators.keys import find_keys
+from auric.operators.products import largest_products
 from auric.operators.spelling import nearest_words
 from auric.plans.order_history import city_names, repaired_cities
 
@@ -68,3 +71,26 @@ def test_misspelled_cities_get_the_agreed_spelling(spark):
         ("SP", "Sao  Palo", "São Paulo", 1, 1), ("SP", "sao palo", "São Paulo", 1, 2), ("SP", "Santo", "Santos", 1, 1),
         ("SP", "Santo s", "Santos", 1, 1), ("RJ", "Santos", "Santas", 1, 1), ("RJ", "São Paulo", None, None, 1),
         ("SP", None, None, None, 1), (None, "Santos", None, None, 1)], key=str)
+
+
+def test_largest_products_match_comparing_all_pairs(spark):
+    rng = np.random.default_rng(2)
+    vectors = (rng.normal(size=(3000, 4)) * rng.pareto(1.5, size=(3000, 1))).astype("float32")
+    rows = rng.normal(size=(40, 4)).astype("float32")
+    rows[0] = 0
+    expected = rows @ vectors.T
+    excluded = [[int(i) for i in np.argsort(-s)[:n]] for n, s in enumerate(expected)]
+    excluded[1] = list(range(2998))
+    found = largest_products(
+        spark.createDataFrame([(n, r.tolist(), excluded[n]) for n, r in enumerate(rows)],
+                              "row int, features array<float>, excluded array<int>"),
+        spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "id int, features array<float>"), 5, 700)
+    lists = defaultdict(list)
+    for r in found.orderBy("row", "rank").collect():
+        assert r["rank"] == len(lists[r["row"]]) + 1
+        assert abs(r["score"] - expected[r["row"], r["id"]]) < 1e-4
+        lists[r["row"]].append(r["id"])
+    assert [len(lists[n]) for n in range(3)] == [5, 2, 5]
+    for n in range(1, 40):
+        left = [int(i) for i in np.argsort(-expected[n], kind="stable") if i not in set(excluded[n])]
+        assert lists[n] == left[:5]
