@@ -25,12 +25,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auric.session import checkpoint_root, discard, store
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+from auric.session import discard, store
 
 
 def _signature(edges: DataFrame) -> tuple:
@@ -79,7 +74,7 @@ def connected_components(memberships: DataFrame, group: str = "group", member: s
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iterations: int = 1000, check_every: int = 10, checkpoint_every: int = 10) -> DataFrame:
+             max_iterations: int = 1000, check_every: int = 10) -> DataFrame:
     """(vertex, rank) for an undirected graph; ``edges`` holds each pair once as (a, b).
 
     The fixed point satisfies ``rank(v) = (1-d)/N + d (sum of rank(u)/deg(u) over neighbours
@@ -90,48 +85,42 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, tol:
     which removes the slowest mode of plain power iteration (rank moving between components)
     and makes ``D`` a constant; only the shape inside each component is iterated.
 
-    Each iteration is one join and one grouped sum.  The link table holds every edge in both
-    directions plus a self-row per vertex carrying its degree and old rank, so an iteration
-    reads the previous ranks once.  The largest relative change is checked every
-    ``check_every`` iterations and ranks are checkpointed every ``checkpoint_every``.  Ranks
-    that have not settled after ``max_iterations`` are an error, never a result.
+    Vertices are numbered first, so that iterations move short numbers and not names.  The steps between
+    two checks run as one job, in which the links are dealt out once; apart from that an iteration only
+    shuffles sums of rank, one number a vertex and task.  Vertices without
+    edges take no part.  Every ``check_every`` iterations the ranks are stored and their largest
+    relative change is checked.  Ranks that have not settled after ``max_iterations`` are an error,
+    never a result.
     """
-    v = vertices.select(F.col("vertex")).where(F.col("vertex").isNotNull()).distinct()
-    both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))).where(F.col("src") != F.col("dst")).distinct()
-    links = _materialize(
-        both.select("src", "dst", F.lit(True).alias("edge")).unionByName(
-            v.select(F.col("vertex").alias("src"), F.col("vertex").alias("dst"), F.lit(False).alias("edge"))))
-    degree = _materialize(links.groupBy("src").agg(F.count(F.when(F.col("edge"), 1)).alias("deg")))
-    counts = degree.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("deg") == 0, 1)).alias("iso")).collect()[0]
-    n, isolated = counts["n"], counts["iso"]
-    if n == 0:
-        return degree.select(F.col("src").alias("vertex"), F.lit(0.0).alias("rank"))
-    c = 1.0 / ((n - isolated) / (1 - damping) + isolated)
-    state = degree.select(F.col("src").alias("vertex"), "deg",
-                          F.when(F.col("deg") == 0, F.lit(c)).otherwise(F.lit(c / (1 - damping))).alias("rank"))
-    cached = []
-    for i in range(1, max_iterations + 1):
-        msgs = links.join(state, links["src"] == state["vertex"]).select(
-            F.col("dst").alias("vertex"),
-            F.when(F.col("edge"), F.col("rank") / F.col("deg")).alias("c"),
-            F.when(~F.col("edge"), F.col("deg")).alias("deg"),
-            F.when(~F.col("edge"), F.col("rank")).alias("old"),
-        )
-        new_state = msgs.groupBy("vertex").agg(
-            F.coalesce(F.sum("c"), F.lit(0.0)).alias("c"), F.max("deg").alias("deg"), F.max("old").alias("old"),
-        ).select("vertex", "deg", (F.lit(c) + F.lit(damping) * F.col("c")).alias("rank"), "old")
-        if i % checkpoint_every == 0:
-            new_state = _materialize(new_state)
-            for df in cached:
-                df.unpersist()
-            cached = []
-        else:
-            new_state = new_state.persist()
-            cached.append(new_state)
-        if i % check_every == 0:
-            delta = new_state.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).collect()[0][0]
-            if delta is None or delta < tol:
-                return new_state.select("vertex", "rank")
-        state = new_state.select("vertex", "deg", "rank")
-    raise RuntimeError(f"ranks did not settle within {max_iterations} iterations")
+    spark = vertices.sparkSession
+    v = store(vertices.select("vertex").where(F.col("vertex").isNotNull()).distinct().withColumn(
+        "id", F.monotonically_increasing_id()), "vertices")
+    numbered = edges.where(F.col("a") != F.col("b")).join(v.select(F.col("vertex").alias("a"), F.col("id").alias("src")), "a").join(
+        v.select(F.col("vertex").alias("b"), F.col("id").alias("dst")), "b").select("src", "dst")
+    both = store(numbered.unionByName(numbered.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "links")
+    degree = store(both.groupBy("src").agg(F.count(F.lit(1)).alias("deg")), "degrees")
+    n, linked = v.count(), degree.count()
+    c = 1.0 / (linked / (1 - damping) + n - linked) if n else 0.0
+    links = store(both.join(degree, "src"), "links")
+    state = degree.select(F.col("src").alias("id"), F.lit(c / (1 - damping)).alias("rank"))
+
+    def step(ranks: DataFrame) -> DataFrame:
+        return links.join(ranks, links["src"] == ranks["id"]).groupBy(F.col("dst").alias("id")).agg(
+            (F.lit(c) + F.lit(damping) * F.sum(F.col("rank") / F.col("deg"))).alias("rank"))
+
+    stored, done, settled = None, 0, linked == 0
+    while not settled and done < max_iterations:
+        for _ in range(check_every - 1):
+            state = step(state)
+        before = state.persist()
+        after = store(step(before).join(before.withColumnRenamed("rank", "old"), "id"), "ranks")
+        before.unpersist()
+        if stored is not None:
+            discard(stored)
+        stored, state, done = after, after.select("id", "rank"), done + check_every
+        settled = after.agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank"))).first()[0] < tol
+    discard(links)
+    discard(both)
+    if not settled:
+        raise RuntimeError(f"ranks did not settle within {max_iterations} iterations")
+    return v.join(state, "id", "left").select("vertex", F.coalesce("rank", F.lit(c)).alias("rank"))

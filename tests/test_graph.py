@@ -1,5 +1,6 @@
 import numpy as np
 
+from auric.operators import graph
 from auric.operators.graph import connected_components, linked_components, pagerank
 from auric.plans import copurchase
 from auric.plans.retail import Lake
@@ -73,3 +74,17 @@ def test_pagerank_matches_dense_fixed_point(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
     for v in verts:
         assert abs(got[v] - r[idx[v]]) / r[idx[v]] < 1e-8
+
+
+def test_pagerank_iterates_on_numbers_instead_of_names(spark, monkeypatch):
+    kept, store = [], graph.store
+
+    def watched(df, purpose):
+        kept.append((purpose, {t for _, t in df.dtypes}))
+        return store(df, purpose)
+
+    monkeypatch.setattr(graph, "store", watched)
+    ranks = pagerank(spark.createDataFrame([("a",), ("b",), ("c",)], "vertex string"), spark.createDataFrame([("a", "b")], "a string, b string"))
+    assert abs(sum(r["rank"] for r in ranks.collect()) - 1) < 1e-9
+    assert ("ranks", {"bigint", "double"}) in kept
+    assert not any("string" in types for purpose, types in kept if purpose != "vertices")
